@@ -34,15 +34,16 @@ def destination_states(raw: DataFrame, states: DataFrame, ports: DataFrame) -> D
 
 def overstay_rates(raw: DataFrame) -> DataFrame:
     """By class of admission, how often travellers with a last allowed day left after it."""
-    admissions = clean(raw, last_allowed_date().alias("last_day"))
-    late = F.count_if(F.col("departure_date") > F.col("last_day"))
-    departed = F.count("departure_date")
-    return admissions.where(F.col("last_day").isNotNull()).groupBy("visatype").agg(
-        F.count("*").alias("admissions"),
+    classes = clean(raw, last_allowed_date().alias("last_day")).groupBy("visatype")
+    is_late = F.col("departure_date") > F.col("last_day")
+    limited, departed, late = F.count("last_day"), F.count(is_late), F.count_if(is_late)
+    rates = classes.agg(
+        limited.alias("admissions"),
         late.alias("left_late"),
-        (F.count("*") - departed).alias("no_departure"),
+        (limited - departed).alias("no_departure"),
         F.try_divide(late, departed).alias("late_rate"),
     )
+    return rates.where(F.col("admissions") > 0)
 
 
 def filing_delays(raw: DataFrame) -> DataFrame:
@@ -60,20 +61,23 @@ def filing_delays(raw: DataFrame) -> DataFrame:
 def return_visits(raw: DataFrame) -> DataFrame:
     """The admission numbers that arrived on several days, and the shortest gap between two.
 
-    Rows are made distinct first, so a number's window holds its days and ports, not its rows.
+    Each task reduces a number's rows to its distinct days and ports before the only shuffle. Those
+    sets are as small as the calendar and the port codes, however many rows share the number.
     """
     entries = clean(raw, "admnum").dropna(subset=["admnum", "arrival_date"])
-    entries = entries.select("admnum", "arrival_date", "port_code").distinct()
-    before = F.lag("arrival_date").over(Window.partitionBy("admnum").orderBy("arrival_date"))
-    gaps = entries.withColumn("gap", F.nullif(F.datediff("arrival_date", before), F.lit(0)))
-    holders = gaps.groupBy("admnum").agg(
-        (F.count("gap") + 1).alias("visits"),
-        F.min("arrival_date").alias("first_date"),
-        F.max("arrival_date").alias("last_date"),
-        F.min("gap").alias("shortest_gap"),
-        F.count_distinct("port_code").alias("ports"),
+    holders = entries.groupBy("admnum").agg(
+        F.sort_array(F.collect_set("arrival_date")).alias("days"),
+        F.size(F.collect_set("port_code")).cast("bigint").alias("ports"),
+    )
+    gaps = F.transform("days", lambda day, index: F.datediff(day, F.get("days", index - 1)))
+    return holders.where(F.size("days") > 1).select(
+        "admnum",
+        F.size("days").cast("bigint").alias("visits"),
+        F.array_min("days").alias("first_date"),
+        F.array_max("days").alias("last_date"),
+        F.array_min(gaps).alias("shortest_gap"),
+        "ports",
     )
-    return holders.where(F.col("visits") > 1)
 
 
 def approx_distinct_admissions(raw: DataFrame, precision: int = 14) -> DataFrame:

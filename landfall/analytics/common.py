@@ -21,6 +21,11 @@ def count_arrivals(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("arrivals"))
 
 
+def sum_arrivals(counts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Roll counts of `arrivals` up to `keys`."""
+    return counts.groupBy(*keys).agg(F.sum("arrivals").alias("arrivals"))
+
+
 def share_within(*keys: str) -> Column:
     """The share that a row of counts has of all `arrivals` with the same `keys`."""
     return F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy(*keys))

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.analytics.common import arrival_date, arrival_month, count_arrivals, share_within
+from landfall.analytics.common import (
+    arrival_date,
+    arrival_month,
+    count_arrivals,
+    share_within,
+    sum_arrivals,
+)
 from landfall.functions.dates import week_start
 from landfall.operators.joins import join_lookup
 from landfall.operators.ranking import top_k_per_key
@@ -12,9 +18,10 @@ from landfall.plans.star import Star
 
 def top_countries_per_port(star: Star, limit: int = 5) -> DataFrame:
     """Each port's leading countries of citizenship, and their share of all its arrivals."""
-    named = join_lookup(star.facts, star.countries, "country_id")
-    counts = count_arrivals(named, "port_id", "country").withColumn("share", share_within("port_id"))
-    leaders = top_k_per_key(counts, ["port_id"], "arrivals", ["country"], limit)
+    pairs = count_arrivals(star.facts, "port_id", "country_id")
+    counts = sum_arrivals(join_lookup(pairs, star.countries, "country_id"), "port_id", "country")
+    shares = counts.withColumn("share", share_within("port_id"))
+    leaders = top_k_per_key(shares, ["port_id"], "arrivals", ["country"], limit)
     return join_lookup(leaders, star.ports, "port_id").select(
         "port_code", "country", "position", "arrivals", "share"
     )

@@ -42,10 +42,9 @@ def stay_length_by_country(star: Star) -> DataFrame:
     """The mean, exact median and longest of the completed stays, by country and visa category."""
     keys = ["country", "visa_category"]
     length = F.col("depdate") - F.col("arrdate")
-    stays = join_lookup(star.facts, star.countries, "country_id").withColumn(
-        "days", F.when(length >= 0, length)
-    )
-    lengths = quantiles.cumulate(quantiles.histogram(stays, keys, "days"), keys, "days")
+    stays = star.facts.withColumn("days", F.when(length >= 0, length))
+    by_id = quantiles.histogram(stays, ["country_id", "visa_category"], "days")
+    lengths = quantiles.cumulate(join_lookup(by_id, star.countries, "country_id"), keys, "days")
     return lengths.groupBy(*keys).agg(
         F.sum("frequency").alias("arrivals"),
         F.coalesce(F.max("in_group"), F.lit(0)).alias("completed"),

@@ -43,11 +43,10 @@ def date_or_null(year: Column, month: Column, day: Column) -> Column:
 
 def digits_date(text: Column, layout: str) -> Column:
     """Read exactly eight digits in a layout such as 'MMDDYYYY'; null unless they name a date."""
-    parts = [
-        F.substring(text, layout.index(part) + 1, len(part)).try_cast("int")
-        for part in ("YYYY", "MM", "DD")
-    ]
-    return F.when(text.rlike(r"\A[0-9]{8}\z"), date_or_null(*parts))
+    parts = [F.substring(text, layout.index(part) + 1, len(part)) for part in ("YYYY", "MM", "DD")]
+    not_year_zero = f"(?!.{{{layout.index('YYYY')}}}0000)"
+    well_formed = text.rlike(rf"\A{not_year_zero}[0-9]{{8}}\z")
+    return F.when(well_formed, F.concat_ws("-", *parts).try_cast("date"))
 
 
 def year_month(day: Column) -> Column:

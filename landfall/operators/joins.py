@@ -1,49 +1,69 @@
 """Equi-joins with the key semantics of dimensional loading, and a size-checked broadcast."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.runtime.sizes import estimated_bytes
+
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from the stored files, allows a broadcast."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= MAX_BROADCAST_BYTES
+    """Whether the size of `rows` allows a broadcast."""
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcast if `is_small`, which spares the other side and its hot keys a
-    shuffle. Larger frames take a shuffle join, whose skewed partitions adaptive execution splits.
+    """Mark `rows` for broadcast if `is_small`.
+
+    That spares the other side of a join, and its hot keys, a shuffle. A larger frame takes a
+    shuffle join, whose skewed partitions adaptive execution splits.
     """
     return F.broadcast(rows) if is_small(rows) else rows
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a table that is usually small enough to broadcast."""
-    return rows.join(broadcast_if_small(lookup), on, how)
+    """Join many `rows` to a table that is usually small, on columns of the same name.
+
+    A small table is broadcast and probed by a hash of the key, after which the key itself is
+    compared. Spark looks up a single long about three times faster than a text or composite key.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    hash_alike = all(rows.schema[key].dataType == lookup.schema[key].dataType for key in keys)
+    if not (hash_alike and is_small(lookup)):
+        return _join(rows, lookup, keys, [F.col(key) == _theirs(key) for key in keys], how)
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*map(_theirs, keys))
+    # Written as an equality, this would become part of the probe key again.
+    same_key = [F.col(key).between(_theirs(key), _theirs(key)) for key in keys]
+    return _join(rows, F.broadcast(lookup), keys, [same_hash, *same_key], how)
 
 
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on columns of the same name, with null matching null. Keys come from `rows`."""
-    aliases = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    """Join on columns of the same name, with null matching null."""
+    return _join(rows, other, keys, [F.col(key).eqNullSafe(_theirs(key)) for key in keys], how)
 
 
 def join_caseless(
     rows: DataFrame, other: DataFrame, on: Mapping[str, str], how: str = "inner"
 ) -> DataFrame:
-    """Join on text, ignoring case but not blanks.
+    """Join on text, ignoring case but not blanks. `on` maps keys of `rows` to keys of `other`."""
+    matches = [F.upper(ours) == F.upper(_theirs(theirs)) for ours, theirs in on.items()]
+    return _join(rows, other, on.values(), matches, how)
 
-    `on` maps each key of `rows` to its partner in `other`. The partners are left out.
-    """
-    aliases = {theirs: f"_other_{theirs}" for theirs in on.values()}
-    matches = [F.upper(ours) == F.upper(aliases[theirs]) for ours, theirs in on.items()]
+
+def _theirs(key: str) -> Column:
+    return F.col(f"_their_{key}")
+
+
+def _join(
+    rows: DataFrame, other: DataFrame, keys: Iterable[str], matches: list[Column], how: str
+) -> DataFrame:
+    """An inner or left join that gives the columns of `rows`, then those of `other` but its keys."""
+    aliases = {key: f"_their_{key}" for key in keys}
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

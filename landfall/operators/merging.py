@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall.operators.numbering import number_rows
 from landfall.operators.ranking import lowest_per_key
 from landfall.operators.shaping import union_all
+from landfall.runtime.concurrency import run_together
 from landfall.sources.tables import Table
 
 
@@ -41,12 +42,13 @@ def append_with_ids(
     Returns the rows as appended, including any columns that the table does not keep.
     """
     key = table.spec.primary_key
-    numbered, total = number_rows(rows, order, key, scratch)
-    if total == 0:
-        return numbered
-    greatest = table.read().agg(F.max(key)).first()[0] or 0
-    added = numbered.withColumn(key, F.col(key) + greatest)
-    table.append(added)
+    (numbered, total), (greatest,) = run_together(
+        table.spark,
+        [lambda: number_rows(rows, order, key, scratch), table.read().agg(F.max(key)).first],
+    )
+    added = numbered.withColumn(key, F.col(key) + (greatest or 0))
+    if total:
+        table.append(added)
     return added
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +12,10 @@ from landfall.runtime.scratch import materialize
 _ROW_BITS = 33
 
 
-class Numbered(NamedTuple):
-    """Rows with their numbers, and how many they are."""
-
-    rows: DataFrame
-    total: int
-
-
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, scratch: str | None = None
-) -> Numbered:
-    """Number `rows` 1, 2, 3 and so on by `order`, nulls last, in a new column `name`.
+) -> tuple[DataFrame, int]:
+    """Number `rows` 1, 2, 3 and so on by `order`, nulls last; return them and their count.
 
     A range sort numbers each partition from zero. The outcome is stored, so that it cannot change
     under a retry, and each partition is then shifted by the sizes of those before it. If `order`
@@ -35,5 +27,4 @@ def number_rows(
     size_of = dict(stored.groupBy(partition).count().collect())
     sizes = [size_of.get(index, 0) for index in range(max(size_of, default=0) + 1)]
     starts = F.expr(f"array({', '.join(f'{start}L' for start in accumulate(sizes, initial=1))})")
-    number = starts[partition] + F.col(name) % 2**_ROW_BITS
-    return Numbered(stored.withColumn(name, number), sum(sizes))
+    return stored.withColumn(name, starts[partition] + F.col(name) % 2**_ROW_BITS), sum(sizes)

@@ -19,16 +19,28 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     return join_null_safe(rows, broadcast_if_small(newest), [*keys, time], "left_semi")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold more than half of the rows that one task of a shuffle should get."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    fair_share = sizes.select(F.sum("_rows") / tasks).scalar()
+    return materialize(sizes.where(2 * F.col("_rows") > fair_share).select(*keys))
+
+
 def rank_newest_first(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add `rank`: 1 plus the number of distinct later times within the row's key.
 
-    Only the distinct times are ranked, so a key's window is bounded by the calendar however many
-    rows the key has. The rows then fetch their rank by key and time together.
+    Ordinary keys take a window. Of a hot key only the distinct times are ranked, which the calendar
+    bounds, and its rows then look their rank up.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(time))
-    times = rows.select(*keys, time).distinct()
-    ranks = times.withColumn("rank", F.dense_rank().over(newest_first))
-    return join_null_safe(rows, ranks, [*keys, time])
+    rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
+    hot = broadcast_if_small(hot_keys(rows, keys))
+    if hot.isEmpty():
+        return rows.withColumn("rank", rank)
+    ordinary = join_null_safe(rows, hot, keys, "left_anti").withColumn("rank", rank)
+    crowded = join_null_safe(rows, hot, keys, "left_semi")
+    ranks = materialize(crowded.select(*keys, time).distinct().withColumn("rank", rank))
+    return ordinary.unionByName(join_null_safe(crowded, broadcast_if_small(ranks), [*keys, time]))
 
 
 def lowest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = ()) -> DataFrame:

@@ -1,74 +1,54 @@
 """Stratified sampling with exact sample sizes."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import is_small, join_null_safe
+from landfall.operators.joins import broadcast_if_small, join_null_safe
 from landfall.runtime.scratch import materialize
 
-# How many standard deviations around the expected cut-off are ranked one by one.
-_MARGIN = 8
 
+def stored_row_draw(seed: int, *columns: str) -> Column:
+    """A random long for each row of a Parquet scan, from its file, its position and `columns`.
 
-def stratified_sample(
-    rows: DataFrame,
-    strata: Sequence[str],
-    one_in: int,
-    seed: int = 0,
-    copies_per_task: int = 1_000_000,
-) -> DataFrame:
-    """Draw exactly n / `one_in` rows, rounded up, from each stratum of n rows, with their `weight`.
-
-    Each row draws a random number, and a stratum keeps its lowest draws. They depend only on the
-    seed and the rows, not on their order or layout, and identical rows draw separately.
-
-    No stratum is sorted whole (Meng, "Scalable simple random sampling and stratified sampling",
-    2013). Draws fall clearly below, near, or clearly above the expected cut-off; counting these
-    zones shows in which one the cut-off lies, and only that one is ranked.
+    Identical rows draw separately. Unlike `rand`, a row draws the same in whichever task it is
+    read, so retries and cluster sizes do not change a sample.
     """
-    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("_size")))
-    # Quotas have at most three rows for each stratum, so the size of `sizes` bounds them too.
-    lookup = F.broadcast if is_small(sizes) else lambda frame: frame
-    wanted = F.expr(f"(_size + {one_in} - 1) div {one_in}")
-
-    drawn = _with_draws(rows, seed, copies_per_task)
-    zoned = join_null_safe(drawn, lookup(sizes), strata).withColumn("_zone", _zone(wanted))
-    zones = zoned.groupBy(*strata, "_size", "_zone").agg(F.count("*").alias("_in_zone"))
-    through_zone = F.sum("_in_zone").over(Window.partitionBy(*strata).orderBy("_zone"))
-    quotas = zones.withColumn("_quota", wanted - through_zone + F.col("_in_zone")).drop("_size")
+    return F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", *columns)
 
-    needed = lookup(quotas.where(F.col("_quota") > 0))
-    candidates = join_null_safe(zoned, needed, [*strata, "_zone"])
-    # In a zone that is taken whole, each draw is a window of its own.
-    apart = F.when(F.col("_quota") >= F.col("_in_zone"), F.col("_draw"))
-    ranking = Window.partitionBy(*strata, "_zone", apart).orderBy("_draw", *rows.columns)
-    ranked = candidates.withColumn("_place", F.row_number().over(ranking))
-    return ranked.where(F.col("_place") <= F.col("_quota")).select(
-        *rows.columns, (F.col("_size") / wanted).alias("weight")
-    )
 
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], draw: str, one_in: int, margin: float = 8.0
+) -> DataFrame:
+    """Keep the n / `one_in` rows, rounded up, with the lowest `draw` in each stratum of n rows.
 
-def _zone(wanted: Column) -> Column:
-    expected_place = (F.col("_draw") / math.pow(2, 64) + 0.5) * F.col("_size")
-    margin = _MARGIN * (F.sqrt(wanted) + _MARGIN)
-    return F.signum(F.floor((expected_place - wanted + margin) / (2 * margin))).cast("int")
-
+    `draw` is a column of random longs, and is replaced by each row's sampling `weight`.
 
-def _with_draws(rows: DataFrame, seed: int, copies_per_task: int) -> DataFrame:
-    """Hash each row with its number among its copies, spreading rows that have very many."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    few = F.col("_copies") <= copies_per_task
-    run_starts = F.explode(F.sequence(F.lit(1), F.col("_copies"), F.lit(copies_per_task)))
-    spread = distinct.where(~few).withColumn("_first", run_starts)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    runs = distinct.where(few).withColumn("_first", F.lit(1))
-    runs = runs.unionByName(spread.repartition(cores, *spread.columns))
-    last = F.least(F.col("_first") + copies_per_task - 1, F.col("_copies"))
-    numbered = runs.withColumn("_copy", F.explode(F.sequence("_first", last)))
-    # A hash skips nulls, so rows that differ only in where their nulls are would draw alike.
-    nulls = [F.isnull(name) for name in rows.columns]
-    draw = F.xxhash64(F.lit(seed), "_copy", *rows.columns, *nulls)
-    return numbered.select(*rows.columns, draw.alias("_draw"))
+    No stratum is shuffled or sorted whole (Meng, "Scalable simple random sampling and stratified
+    sampling", 2013). Draws more than `margin` standard deviations above the expected cut-off are
+    dropped where they are read, and those as far below it are kept unranked. Should that leave
+    a stratum short, the margin is widened, so it affects the cost and never the sample.
+    """
+    sizes = rows.groupBy(*strata).agg(F.count("*").alias("_size"))
+    sizes = materialize(sizes.withColumn("_wanted", F.expr(f"(_size - 1) div {one_in:d} + 1")))
+    sized = join_null_safe(rows, broadcast_if_small(sizes), strata)
+    past_cut_off = (F.col(draw) / 2.0**64 + 0.5) * F.col("_size") - F.col("_wanted")
+    while True:
+        slack = margin * (F.sqrt("_wanted") + margin)
+        near = sized.where(past_cut_off < slack).withColumn("_doubtful", past_cut_off > -slack)
+        candidates = materialize(near)
+        found = candidates.groupBy(*strata).agg(
+            F.count("*").alias("_found"), F.count_if(~F.col("_doubtful")).alias("_sure")
+        )
+        bracketed = F.col("_wanted").between(F.col("_sure"), F.col("_found")).eqNullSafe(True)
+        if join_null_safe(sizes, found, strata, "left").where(~bracketed).isEmpty():
+            break
+        margin *= 4
+
+    kept = [name for name in rows.columns if name != draw]
+    place = F.col("_sure") + F.row_number().over(Window.partitionBy(*strata).orderBy(draw, *kept))
+    doubtful = join_null_safe(candidates.where("_doubtful"), found, strata)
+    admitted = doubtful.withColumn("_place", place).where(F.col("_place") <= F.col("_wanted"))
+    result = [*kept, (F.col("_size") / F.col("_wanted")).alias("weight")]
+    return candidates.where(~F.col("_doubtful")).select(*result).union(admitted.select(*result))

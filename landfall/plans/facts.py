@@ -78,20 +78,17 @@ def with_reason(
     `countries` and `ports` hold the known codes, each once. Given `loaded_countries`, a code must
     be among those; a known one that is not has lost its name to another code.
     """
-
-    def flag(rows: DataFrame, codes: DataFrame, key: str, name: str) -> DataFrame:
-        return join_lookup(rows, codes.select(key, F.lit(True).alias(name)), key, "left")
-
-    rows = flag(arrivals, countries, "country_code", "_listed")
-    rows = flag(rows, ports, "port_code", "_port")
-    usable = F.col("_listed")
+    codes = countries.select("country_code", F.lit(loaded_countries is None).alias("_usable"))
     if loaded_countries is not None:
-        rows = flag(rows, loaded_countries, "country_code", "_loaded")
-        usable = F.col("_loaded")
+        codes = codes.union(loaded_countries.select("country_code", F.lit(True)))
+        codes = codes.groupBy("country_code").agg(F.bool_or("_usable").alias("_usable"))
+    rows = join_lookup(arrivals, codes, "country_code", "left")
+    known_ports = ports.select("port_code", F.lit(True).alias("_known_port"))
+    rows = join_lookup(rows, known_ports, "port_code", "left")
     reason = (
         date_fault()
-        .when(usable.isNull() & F.col("_listed").isNull(), "unknown_country")
-        .when(usable.isNull(), "country_name_taken")
-        .when(F.col("_port").isNull(), "unknown_port")
+        .when(F.col("_usable").isNull(), "unknown_country")
+        .when(~F.col("_usable"), "country_name_taken")
+        .when(F.col("_known_port").isNull(), "unknown_port")
     )
     return rows.select(*arrivals.columns, reason.alias("reason"))

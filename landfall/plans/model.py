@@ -139,15 +139,6 @@ FACT_IMMIGRATION = _model_table(
     ),
 )
 
-MODEL_TABLES = (
-    DIM_COUNTRIES,
-    DIM_PORTS,
-    DIM_AIRPORTS,
-    DIM_DEMOGRAPHICS,
-    DIM_TIME,
-    FACT_IMMIGRATION,
-)
-
 STAGING_IMMIGRATION = TableSpec("staging_immigration", schemas.CLEAN_ARRIVALS)
 
 # The staging table of each static input.

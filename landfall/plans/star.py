@@ -12,6 +12,7 @@ from landfall.plans import cleaning, dimensions
 from landfall.plans.facts import to_facts
 from landfall.plans.model import fact_partitions
 from landfall.plans.warehouse import Warehouse
+from landfall.runtime.scratch import materialize
 from landfall.sources.inputs import Inputs
 
 
@@ -68,13 +69,10 @@ class DerivedStar:
 
     @cached_property
     def countries(self) -> DataFrame:
-        listed = self._inputs.read("countries")
         seen = dimensions.sightings(self._arrivals, ["country_code"])
-        candidates = dimensions.seen_countries(seen, listed)
-        winners = lowest_per_key(candidates, ["country"], ["first_seen"]).select("country_code")
-        # A semi join keeps the size estimate of the list, so the result can still be broadcast.
-        loaded = listed.join(winners, "country_code", "left_semi")
-        return loaded.withColumn("country_id", F.col("country_code"))
+        candidates = dimensions.seen_countries(seen, self._inputs.read("countries"))
+        winners = lowest_per_key(candidates, ["country"], ["first_seen"]).drop("first_seen")
+        return materialize(winners).withColumn("country_id", F.col("country_code"))
 
     @cached_property
     def country_temperatures(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,10 @@ from landfall.sources.inputs import Inputs
 from landfall.sources.tables import Table
 
 LOOKUPS = ("countries", "ports", "airports", "demographics")
-COUNTRY_KEYS = ("country", "country_code")
+COUNTRY_KEYS = {
+    "country": model.DIM_COUNTRIES,
+    "country_code": replace(model.DIM_COUNTRIES, unique=(("country_code",),)),
+}
 
 _SNAPSHOTS = {
     "city_temperatures": cleaning.latest_city_readings,
@@ -37,13 +41,14 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.country_key = country_key
         table = partial(Table, spark, root)
-        self.model = [table(spec) for spec in model.MODEL_TABLES]
-        self.countries = table(model.DIM_COUNTRIES)
+        self.countries = table(COUNTRY_KEYS[country_key])
         self.ports = table(model.DIM_PORTS)
         self.airports = table(model.DIM_AIRPORTS)
         self.demographics = table(model.DIM_DEMOGRAPHICS)
         self.time = table(model.DIM_TIME)
         self.facts = table(model.FACT_IMMIGRATION)
+        dimensions = [self.countries, self.ports, self.airports, self.demographics, self.time]
+        self.model = [*dimensions, self.facts]
         self.rejects = table(model.REJECTED_ARRIVALS)
         self.staged_day = table(model.STAGING_IMMIGRATION)
         self.staging = {name: table(spec) for name, spec in model.STATIC_STAGING.items()}

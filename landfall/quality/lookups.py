@@ -27,11 +27,13 @@ def unknown_codes(arrivals: DataFrame, countries: DataFrame, ports: DataFrame) -
 
     `suggestion` is the listed code that differs only in case, outer spaces or leading zeros.
     """
-    code_lists = {"country": countries, "port": ports}
-    pairs = {kind: [F.lit(kind).alias("kind"), F.col(f"{kind}_code").alias("code")] for kind in code_lists}
-    listed = union_all(codes.select(*pairs[kind]) for kind, codes in code_lists.items())
-    mentions = F.inline(F.array(*(F.struct(*pair) for pair in pairs.values())))
-    used = arrivals.select(mentions, "arrival_date").groupBy("kind", "code").agg(
+    listed = union_all(
+        codes.select(F.lit(kind).alias("kind"), F.col(f"{kind}_code").alias("code"))
+        for kind, codes in {"country": countries, "port": ports}.items()
+    )
+    renamed = arrivals.withColumnsRenamed({"country_code": "country", "port_code": "port"})
+    mentions = renamed.unpivot("arrival_date", ["country", "port"], "kind", "code")
+    used = mentions.groupBy("kind", "code").agg(
         F.count("*").alias("arrivals"),
         F.min("arrival_date").alias("first_date"),
         F.max("arrival_date").alias("last_date"),
@@ -46,16 +48,15 @@ def country_name_conflicts(arrivals: DataFrame, countries: DataFrame) -> DataFra
     """The codes that share a name, their loadable arrivals, and which of them is `loaded`."""
     shared_names = countries.groupBy("country").count().where(F.col("count") > 1)
     rivals = countries.join(shared_names, "country", "left_semi")
-    contested = join_lookup(arrivals, rivals, "country_code")
-    seen = sightings(contested, ["country_code", "country"], also=[F.count("*").alias("arrivals")])
-    first_come = Window.partitionBy("country").orderBy("first_seen", "country_code")
-    judged = seen.withColumn("loaded", F.row_number().over(first_come) == 1)
-    return rivals.join(judged, ["country_code", "country"], "left").select(
+    seen = sightings(arrivals, ["country_code"], also=[F.count("*").alias("arrivals")])
+    by_name = Window.partitionBy("country").orderBy(F.asc_nulls_last("first_seen"), "country_code")
+    loaded = (F.row_number().over(by_name) == 1) & F.col("first_seen").isNotNull()
+    return rivals.join(seen, "country_code", "left").select(
         "country_code",
         "country",
         F.coalesce("arrivals", F.lit(0)).alias("arrivals"),
         F.col("first_seen").alias("first_date"),
-        F.coalesce("loaded", F.lit(False)).alias("loaded"),
+        loaded.alias("loaded"),
     )
 
 

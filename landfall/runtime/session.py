@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for each column expression slows the planning of wide jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load has more stages than the default cache holds, so each day would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

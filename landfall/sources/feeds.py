@@ -17,13 +17,6 @@ from landfall.operators.joins import join_lookup
 from landfall.runtime.scratch import materialize
 from landfall.schemas import FILE_LINES, TEXT, schema_of
 
-# How a delimited field must be written to count as a value of each type.
-_LITERALS = {
-    T.IntegralType: r"[+-]?[0-9]+",
-    T.DecimalType: r"[+-]?[0-9]+(\.[0-9]+)?",
-    T.FractionalType: r"NaN|[+-]?(Infinity|[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)",
-    T.DateType: r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -62,15 +55,30 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _faulty(lines: DataFrame, reason: Column) -> DataFrame:
+    return lines.select(*FILE_LINES.names, reason.alias("reason")).dropna(subset=["reason"])
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def _typed(text: Column, kind: T.DataType) -> Column:
-    for family, literal in _LITERALS.items():
-        if isinstance(kind, family):
-            return F.when(text.rlike(rf"\A(?:{literal})\z"), text.try_cast(kind))
+def _literals(kind: T.DataType) -> tuple[str, str]:
+    """Patterns for any value of a type in a delimited file, and for values that surely fit it."""
+    match kind:
+        case T.IntegerType():
+            return "[+-]?[0-9]+", "[+-]?[0-9]{1,9}"
+        case T.LongType():
+            return "[+-]?[0-9]+", "[+-]?[0-9]{1,18}"
+        case T.DecimalType(precision=precision, scale=scale) if precision - scale > 1:
+            number = r"[+-]?[0-9]%s(?:\.[0-9]+)?"
+            return number % "+", number % f"{{1,{precision - scale - 1}}}"
+        case T.DoubleType():
+            number = r"NaN|[+-]?(?:Infinity|[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+            return number, number
+        case T.DateType():
+            return "[0-9]{4}-[0-9]{2}-[0-9]{2}", "[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9])"
     raise ValueError(f"a delimited feed cannot hold {kind.simpleString()} values")
 
 
@@ -85,35 +93,61 @@ class Delimited:
     header: bool = True
 
     def __post_init__(self) -> None:
-        if len(self.delimiter) != 1 or self.delimiter == '"':
-            raise ValueError("the delimiter must be one character other than a quote")
+        if not re.fullmatch(r'[^\w".+-]', self.delimiter):
+            raise ValueError("the delimiter must be one character, and no part of a quote or number")
 
     def is_record(self) -> Column:
         """Whether a line should hold a record."""
         return F.col("line_no") != 1 if self.header else F.lit(True)
 
-    def parse(self, lines: DataFrame, schema: T.StructType) -> DataFrame:
-        """Each record line with its `record` and, if it is bad, the `reason`."""
-        mark = rf"\x{{{ord(self.delimiter):x}}}"
-        next_field = rf'\G{mark}("(?:[^"]++|"")*+"|[^"{mark}]*+)(?={mark}|\z)'
-        marked = F.concat(F.lit(self.delimiter), "line_text")
-        split = lines.where(self.is_record()).withColumn(
-            "fields", _once(F.regexp_extract_all(marked, F.lit(next_field)))
-        )
-        # Matching stops at the first wrongly quoted field, so the rest of the line goes missing.
-        whole = F.array_join("fields", self.delimiter) == F.col("line_text")
+    def bad_lines(self, lines: DataFrame, schema: T.StructType) -> DataFrame:
+        """The lines that hold no valid record, each with its `reason`.
+
+        One pattern clears nearly all good lines. Only the rest are taken apart field by field.
+        """
+        line = F.col("line_text")
+        suspects = lines.where(self.is_record() & ~line.rlike(self._plainly_good(schema)))
+        # Splitting stops at the first wrongly quoted field, so the rest of the line goes missing.
+        reason = F.when(F.array_join("fields", self.delimiter) != line, "wrongly quoted")
         miscount = F.format_string(f"%d fields instead of {len(schema)}", F.size("fields"))
-        reason = F.when(~whole, "wrongly quoted").when(F.size("fields") != len(schema), miscount)
-        values = []
+        reason = reason.when(F.size("fields") != len(schema), miscount)
         for index, field in enumerate(schema):
-            value = text = _unquote(F.get("fields", index))
             if field.dataType != TEXT:
-                value = _typed(text, field.dataType)
+                text, literal = _unquote(F.get("fields", index)), _literals(field.dataType)[0]
+                fits = text.rlike(rf"\A(?:{literal})\z") & text.try_cast(field.dataType).isNotNull()
                 misfit = f"{field.name} is no {field.dataType.simpleString()}"
-                reason = reason.when(text.isNotNull() & value.isNull(), misfit)
-            values.append(value.alias(field.name))
-        record = F.struct(*values).alias("record")
-        return split.select(*FILE_LINES.names, reason.alias("reason"), record)
+                reason = reason.when(text.isNotNull() & ~fits, misfit)
+        return _faulty(suspects.withColumn("fields", _once(self._fields(line))), reason)
+
+    def records(self, lines: DataFrame, schema: T.StructType) -> DataFrame:
+        """The typed records of lines among which `bad_lines` has found none."""
+        split = lines.where(self.is_record()).select(self._fields(F.col("line_text")).alias("fields"))
+        values = [
+            _unquote(F.get("fields", index)).cast(field.dataType).alias(field.name)
+            for index, field in enumerate(schema)
+        ]
+        return split.select(*values)
+
+    @property
+    def _mark(self) -> str:
+        return rf"\x{{{ord(self.delimiter):x}}}"
+
+    @property
+    def _any_field(self) -> str:
+        return f'"(?:[^"]++|"")*+"|[^"{self._mark}]*+'
+
+    def _fields(self, line: Column) -> Column:
+        next_field = rf"\G{self._mark}({self._any_field})(?={self._mark}|\z)"
+        return F.regexp_extract_all(F.concat(F.lit(self.delimiter), line), F.lit(next_field))
+
+    def _plainly_good(self, schema: T.StructType) -> str:
+        def pattern(kind: T.DataType) -> str:
+            if kind == TEXT:
+                return f"(?:{self._any_field})"
+            value = _literals(kind)[1]
+            return f'(?:{value}|"(?:{value})"|)'
+
+        return rf"\A{self._mark.join(pattern(field.dataType) for field in schema)}\z"
 
 
 @dataclass(frozen=True)
@@ -124,37 +158,26 @@ class JsonLines:
         """Whether a line should hold a record."""
         return F.lit(True)
 
-    def parse(self, lines: DataFrame, schema: T.StructType) -> DataFrame:
-        """Each line with its `record` and, if it is bad, the `reason`."""
+    def bad_lines(self, lines: DataFrame, schema: T.StructType) -> DataFrame:
+        """The lines that hold no valid record, each with its `reason`."""
         line = F.col("line_text")
-        exact = self._quote_numbers_of_text_columns(line, schema)
-        parsed = F.from_json(exact, schema_of(schema, _misfit=TEXT), _STRICT_JSON)
-        reason = F.when(~self._is_one_object(line), "not one complete JSON object").when(
-            F.col("parsed._misfit").isNotNull(), "a value is malformed or does not fit its column"
-        )
-        record = F.col("parsed").dropFields("_misfit").alias("record")
-        return lines.withColumn("parsed", _once(parsed)).select(
-            *FILE_LINES.names, reason.alias("reason"), record
-        )
-
-    @staticmethod
-    def _quote_numbers_of_text_columns(line: Column, schema: T.StructType) -> Column:
-        """The parser would turn 1.50 into '1.5'; in quotes a number stays as it was written."""
-        keys = "|".join(re.escape(field.name) for field in schema if field.dataType == TEXT)
-        pattern = rf'([{{,]\s*"(?:{keys})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-        return F.regexp_replace(line, pattern, '$1"$2"')
-
-    @staticmethod
-    def _is_one_object(line: Column) -> Column:
-        """In the array [line, seal], the seal comes second only if the line is a single value."""
+        # In the array [line, seal], the seal comes second only if the line is a single value.
         seal = F.xxhash64(line).cast("string")
         second = F.get_json_object(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")), "$[1]")
-        return line.rlike(r"\A\s*\{") & second.eqNullSafe(seal)
+        one_object = line.rlike(r"\A\s*\{") & second.eqNullSafe(seal)
+        typed = {field.name: field.dataType for field in schema if field.dataType != TEXT}
+        misfit = F.from_json(line, schema_of(**typed, _misfit=TEXT), _STRICT_JSON)["_misfit"]
+        reason = F.when(~one_object, "not one complete JSON object")
+        reason = reason.when(misfit.isNotNull(), "a value is malformed or does not fit its column")
+        return _faulty(lines, reason)
+
+    def records(self, lines: DataFrame, schema: T.StructType) -> DataFrame:
+        """The typed records of lines among which `bad_lines` has found none."""
+        # For a text column the parser would turn 1.50 into '1.5'; in quotes it stays as written.
+        keys = "|".join(re.escape(field.name) for field in schema if field.dataType == TEXT)
+        bare_number = rf'([{{,]\s*"(?:{keys})"\s*:\s*)({_JSON_NUMBER})'
+        line = F.regexp_replace("line_text", bare_number, '$1"$2"')
+        return lines.select(F.inline(F.array(F.from_json(line, schema, _STRICT_JSON))))
 
 
 LineFormat = Delimited | JsonLines
-
-
-def bad_lines(lines: DataFrame, line_format: LineFormat, schema: T.StructType) -> DataFrame:
-    """The lines that hold no valid record, each with its `reason`."""
-    return line_format.parse(lines, schema).where(F.col("reason").isNotNull()).drop("record")

@@ -78,7 +78,7 @@ class Inputs:
             return conform(rows, schema)
         lines = feeds.read_lines(self.spark, path)
         line_format = feeds.Delimited(_DELIMITERS.get(name, ","))
-        bad = feeds.bad_lines(lines, line_format, schema).orderBy("file_name", "line_no").first()
+        bad = line_format.bad_lines(lines, schema).orderBy("file_name", "line_no").first()
         if bad:
             raise ValueError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
-        return line_format.parse(lines, schema).select("record.*")
+        return line_format.records(lines, schema)

@@ -1,7 +1,8 @@
 """Many SAS7BDAT files as one table.
 
 The input is a table of `file_name` and `content`; `read_folder` makes one from stored files.
-Executors decode the files side by side, each file in one task. Spark limits a file to 2 GB.
+Large files are cut into runs of pages, which is cheap, and the pieces are spread over the cluster
+to be decoded, which is not. Spark limits a binary value, and so a file, to 2 GB.
 """
 
 from functools import partial
@@ -9,9 +10,10 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall.runtime.sizes import balance
 from landfall.schemas import BIGINT, TEXT, schema_of
 from landfall.sources import sas_decoding
 
@@ -32,7 +34,7 @@ def decode_files(
     files: DataFrame,
     variables: StructType,
     encoding: str = "iso-8859-1",
-    rows_per_batch: int = 65_536,
+    piece_bytes: int = 4 * 1024 * 1024,
 ) -> DataFrame:
     """The records of all files, and for each file a receipt: a row without a `record_no`.
 
@@ -42,13 +44,16 @@ def decode_files(
     """
     output = schema_of(schema_of(file_name=TEXT, record_no=BIGINT, problem=TEXT), variables)
     decode = partial(
-        sas_decoding.decode_batches,
+        sas_decoding.decode_pieces,
         variables=to_arrow_schema(variables),
         output=to_arrow_schema(output),
         encoding=encoding,
-        rows_per_batch=rows_per_batch,
     )
-    return _over_all_cores(files.select("file_name", "content")).mapInArrow(decode, output)
+    cut = partial(sas_decoding.cut_files, piece_bytes=piece_bytes)
+    pieces = files.select("file_name", "content").mapInArrow(
+        cut, from_arrow_schema(sas_decoding.PIECES)
+    )
+    return balance(pieces, "file_name", "first_record").mapInArrow(decode, output)
 
 
 def read_records(files: DataFrame, variables: StructType) -> DataFrame:
@@ -60,11 +65,3 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that give no records because they are damaged, each with its `problem`."""
     decoded = decode_files(files, schema_of())
     return decoded.where(F.col("problem").isNotNull()).select("file_name", "problem")
-
-
-def _over_all_cores(files: DataFrame) -> DataFrame:
-    """Decoding costs far more than moving bytes, so a scan with too few tasks is spread out."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if 2 * files.rdd.getNumPartitions() > cores:
-        return files
-    return files.repartition(cores, "file_name")

@@ -1,4 +1,4 @@
-"""The step inside a task that turns the bytes of a SAS7BDAT file into Arrow batches.
+"""The steps inside a task that cut a SAS7BDAT file into pieces, and turn a piece into Arrow batches.
 
 pandas does the parsing. This module imports nothing from the library, so that it can be sent to
 executors on which the library is not installed.
@@ -7,26 +7,98 @@ executors on which the library is not installed.
 import io
 import struct
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pandas.io.sas.sas7bdat import SAS7BDATReader
 
+# A piece can be parsed on its own. Its records follow `skip` others, and `take` is their number, or
+# null if the piece is the whole file.
+PIECES = pa.schema(
+    {
+        "file_name": pa.string(),
+        "content": pa.binary(),
+        "first_record": pa.int64(),
+        "skip": pa.int64(),
+        "take": pa.int64(),
+    }
+)
+
+# The types of a page with only records, and of one with both metadata and records.
+_DATA_PAGE, _MIXED_PAGE = 0x100, 0x200
 # What the parser raises on bytes that are not what their header promises.
 _DAMAGE = (ValueError, LookupError, ArithmeticError, AssertionError, AttributeError, struct.error)
 
 
-def declared_size(content: bytes) -> int:
-    """The length that the header of a SAS7BDAT file gives for the whole file."""
-    padding = 4 if content[35:36] == b"3" else 0
-    byte_order = "<" if content[37] == 1 else ">"
-    count_format = "Q" if content[32:33] == b"3" else "I"
-    header, page, pages = struct.unpack_from(f"{byte_order}II{count_format}", content, 196 + padding)
-    return header + page * pages
+class _Layout(NamedTuple):
+    byte_order: str
+    page_header_at: int
+    header_size: int
+    page_size: int
+    pages: int
+
+    @classmethod
+    def of(cls, content: bytes) -> "_Layout":
+        byte_order = "<" if content[37] == 1 else ">"
+        is_64_bit, is_padded = content[32:33] == b"3", content[35:36] == b"3"
+        fields = byte_order + ("IIQ" if is_64_bit else "III")
+        sizes = struct.unpack_from(fields, content, 200 if is_padded else 196)
+        return cls(byte_order, 32 if is_64_bit else 16, *sizes)
+
+    def start_of(self, page: int) -> int:
+        return self.header_size + page * self.page_size
+
+
+def _open(content: bytes, whole: bool = True) -> SAS7BDATReader:
+    reader = SAS7BDATReader(io.BytesIO(content), convert_dates=False, convert_text=False)
+    layout = _Layout.of(content)
+    if whole and len(content) < layout.start_of(layout.pages):
+        raise ValueError(f"cut short: {len(content)} of {layout.start_of(layout.pages)} bytes")
+    return reader
+
+
+def _cut(content: bytes, piece_bytes: int) -> Iterator[tuple]:
+    """Put the metadata before each run of data pages. Yields nothing unless the pages add up."""
+    try:
+        declared, layout = _open(content).row_count, _Layout.of(content)
+        at = range(layout.header_size + layout.page_header_at, len(content), layout.page_size)
+        pages = [struct.unpack_from(f"{layout.byte_order}3H", content, i) for i in at[: layout.pages]]
+        kinds = [kind for kind, _, _ in pages]
+        first = kinds.index(_DATA_PAGE)
+    except _DAMAGE:
+        return
+    end = first + kinds.count(_DATA_PAGE)
+    counts = [blocks - notes if kind in (_DATA_PAGE, _MIXED_PAGE) else 0 for kind, blocks, notes in pages]
+    if set(kinds[first:end]) != {_DATA_PAGE} or sum(counts[:end]) != declared:
+        return
+    head, in_head = content[: layout.start_of(first)], sum(counts[:first])
+    step, done = max(piece_bytes // layout.page_size, 1), 0
+    for page in range(first, end, step):
+        stop, skip = min(page + step, end), 0 if page == first else in_head
+        take = in_head - skip + sum(counts[page:stop])
+        yield head + content[layout.start_of(page) : layout.start_of(stop)], done + 1, skip, take
+        done += take
+
 
+def cut_files(files: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Yield `PIECES`. Small files stay whole, as do compressed and damaged ones."""
 
-def _variable(values: pd.Series, kind: pa.DataType, encoding: str) -> pa.Array:
+    def piece(*values) -> pa.RecordBatch:
+        return pa.record_batch([[value] for value in values], schema=PIECES)
+
+    for batch in files:
+        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            content, was_cut = content.as_py(), False
+            for values in _cut(content, piece_bytes) if len(content) > piece_bytes else ():
+                was_cut = True
+                yield piece(name, *values)
+            if not was_cut:
+                yield piece(name, content, 1, 0, None)
+
+
+def _variable(values: np.ndarray, kind: pa.DataType, encoding: str) -> pa.Array:
     if values.dtype != object:
         return pa.array(values, from_pandas=True).cast(kind)
     coded = pa.array(values, pa.binary(), from_pandas=True).dictionary_encode()
@@ -36,54 +108,49 @@ def _variable(values: pd.Series, kind: pa.DataType, encoding: str) -> pa.Array:
     return pa.array(texts, kind, from_pandas=True).take(coded.indices)
 
 
-def _records(content: bytes, variables: pa.Schema, encoding: str, rows: int) -> list[dict]:
-    chunks = []
-    with SAS7BDATReader(
-        io.BytesIO(content), chunksize=rows, convert_dates=False, convert_text=False
-    ) as reader:
-        if len(content) < declared_size(content):
-            raise ValueError(f"cut short: {len(content)} of {declared_size(content)} bytes")
-        names = {name.lower(): name for name in reader.column_names}
-        done = 0
-        while done < reader.row_count:
-            frame = reader.read()
-            if frame.empty:
-                raise ValueError(f"cut short: {done} of {reader.row_count} records")
-            chunk = {
-                field.name: _variable(frame[names[field.name.lower()]], field.type, encoding)
-                for field in variables
-                if field.name.lower() in names
-            }
-            chunks.append({**chunk, "record_no": pa.array(np.arange(len(frame)) + done + 1)})
-            done += len(frame)
-    return chunks
-
-
-def _batch(columns: dict[str, pa.Array], file_name: pa.Scalar, output: pa.Schema) -> pa.RecordBatch:
-    size = len(next(iter(columns.values())))
-    columns = {**columns, "file_name": pa.repeat(file_name, size)}
-    arrays = [columns.get(field.name, pa.nulls(size, field.type)) for field in output]
-    return pa.RecordBatch.from_arrays(arrays, schema=output)
-
-
-def decode_batches(
-    files: Iterator[pa.RecordBatch],
+def _chunks(piece: dict, variables: pa.Schema, encoding: str, rows: int) -> Iterator[dict]:
+    reader = _open(piece["content"], whole=piece["take"] is None)
+    names = {name.lower(): name for name in reader.column_names}
+    present = [field for field in variables if field.name.lower() in names]
+    if piece["skip"]:
+        reader.read(piece["skip"])
+    total = reader.row_count if piece["take"] is None else piece["take"]
+    for done in range(0, total, rows):
+        size = min(rows, total - done)
+        frame = reader.read(size)
+        if len(frame) != size:
+            raise ValueError(f"cut short: fewer than {total} records")
+        chunk = {"record_no": pa.array(np.arange(size) + piece["first_record"] + done)}
+        for field in present:
+            values = frame[names[field.name.lower()]].to_numpy()
+            chunk[field.name] = _variable(values, field.type, encoding)
+        yield chunk
+
+
+def decode_pieces(
+    pieces: Iterator[pa.RecordBatch],
     variables: pa.Schema,
     output: pa.Schema,
     encoding: str,
-    rows_per_batch: int,
+    rows_per_batch: int = 65_536,
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the records of each file, then its receipt: a row without a `record_no`.
+    """Yield the records of each piece, and with a file's first piece a row without a `record_no`.
 
-    Records are held back until their file has been read to its end, so that a file that turns
-    out to be damaged gives only a receipt, with the `problem`.
+    Records are held back until their piece has been read to its end, so that a damaged file gives
+    only that one row, with its `problem`.
     """
-    for batch in files:
-        for file_name, content in zip(batch["file_name"], batch["content"]):
+    for batch in pieces:
+        for piece in batch.to_pylist():
             try:
-                chunks = _records(content.as_py(), variables, encoding, rows_per_batch)
-                problem = None
+                chunks, problem = list(_chunks(piece, variables, encoding, rows_per_batch)), None
             except _DAMAGE as error:
+                if piece["take"] is not None:
+                    raise ValueError(f"{piece['file_name']} is readable only in part") from error
                 chunks, problem = [], str(error) or type(error).__name__
-            for chunk in [*chunks, {"problem": pa.array([problem], pa.string())}]:
-                yield _batch(chunk, file_name, output)
+            if piece["first_record"] == 1:
+                chunks.append({"problem": pa.array([problem], pa.string())})
+            for chunk in chunks:
+                size = len(next(iter(chunk.values())))
+                chunk["file_name"] = pa.repeat(piece["file_name"], size)
+                arrays = [chunk.get(field.name) or pa.nulls(size, field.type) for field in output]
+                yield pa.record_batch(arrays, schema=output)

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from landfall.operators.joins import join_lookup
 from landfall.operators.shaping import literal_frame, union_all
 from landfall.runtime.scratch import temporary_folder
+from landfall.runtime.sizes import over_all_cores
 from landfall.schemas import FILE_LINES, TEXT, schema_of
-from landfall.sources.feeds import Delimited, JsonLines, LineFormat, bad_lines, read_lines
+from landfall.sources.feeds import Delimited, JsonLines, LineFormat, read_lines
 from landfall.sources.tables import Table, TableSpec
 
 FILE_FORMATS = ("csv", "json", "parquet")
@@ -36,10 +37,11 @@ def stage_lines(
     schema = table.spec.schema
     report_spec = TableSpec(f"{table.spec.name}_{BAD_LINES.name}", BAD_LINES.schema)
     report = Table(table.spark, table.root, report_spec)
-    report.overwrite(bad_lines(lines, line_format, schema))
+    lines = over_all_cores(lines, "file_name", "line_no")
+    report.overwrite(line_format.bad_lines(lines, schema))
     refused = report.read()
     accepted = join_lookup(lines, refused.select("file_name").distinct(), "file_name", "left_anti")
-    table.load(line_format.parse(accepted, schema).select("record.*"), truncate)
+    table.load(line_format.records(accepted, schema), truncate)
     return refused
 
 
@@ -70,7 +72,7 @@ def stage_files(
 
 def validate_feeds(feeds: Sequence[Feed], report: Table) -> DataFrame:
     """Tell for each file whether staging would accept it, and store all bad lines in `report`."""
-    report.overwrite(union_all(bad_lines(*feed) for feed in feeds))
+    report.overwrite(union_all(form.bad_lines(lines, schema) for lines, form, schema in feeds))
     seen = [
         feed.lines.select("file_name", feed.line_format.is_record().alias("is_record"))
         for feed in feeds

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from landfall.operators.shaping import conform, literal_frame, require_columns
 from landfall.runtime import storage
 from landfall.runtime.concurrency import run_together
+from landfall.runtime.sizes import balance
 from landfall.schemas import INT, schema_of
 
 # One value for each partition column of a table.
@@ -152,8 +153,7 @@ class Table:
         given, levels = self.spec.partition_by[:depth], self.spec.partition_by[depth:]
         rows = conform(rows, self.spec.schema).withColumns(generated).drop(*given)
         if levels and not clustered:
-            # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *levels)
+            rows = balance(rows, *levels)
         return rows.write.format("parquet").partitionBy(*levels)
 
     def _folders_holding(self, partitions: Collection[Partition]) -> list[str]:

@@ -114,3 +114,16 @@ def plan_of(rows: DataFrame) -> str:
 def data_files(folder: str) -> set[str]:
     """The Parquet files under a folder. A rewrite changes their names."""
     return {str(path) for path in Path(folder).rglob("*.parquet")}
+
+
+def fail_once(monkeypatch, owner: type, method: str, after: bool = False) -> None:
+    """Make the next call of a method raise `InterruptedError`, before or `after` doing its work."""
+    original = getattr(owner, method)
+
+    def interrupted(*args, **kwargs):
+        monkeypatch.setattr(owner, method, original)
+        if after:
+            original(*args, **kwargs)
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(owner, method, interrupted)
