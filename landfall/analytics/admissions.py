@@ -1,6 +1,6 @@
 """Reports on raw admission records, which hold variables that the model leaves out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.analytics.common import arrival_month, count_arrivals
@@ -20,8 +20,9 @@ def destination_states(raw: DataFrame, states: DataFrame, ports: DataFrame) -> D
 
     Every address that is not exactly a valid state code counts as 'other'.
     """
-    routes = count_arrivals(raw, F.col("i94addr").alias("address"), F.col("i94port").alias("port_code"))
-    routes = join_lookup(routes, states.withColumn("address", F.col("state_code")), "address", "left")
+    routes = count_arrivals(raw, "i94addr", F.col("i94port").alias("port_code"))
+    addresses = states.withColumn("i94addr", F.col("state_code"))
+    routes = join_lookup(routes, addresses, "i94addr", "left")
     routes = join_lookup(routes, ports.select("port_code", "state"), "port_code", "left")
     local = F.when(F.col("state") == F.col("state_code"), F.col("arrivals")).otherwise(0)
     return (
@@ -91,7 +92,8 @@ def approx_distinct_admissions(raw: DataFrame, precision: int = 14) -> DataFrame
         F.count("*").alias("arrivals"), F.hll_sketch_agg("admnum", precision).alias("sketch")
     )
     periods = F.array(F.format_string("%04d-%02d", "year", "month"), F.lit(ALL_MONTHS))
-    return months.withColumn("period", F.explode(periods)).groupBy("port_code", "period").agg(
+    sketches = months.withColumn("period", F.explode(periods))
+    return sketches.groupBy("port_code", "period").agg(
         F.sum("arrivals").alias("arrivals"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("admissions"),
     )
@@ -105,7 +107,8 @@ def stay_quantiles(arrivals: DataFrame) -> DataFrame:
     keys = ["port_code", "visa_category"]
     stays = arrivals.withColumn("days", F.datediff("departure_date", "arrival_date"))
     lengths = quantiles.histogram(stays.where(F.col("days") >= 0), keys, "days")
-    return quantiles.cumulate(lengths, keys, "days").groupBy(*keys).agg(
+    ranked = quantiles.cumulate(lengths, keys, "days")
+    return ranked.groupBy(*keys).agg(
         F.sum("frequency").alias("stays"),
         *(quantiles.percentile("days", rank).alias(f"p{rank}") for rank in STAY_PERCENTILES),
     )

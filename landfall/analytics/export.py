@@ -8,8 +8,7 @@ from landfall.analytics.ports import city_figures
 from landfall.functions.dates import sas_date
 from landfall.operators.joins import join_lookup
 from landfall.plans.star import Star
-from landfall.runtime.concurrency import run_together
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import materialize_all
 
 
 def arrivals_wide(star: Star) -> DataFrame:
@@ -18,21 +17,16 @@ def arrivals_wide(star: Star) -> DataFrame:
     All that is known of a port is first folded into a single row, so the facts meet just two
     small tables, and a city's several races cannot multiply them.
     """
-
-    def countries() -> DataFrame:
-        temperatures = star.country_temperatures.toDF("country_id", "country_temperature")
-        return materialize(star.countries.join(temperatures, "country_id"))
-
-    def ports() -> DataFrame:
-        temperatures = star.port_temperatures.toDF("port_id", "port_temperature")
-        return materialize(
-            star.ports.join(temperatures, "port_id")
-            .join(star.airports.select("port_id", "airport_type", "airport_name"), "port_id", "left")
-            .join(city_figures(star), "port_id", "left")
-        )
-
-    by_country, by_port = run_together(star.facts.sparkSession, [countries, ports])
-    return join_lookup(join_lookup(star.facts, by_country, "country_id"), by_port, "port_id").select(
+    at_home = star.country_temperatures.toDF("country_id", "country_temperature")
+    at_port = star.port_temperatures.toDF("port_id", "port_temperature")
+    airports = star.airports.select("port_id", "airport_type", "airport_name")
+    ports = star.ports.join(at_port, "port_id").join(airports, "port_id", "left")
+    countries, ports = materialize_all(
+        star.countries.join(at_home, "country_id"),
+        ports.join(city_figures(star), "port_id", "left"),
+    )
+    facts = join_lookup(join_lookup(star.facts, countries, "country_id"), ports, "port_id")
+    return facts.select(
         arrival_date().alias("arrival_date"),
         sas_date(F.col("depdate")).alias("departure_date"),
         "country",

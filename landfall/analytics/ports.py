@@ -56,7 +56,8 @@ def arrivals_per_resident(star: Star) -> DataFrame:
     # The figures of a port count for its city even if all of that port's arrivals were rejected.
     ports = star.loaded_ports.join(star.ports, "port_id")
     ports = ports.join(count_arrivals(star.facts, "port_id"), "port_id", "left")
-    places = ports.join(city_figures(star), "port_id", "left").groupBy("port_city", "port_state").agg(
+    ports = ports.join(city_figures(star), "port_id", "left")
+    places = ports.groupBy("port_city", "port_state").agg(
         F.sum("arrivals").alias("arrivals"),
         F.max("population").alias("population"),
         F.max("foreign_born").alias("foreign_born"),

@@ -43,7 +43,7 @@ def arrivals_by_weekday(
 
 def arrivals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its dimensions, stored as one flat table and read back."""
-    flat = export.arrivals_wide(_star(spark, data_dir))
+    flat = export.arrivals_wide(DerivedStar(Inputs(spark, data_dir), reused=True))
     return save_as(flat, new_folder(spark, "export"), "arrivals_wide").read()
 
 
@@ -89,7 +89,7 @@ def visitors_present_daily(spark: SparkSession, data_dir: str, year: int = YEAR)
 
 def temperature_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether travellers head for warmer or colder places than home."""
-    return travellers.temperature_gap(_star(spark, data_dir))
+    return travellers.temperature_gap(DerivedStar(Inputs(spark, data_dir), reused=True))
 
 
 def destination_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: plans/loaded_model
 WITH figures AS (
     SELECT
-        port_city, port_state, max(total_population) AS population, max(foreign_born) AS foreign_born
+        port_city, port_state,
+        max(total_population) AS population, max(foreign_born) AS foreign_born
     FROM dim_ports JOIN dim_demographics USING (port_code)
     GROUP BY ALL
 )

@@ -3,7 +3,9 @@ WITH entries AS (
     SELECT * FROM records WHERE admnum IS NOT NULL AND arrival_date IS NOT NULL
 ),
 gaps AS (
-    SELECT *, arrival_date - lag(arrival_date) OVER (PARTITION BY admnum ORDER BY arrival_date) AS gap
+    SELECT
+        *,
+        arrival_date - lag(arrival_date) OVER (PARTITION BY admnum ORDER BY arrival_date) AS gap
     FROM (SELECT DISTINCT admnum, arrival_date FROM entries)
 ),
 used AS (

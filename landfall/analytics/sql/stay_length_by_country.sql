@@ -8,7 +8,9 @@ SELECT
     median(stay) AS median_days,
     max(stay)::INT AS max_days
 FROM (
-    SELECT *, CASE WHEN departure_date >= arrival_date THEN departure_date - arrival_date END AS stay
+    SELECT
+        *,
+        CASE WHEN departure_date >= arrival_date THEN departure_date - arrival_date END AS stay
     FROM facts
 )
 GROUP BY ALL

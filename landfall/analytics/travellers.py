@@ -11,8 +11,7 @@ from landfall.operators.joins import join_lookup
 from landfall.operators.shaping import union_all
 from landfall.periods import Period
 from landfall.plans.star import Star
-from landfall.runtime.concurrency import run_together
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import materialize_all
 
 SUBTOTAL = "All"
 OLDEST_PLAUSIBLE_AGE = 119
@@ -63,7 +62,8 @@ def visitors_present_daily(star: Star, year: int) -> DataFrame:
     period = Period.of_year(year)
     stays = star.facts.where(F.col("depdate").isNull() | (F.col("depdate") >= F.col("arrdate")))
     movements = stays.select(F.posexplode(F.array("arrdate", "depdate")).alias("leaves", "day"))
-    counts = movements.where(F.col("day") <= day_number_of(period.last)).groupBy("day", "leaves").count()
+    by_year_end = movements.where(F.col("day") <= day_number_of(period.last))
+    counts = by_year_end.groupBy("day", "leaves").count()
 
     leaves, count = F.col("leaves") == 1, F.col("count")
     this_year = period.holds_day_number(F.col("day"))
@@ -81,13 +81,10 @@ def visitors_present_daily(star: Star, year: int) -> DataFrame:
 
 
 def temperature_gap(star: Star, band_width: int = 5) -> DataFrame:
-    """Arrivals by how much warmer their port is than their country, by quarter and visa category."""
-    home, port = run_together(
-        star.facts.sparkSession,
-        [
-            lambda: materialize(star.country_temperatures.toDF("country_id", "at_home")),
-            lambda: materialize(star.port_temperatures.toDF("port_id", "at_port")),
-        ],
+    """Arrivals by quarter, visa category, and how much warmer their port is than their country."""
+    home, port = materialize_all(
+        star.country_temperatures.toDF("country_id", "at_home"),
+        star.port_temperatures.toDF("port_id", "at_port"),
     )
     facts = join_lookup(join_lookup(star.facts, home, "country_id"), port, "port_id")
     return count_arrivals(

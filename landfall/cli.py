@@ -51,7 +51,7 @@ _ARGUMENTS = {
     "--country-key": {"choices": list(COUNTRY_KEYS), "default": "country"},
     "--month": {"type": _month, "required": True, "metavar": "YYYY-MM"},
     "--year": {"type": int, "required": True},
-    "--append": {"action": "store_true", "help": "add to the day's facts instead of replacing them"},
+    "--append": {"action": "store_true", "help": "keep the day's stored facts"},
     "--truncate": {"action": "store_true", "help": "empty the table first"},
     "--format": {"choices": staging.FILE_FORMATS, "required": True},
     "--pattern": {"default": "*", "help": "glob that file names must match"},
@@ -194,7 +194,7 @@ def follow(options: Options) -> None:
         drain(writer)
 
 
-@_command("--warehouse")
+@_command("--warehouse", "--country-key")
 def audit(options: Options) -> None:
     """Check the stored model against its keys, required columns and text lengths."""
     findings = materialize(constraints.audit(options.open_warehouse().model))
@@ -224,7 +224,7 @@ def publish(options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("landfall", description="A Spark warehouse of border arrivals.")
+    parser = argparse.ArgumentParser("landfall", description="A warehouse of border arrivals.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     parser.add_argument("--rows", type=int, default=100, help="how many result rows to show")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -2,6 +2,10 @@
 
 from datetime import date
 
+from landfall.periods import Period
+
 YEAR = 2016
 REPORT_MONTH = 1
+WHOLE_YEAR = Period.of_year(YEAR)
+FIRST_MONTH = Period.of_month(YEAR, 1)
 RUN_DATE = date(2016, 5, 1)

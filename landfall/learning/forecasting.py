@@ -1,8 +1,8 @@
 """Forecasting each port's daily arrivals."""
 
 from datetime import timedelta
-from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +32,14 @@ def forecast_ports(
     day = F.datediff("arrival_date", F.lit(history.first)).alias("day")
     daily = materialize(count_arrivals(listed, "port_code", day))
     past = daily.where(F.col("day") < len(history))
+    weekday_shape, days_known = _weekday_shape(past), len(history)
+
+    def fit(port: pa.Table) -> pa.Table:
+        return seasonal_fit.forecast_port(port, weekday_shape, days_known, horizon)
 
-    fit = partial(
-        seasonal_fit.forecast_port,
-        weekday_shape=_weekday_shape(past),
-        history=len(history),
-        horizon=horizon,
-    )
     cores = daily.sparkSession.sparkContext.defaultParallelism
-    forecasts = past.repartition(cores, "port_code").groupBy("port_code").applyInArrow(
-        lambda port: fit(port), schema_of(port_code=TEXT, day=INT, forecast=DOUBLE)
-    )
+    by_port = past.repartition(cores, "port_code").groupBy("port_code")
+    forecasts = by_port.applyInArrow(fit, schema_of(port_code=TEXT, day=INT, forecast=DOUBLE))
     return forecasts.join(daily, ["port_code", "day"], "left").select(
         "port_code",
         F.date_add(F.lit(history.first), "day").alias("forecast_date"),

@@ -1,4 +1,4 @@
-"""The models as ready-made queries over a folder of inputs, each with held-out data to judge by."""
+"""The models as ready-made queries over a folder of inputs."""
 
 from datetime import date
 

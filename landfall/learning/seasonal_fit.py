@@ -42,7 +42,9 @@ def _poisson_fit(design: np.ndarray, counts: np.ndarray, exposure: np.ndarray) -
     return weights
 
 
-def forecast_port(port: pa.Table, weekday_shape: list[float], history: int, horizon: int) -> pa.Table:
+def forecast_port(
+    port: pa.Table, weekday_shape: list[float], history: int, horizon: int
+) -> pa.Table:
     """From the `arrivals` of each `day` in 0 to `history` - 1, forecast the next `horizon` days."""
     counts = np.zeros(history)
     counts[port["day"].to_numpy()] = port["arrivals"].to_numpy()

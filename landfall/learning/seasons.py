@@ -36,7 +36,7 @@ def cluster_seasons(
 
 
 def k_means(points: DataFrame, k: int, dimensions: int, tolerance: float = 1e-4) -> DataFrame:
-    """Improve the `cluster` of each `point` by Lloyd's algorithm, and add its `distance` to the mean.
+    """Improve each `point`'s `cluster` by Lloyd's algorithm, and add its `distance` to the mean.
 
     Each step is one aggregation that returns only the means. No step raises the sum of squared
     distances, and the steps end when no mean moves by more than `tolerance`. While there are
@@ -71,4 +71,5 @@ def _squared_distances(centres: list[list[float]]) -> Column:
         squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), squared_distance)
+    literal = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.transform(literal, squared_distance)

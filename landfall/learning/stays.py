@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 from landfall.functions.numbers import band
 from landfall.operators import quantiles
 from landfall.operators.joins import join_lookup
-from landfall.runtime.concurrency import run_together
-from landfall.runtime.scratch import materialize, temporary_folder
+from landfall.runtime.scratch import materialize, materialize_all, temporary_folder
 
 LONGEST_STAY = 365
 
@@ -49,16 +47,16 @@ class StayModel:
         """Learn from the cleaned arrivals that have a `stay_days`."""
         spark = arrivals.sparkSession
         stays = _with_features(arrivals).withColumn("days", stay_days()).dropna(subset=["days"])
-        cells = [[*_CLASSES, "days"], [_CLASSES[0], *_TRAITS]]
-        summary = stays.withColumn("log_days", F.log1p("days")).groupingSets(
-            cells, *_CLASSES, "days", *_TRAITS
-        ).agg(F.count("*").alias("frequency"), F.sum("log_days").alias("log_days"))
+        stays = stays.withColumn("log_days", F.log1p("days"))
+        lengths, cells = [*_CLASSES, "days"], [_CLASSES[0], *_TRAITS]
+        groups = stays.groupingSets([lengths, cells], *lengths, *_TRAITS)
+        summary = groups.agg(F.count("*").alias("frequency"), F.sum("log_days").alias("log_days"))
         with temporary_folder(spark, "stays") as scratch:
             summary = materialize(summary, scratch)
             by_length = F.col("days").isNotNull()
             terms = [_medians(summary.where(by_length), name) for name in _CLASSES]
             terms += [_effects(summary.where(~by_length), name) for name in _TRAITS]
-            stored = run_together(spark, [partial(materialize, table) for table in terms])
+            stored = materialize_all(*terms)
             overall = summary.select(F.percentile("days", 0.5, F.col("frequency"))).first()[0]
         return cls(dict(zip((*_CLASSES, *_TRAITS), stored)), overall or 0.0)
 

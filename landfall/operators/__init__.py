@@ -1 +1 @@
-"""DataFrame operators that know nothing of arrivals. All tolerate one key holding most rows."""
+"""General DataFrame operators, all of which tolerate one key holding most of the rows."""

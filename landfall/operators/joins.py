@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.runtime.sizes import estimated_bytes
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -64,6 +64,6 @@ def _theirs(key: str) -> Column:
 def _join(
     rows: DataFrame, other: DataFrame, keys: Iterable[str], matches: list[Column], how: str
 ) -> DataFrame:
-    """An inner or left join that gives the columns of `rows`, then those of `other` but its keys."""
+    """An inner or left join: the columns of `rows`, then those of `other` without its keys."""
     aliases = {key: f"_their_{key}" for key in keys}
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

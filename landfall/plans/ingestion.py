@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.numbers import INT_MAX, INT_MIN, truncate_to_int
-from landfall.operators.joins import broadcast_if_small, join_lookup, join_null_safe
+from landfall.operators.joins import join_lookup
 from landfall.plans.cleaning import NEEDED_VARIABLES, clean
 from landfall.plans.lake import DAY_PARTITION, Lake
 from landfall.runtime import storage
 from landfall.runtime.concurrency import run_together
-from landfall.runtime.scratch import materialize, temporary_folder
 from landfall.schemas import BIGINT, CLEAN_ARRIVALS, INT, SAS_ARRIVALS, TEXT, schema_of
 from landfall.sources import sas
-from landfall.sources.tables import Partition, Table, TableSpec
+from landfall.sources.tables import Partition, Table, TableSpec, is_one_of
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ MONTHLY_FILE = r"i94_(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec){year:02d}
 DECODED_FILES = TableSpec(
     "decoded_files",
     schema_of(CLEAN_ARRIVALS, file_name=TEXT, record_no=BIGINT, problem=TEXT, run=INT),
-    partition_by=("run",),
+    partition_by=("run", "year", "month"),
 )
 FILE_LEDGER = TableSpec(
     "ingested_files", schema_of(run=INT, file_name=TEXT, records=BIGINT, problem=TEXT)
@@ -46,37 +45,42 @@ def ingest_files(files: DataFrame, year: int, lake: Lake) -> DataFrame:
     of all runs, and only then extends the ledger. A run that stopped is thus redone without
     doubling rows. Those partitions belong to this job: rows put there in other ways are replaced.
     """
-    spark = lake.spark
-    ledger = Table(spark, lake.root, FILE_LEDGER).create_if_missing()
-    decoded = Table(spark, lake.root, DECODED_FILES)
+    ledger = Table(lake.spark, lake.root, FILE_LEDGER).create_if_missing()
+    decoded = Table(lake.spark, lake.root, DECODED_FILES)
     run = (ledger.read().agg(F.max("run")).first()[0] or 0) + 1
 
-    known = ledger.read().where(F.col("problem").isNull()).select("file_name")
-    pending = join_lookup(monthly_files(files, year), known, "file_name", "left_anti")
+    pending = _not_yet_read(monthly_files(files, year), ledger.read())
     variables = StructType([SAS_ARRIVALS[name] for name in NEEDED_VARIABLES])
     bookkeeping = ["file_name", "record_no", "problem", F.lit(run).alias("run")]
-    decoded.overwrite(clean(sas.decode_files(pending, variables), *bookkeeping), within=(run,))
+    records = clean(sas.decode_files(pending, variables), *bookkeeping)
+    decoded.overwrite(records, within=(run,), clustered=True)
 
-    this_run = decoded.read([(run,)])
-    is_record = F.col("record_no").isNotNull()
-    with temporary_folder(spark, "ingest") as scratch:
-        touched = materialize(this_run.where(is_record).select(*DAY_PARTITION).distinct(), scratch)
-        records = decoded.read().where(is_record)
-        lake.arrivals.replace_partitions(
-            join_null_safe(records, broadcast_if_small(touched), DAY_PARTITION, "left_semi")
-        )
-
-    ledger.append(
-        this_run.groupBy("run", "file_name").agg(
-            F.count("record_no").alias("records"), F.max("problem").alias("problem")
-        )
-    )
+    all_runs = decoded.read()
+    this_run = all_runs.where(F.col("run") == run)
+    _rebuild_touched_partitions(lake, this_run, all_runs)
+    ledger.append(sas.receipts(this_run).withColumn("run", F.lit(run)))
     unreadable = ledger.read().where((F.col("run") == run) & F.col("problem").isNotNull()).count()
     if unreadable:
         log.warning("%d files are unreadable; %s gives the reasons", unreadable, ledger.path)
     return ledger.read()
 
 
+def _not_yet_read(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    known = ledger.where(F.col("problem").isNull()).select("file_name")
+    pending = join_lookup(files, known, "file_name", "left_anti")
+    # A scan cannot skip the bytes of a file by a join, but it can by a range of names.
+    first, last = pending.agg(F.min("file_name"), F.max("file_name")).first()
+    return pending.where(F.col("file_name").between(first, last))
+
+
+def _rebuild_touched_partitions(lake: Lake, this_run: DataFrame, all_runs: DataFrame) -> None:
+    is_record = F.col("record_no").isNotNull()
+    days = this_run.where(is_record).select(*DAY_PARTITION).distinct().collect()
+    months = {day[:2] for day in days}
+    touched = is_one_of(DAY_PARTITION[:2], months) & is_one_of(DAY_PARTITION, days)
+    lake.arrivals.replace_partitions(all_runs.where(is_record & touched))
+
+
 class MonthlyIngest:
     """Writes raw arrivals to the lake delivery by delivery, remembering which are finished.
 

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.defaults import REPORT_MONTH, RUN_DATE, YEAR
+from landfall.defaults import FIRST_MONTH, REPORT_MONTH, RUN_DATE, YEAR
 from landfall.operators.joins import join_lookup
 from landfall.operators.shaping import union_all
 from landfall.periods import Period
@@ -19,33 +19,16 @@ from landfall.plans.cleaning import NEEDED_VARIABLES, clean
 from landfall.plans.dimension_loading import DimensionLoader
 from landfall.plans.dimensions import sightings
 from landfall.plans.lake import DAY_PARTITION, Lake
+from landfall.plans.sandbox import direct_load, scratch_lake, scratch_warehouse
 from landfall.plans.warehouse import Warehouse, table_sizes
 from landfall.quality.checks import CheckFailed, total
+from landfall.runtime.concurrency import run_together
 from landfall.runtime.scratch import materialize, new_folder
 from landfall.sources.inputs import Inputs
-from landfall.sources.tables import row_position
 
 log = logging.getLogger(__name__)
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake that lasts until the application ends."""
-    return Lake(spark, new_folder(spark, "lake"))
-
-
-def scratch_warehouse(inputs: Inputs, *staged: str, country_key: str = "country") -> Warehouse:
-    """An empty warehouse that lasts until the application ends, with the inputs `staged`."""
-    warehouse = Warehouse(inputs.spark, new_folder(inputs.spark, "warehouse"), country_key)
-    warehouse.stage(inputs, staged)
-    return warehouse
-
-
-def direct_load(inputs: Inputs, warehouse: Warehouse):
-    """Open a load of all raw arrivals that does not go through a lake."""
-    raw = inputs.read_checked("raw_arrivals", NEEDED_VARIABLES)
-    return loading.Load.of(warehouse, clean(raw, *row_position()), clustered=False)
-
-
 def _arrivals_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = scratch_lake(spark)
     lake.write_arrivals(Inputs(spark, data_dir).read_checked("raw_arrivals", NEEDED_VARIABLES))
@@ -92,7 +75,8 @@ def ingest_sas_files(spark: SparkSession, data_dir: str, year: int = YEAR) -> Da
     """Ingest a year's monthly SAS7BDAT files, and describe each lake partition that they fill."""
     lake = scratch_lake(spark)
     ingestion.ingest_files(Inputs(spark, data_dir).read("arrival_files"), year, lake)
-    return lake.arrivals.read().groupBy(*DAY_PARTITION).agg(
+    partitions = lake.arrivals.read().groupBy(*DAY_PARTITION)
+    return partitions.agg(
         F.count("*").alias("arrivals"),
         F.count_distinct("port_code").alias("ports"),
         F.count("departure_date").alias("departed"),
@@ -116,8 +100,11 @@ def latest_country_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse twice in one place, and give the size of each model and staging table."""
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
-    lake.write_city_temperatures(inputs.read("city_temperatures"))
-    lake.write_country_temperatures(inputs.read("country_temperatures"))
+    snapshots = [
+        lambda: lake.write_city_temperatures(inputs.read("city_temperatures")),
+        lambda: lake.write_country_temperatures(inputs.read("country_temperatures")),
+    ]
+    run_together(spark, snapshots)
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     for _ in range(2):
         warehouse.bootstrap(inputs, lake)
@@ -140,7 +127,8 @@ def load_day(
             log.error("the load of %s failed: %s", day, failure)
         after = table_sizes([warehouse.staged_day, *warehouse.model])
         sizes.append(materialize(after.withColumn("run_date", F.lit(day))))
-    before = F.lag("row_count", default=0).over(Window.partitionBy("table_name").orderBy("run_date"))
+    runs = Window.partitionBy("table_name").orderBy("run_date")
+    before = F.lag("row_count", default=0).over(runs)
     kept = F.when(F.col("table_name") == warehouse.staged_day.spec.name, 0).otherwise(before)
     return union_all(sizes).select(
         "run_date",
@@ -150,9 +138,7 @@ def load_day(
     )
 
 
-def backfill_month(
-    spark: SparkSession, data_dir: str, period: Period = Period.of_month(YEAR, REPORT_MONTH)
-) -> DataFrame:
+def backfill_month(spark: SparkSession, data_dir: str, period: Period = FIRST_MONTH) -> DataFrame:
     """Load a range of days in one pass, and show what each day brought."""
     return loading.backfill(*_ready_to_load(spark, data_dir), period)
 

@@ -35,7 +35,8 @@ dim_airports AS (
     FROM dim_ports JOIN airports ON ident = port_code
     QUALIFY row_number() OVER (
         PARTITION BY port_code
-        ORDER BY type, name, elevation_ft, municipality, gps_code, iata_code, local_code, coordinates
+        ORDER BY type, name, elevation_ft, municipality, gps_code, iata_code, local_code,
+            coordinates
     ) = 1
 ),
 dim_demographics AS (

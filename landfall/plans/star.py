@@ -53,11 +53,15 @@ class DerivedStar:
 
     It is made of the same transformations as a load, with codes standing in for ids. An input is
     read only if a report uses it. A `period` limits the facts, but not the dimensions.
+
+    Finding the loaded countries takes a pass over the arrivals. If several actions will use the
+    star, set `reused` to store that result instead of repeating the pass.
     """
 
-    def __init__(self, inputs: Inputs, period: Period | None = None):
+    def __init__(self, inputs: Inputs, period: Period | None = None, reused: bool = False):
         self._inputs = inputs
         self._period = period
+        self._reused = reused
         self._arrivals = cleaning.clean(inputs.read("raw_arrivals"))
 
     @cached_property
@@ -69,10 +73,14 @@ class DerivedStar:
 
     @cached_property
     def countries(self) -> DataFrame:
+        listed = self._inputs.read("countries")
         seen = dimensions.sightings(self._arrivals, ["country_code"])
-        candidates = dimensions.seen_countries(seen, self._inputs.read("countries"))
-        winners = lowest_per_key(candidates, ["country"], ["first_seen"]).drop("first_seen")
-        return materialize(winners).withColumn("country_id", F.col("country_code"))
+        candidates = dimensions.seen_countries(seen, listed)
+        winners = lowest_per_key(candidates, ["country"], ["first_seen"]).select("country_code")
+        # A semi join keeps the known size of the list, so the result can still be broadcast.
+        loaded = listed.join(winners, "country_code", "left_semi")
+        loaded = loaded.withColumn("country_id", F.col("country_code"))
+        return materialize(loaded) if self._reused else loaded
 
     @cached_property
     def country_temperatures(self) -> DataFrame:

@@ -1,14 +1,20 @@
-"""Checks of cleaned arrivals, day by day. Each first reduces the arrivals to daily counts."""
+"""Checks of arrivals. Each reduces them to counts in a single pass."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import sas_date
 from landfall.periods import Period
-from landfall.plans.cleaning import is_loadable, partition_date
+from landfall.plans.cleaning import (
+    clean,
+    filing_date,
+    is_loadable,
+    last_allowed_date,
+    partition_date,
+)
 from landfall.plans.facts import with_reason
 from landfall.plans.lake import DAY_PARTITION
-from landfall.quality.checks import max_length, signed_bits
+from landfall.quality.checks import check_rules, max_length, signed_bits
 
 # What a load cannot do without.
 REQUIRED_COLUMNS = ("year", "month", "arrival_day", "arrdate", "arrival_date")
@@ -74,6 +80,21 @@ def check_daily_volume(
     return days.withColumn("passed", F.col("usual").isNull() | enough)
 
 
+def check_record_consistency(raw: DataFrame) -> DataFrame:
+    """Count the raw records whose values are each valid, but cannot all be true."""
+    records = clean(raw, "dtadfile", "dtaddto", "matflag")
+    arrived, departed = F.col("arrival_date"), F.col("departure_date")
+    years_lived = F.year(arrived) - F.col("birth_year").cast("bigint")
+    rules = {
+        "leaves_after_arriving": departed >= arrived,
+        "filed_after_arriving": filing_date() >= arrived,
+        "admitted_beyond_arrival": last_allowed_date() >= arrived,
+        "age_fits_birth_year": (years_lived - F.col("age")).isin(0, 1),
+        "matched_exit_is_dated": F.when(F.col("matflag") != "", departed.isNotNull()),
+    }
+    return check_rules(records, rules)
+
+
 def compare_with_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Set the `staged` count of each `run_date` against its facts; `observed` is the difference."""
     stored = facts.groupBy("arrdate").agg(F.count("*").alias("facts"))
@@ -87,8 +108,8 @@ def check_reconciliation(
     arrivals: DataFrame, countries: DataFrame, ports: DataFrame, facts: DataFrame
 ) -> DataFrame:
     """Each day's loadable arrivals that match both dimensions must equal its stored facts."""
-    judged = with_reason(arrivals.where(is_loadable()), countries, ports)
-    staged = judged.groupBy(F.col("arrival_date").alias("run_date")).agg(
+    matched = with_reason(arrivals.where(is_loadable()), countries, ports)
+    staged = matched.groupBy(F.col("arrival_date").alias("run_date")).agg(
         F.count_if(F.col("reason").isNull()).alias("staged")
     )
     return compare_with_facts(staged, facts)

@@ -157,10 +157,19 @@ def signed_bits(bits: int) -> Bound:
     return lambda number: (number >= -(2 ** (bits - 1))) & (number < 2 ** (bits - 1))
 
 
-def check_bounds(rows: DataFrame, bounds: Mapping[str, Bound]) -> DataFrame:
-    """Count each column's values that break its bound. Nulls always fit."""
+def check_rules(
+    rows: DataFrame, rules: Mapping[str, Column], label: str = "check_name"
+) -> DataFrame:
+    """Count, in one pass, the rows that break each rule. A rule that gives null does not apply."""
+    verdicts = rows.select(*(rule.alias(name) for name, rule in rules.items()))
     measures = {
-        name: [F.count(name).alias("checked"), F.count_if(~fits(F.col(name))).alias("observed")]
-        for name, fits in bounds.items()
+        name: [F.count(name).alias("checked"), F.count_if(~F.col(name)).alias("observed")]
+        for name in rules
     }
-    return _passes_at_zero(_per_column(rows, measures))
+    return _passes_at_zero(_per_column(verdicts, measures)).withColumnRenamed("column_name", label)
+
+
+def check_bounds(rows: DataFrame, bounds: Mapping[str, Bound]) -> DataFrame:
+    """Count each column's values that break its bound. Nulls always fit."""
+    rules = {name: fits(F.col(name)) for name, fits in bounds.items()}
+    return check_rules(rows, rules, label="column_name")

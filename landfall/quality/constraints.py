@@ -22,20 +22,20 @@ def audit(tables: Sequence[Table]) -> DataFrame:
     `missing` rows lack a required value, and `too_long` rows hold a text beyond its limit. Every
     table needs a primary key, and every parent must be among `tables`.
     """
-    stored = {table.spec.name: table.read() for table in tables}
-    keys = {table.spec.name: stored[table.spec.name].select(table.spec.primary_key) for table in tables}
-    findings = []
-    for table in tables:
-        spec, rows = table.spec, stored[table.spec.name]
-        for counts in (_row_faults(spec, rows, keys), _repeats(spec, rows)):
-            findings.append(counts.withColumn("table_name", F.lit(spec.name)))
+    stored = {table.spec: table.read() for table in tables}
+    keys = {spec.name: rows.select(spec.primary_key) for spec, rows in stored.items()}
+    findings = [
+        counts.withColumn("table_name", F.lit(spec.name))
+        for spec, rows in stored.items()
+        for counts in (_row_faults(spec, rows, keys), _repeats(spec, rows))
+    ]
     sums = [total(F.col(name)).alias(name) for name in ("row_count", *_FAULTS)]
     results = union_all(findings).groupBy("table_name").agg(*sums)
     return results.withColumn("passed", F.greatest(*_FAULTS) == 0)
 
 
 def require_sound(findings: DataFrame) -> None:
-    """Fail on a broken key, foreign key or required column. Long texts are stored whole, so pass."""
+    """Fail on a broken key, foreign key or required column, but not on a long text."""
     sound = F.greatest("repeated", "orphaned", "missing") == 0
     require_passed(findings.withColumn("passed", sound), "keys and required columns")
 

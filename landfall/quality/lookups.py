@@ -1,7 +1,7 @@
 """What the lookups cost the model, and how to mend them.
 
 The load drops or leaves blank whatever its lookups fail to match. These reports show where that
-happens, ranked by the arrivals at stake, for those who maintain the lists.
+happens, and how many arrivals are at stake, for those who maintain the lists.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from landfall.functions.codes import loose_code
 from landfall.operators.graphs import connected_components, follow_pointers
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import join_caseless, join_lookup
 from landfall.operators.shaping import union_all
 from landfall.operators.spelling import nearest_spelling
 from landfall.plans.cleaning import home_readings
 from landfall.plans.dimensions import sightings
 from landfall.plans.star import Star
 from landfall.quality.checks import total
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import materialize, materialize_all
+from landfall.schemas import STATION
 
 # How the port list marks a closed port, before the code of its successor.
 MERGED_PREFIX = "Merged into "
@@ -63,7 +64,11 @@ def country_name_conflicts(arrivals: DataFrame, countries: DataFrame) -> DataFra
 def enrichment_coverage(star: Star) -> DataFrame:
     """How many dimension members, and how many facts, each of the four enrichments reaches."""
     keys = ["country_id", "port_id"]
-    traffic = materialize(star.facts.groupingSets([[key] for key in keys], *keys).count())
+    traffic, countries, ports = materialize_all(
+        star.facts.groupingSets([[key] for key in keys], *keys).count(),
+        star.country_temperatures,
+        star.loaded_ports,
+    )
 
     def coverage(name: str, members: DataFrame, enriched: DataFrame, key: str) -> DataFrame:
         matched = enriched.select(key, F.lit(True).alias("matched")).distinct()
@@ -77,7 +82,6 @@ def enrichment_coverage(star: Star) -> DataFrame:
             F.try_divide(matched_facts, F.sum("count")).alias("fact_share"),
         )
 
-    countries, ports = materialize(star.country_temperatures), materialize(star.loaded_ports)
     known = F.col("average_temperature").isNotNull()
     return union_all(
         [
@@ -89,6 +93,25 @@ def enrichment_coverage(star: Star) -> DataFrame:
     )
 
 
+def ambiguous_port_temperatures(ports: DataFrame, latest: DataFrame) -> DataFrame:
+    """The ports for which the `latest` city readings disagree. The model stores the `lowest`.
+
+    Temperatures match by city name alone, so a port may get that of a namesake far away.
+    """
+    readings = latest.where(~F.isnan("average_temperature"))
+    stations = readings.groupBy(*STATION).agg(
+        F.min("average_temperature").alias("lowest"), F.max("average_temperature").alias("highest")
+    )
+    names = stations.groupBy(F.upper("city").alias("name")).agg(
+        F.count("*").alias("stations"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+    )
+    disputed = names.where(F.col("lowest") < F.col("highest"))
+    places = ports.select("port_code", F.col("city").alias("port_city"))
+    return join_caseless(places, disputed, {"port_city": "name"})
+
+
 def suggest_city_matches(ports: DataFrame, readings: DataFrame, max_distance: int = 2) -> DataFrame:
     """For ports whose city has no temperature, the nearest-spelled home city that has one."""
     known = home_readings(readings).select("city").distinct().select(F.upper("city"))
@@ -101,8 +124,8 @@ def suggest_city_matches(ports: DataFrame, readings: DataFrame, max_distance: in
 
 def resolve_merged_ports(ports: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each port's surviving port, its own arrivals, and those of all ports with that survivor."""
-    city = F.col("city")
-    successor = F.when(city.startswith(MERGED_PREFIX), F.substr(city, F.lit(len(MERGED_PREFIX) + 1)))
+    after_prefix = F.substr("city", F.lit(len(MERGED_PREFIX) + 1))
+    successor = F.when(F.col("city").startswith(MERGED_PREFIX), after_prefix)
     chains = follow_pointers(ports.select("port_code", successor))
     counts = arrivals.groupBy(F.col("port_code").alias("node")).count()
     traffic = chains.join(counts, "node", "left").fillna(0, ["count"])
@@ -117,15 +140,14 @@ def resolve_merged_ports(ports: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def link_airport_records(entries: DataFrame) -> DataFrame:
-    """Group the idents that GPS codes tie together, however indirectly, under the lowest of them."""
+    """Group the idents that GPS codes tie, however indirectly, under the lowest of them."""
     named = entries.where(F.col("ident") != "")
     ties = named.where(F.col("gps_code") != "").select("ident", "gps_code")
     components = connected_components(ties).withColumnRenamed("node", "ident")
     idents = join_lookup(named.select("ident").distinct(), components, "ident", "left")
     members = materialize(idents.select("ident", "component"))
-    groups = members.dropna().groupBy("component").agg(
-        F.min("ident").alias("lowest"), F.count("*").alias("size")
-    )
+    tied = members.dropna().groupBy("component")
+    groups = tied.agg(F.min("ident").alias("lowest"), F.count("*").alias("size"))
     # An ident without ties stands for its own group, so that those idents share no join key.
     keyed = members.withColumn("component", F.coalesce("component", "ident"))
     return keyed.join(groups, "component", "left").select(

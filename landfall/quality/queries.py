@@ -5,16 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.defaults import RUN_DATE, YEAR
+from landfall.defaults import RUN_DATE, WHOLE_YEAR
 from landfall.functions.codes import code_text
 from landfall.operators.merging import compare_versions
 from landfall.operators.shaping import union_all
 from landfall.periods import Period
-from landfall.plans.cleaning import clean
+from landfall.plans.cleaning import clean, latest_city_readings
 from landfall.plans.model import STATIC_STAGING
-from landfall.plans.queries import direct_load, scratch_warehouse
+from landfall.plans.sandbox import direct_load, scratch_warehouse
 from landfall.plans.star import DerivedStar
-from landfall.quality import arrivals, checks, lookups
+from landfall.quality import arrivals, checks, lookups, repairs
 from landfall.quality.checks import ScalarCheck
 from landfall.quality.constraints import audit
 from landfall.sources.inputs import Inputs
@@ -70,9 +70,7 @@ def check_scalar(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return checks.run_scalar_checks(spark, SCALAR_CHECKS, {"run_date": run_date}, tables)
 
 
-def check_not_empty(
-    spark: SparkSession, data_dir: str, period: Period = Period.of_year(YEAR)
-) -> DataFrame:
+def check_not_empty(spark: SparkSession, data_dir: str, period: Period = WHOLE_YEAR) -> DataFrame:
     """The rows in the lake partition of each run date."""
     return arrivals.check_not_empty(_cleaned(spark, data_dir), period)
 
@@ -115,10 +113,15 @@ def check_partition_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_daily_volume(
-    spark: SparkSession, data_dir: str, year: int = YEAR, min_share: float = 0.5
+    spark: SparkSession, data_dir: str, period: Period = WHOLE_YEAR, min_share: float = 0.5
 ) -> DataFrame:
     """Each day's arrivals against the same weekday of the four weeks before."""
-    return arrivals.check_daily_volume(_cleaned(spark, data_dir), Period.of_year(year), min_share)
+    return arrivals.check_daily_volume(_cleaned(spark, data_dir), period, min_share)
+
+
+def check_record_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records whose variables contradict each other."""
+    return arrivals.check_record_consistency(Inputs(spark, data_dir).read("raw_arrivals"))
 
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +153,24 @@ def country_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.country_name_conflicts(_cleaned(spark, data_dir), countries)
 
 
+def recoverable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rejected arrivals each combination of repairs would bring into the model."""
+    inputs = Inputs(spark, data_dir)
+    listed, loaded = inputs.read("countries"), DerivedStar(inputs).countries
+    cleaned = _cleaned(spark, data_dir)
+    return repairs.recoverable_rejects(cleaned, listed, loaded, inputs.read("ports"))
+
+
+def ambiguous_port_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ports whose city name matches several different newest temperatures."""
+    inputs = Inputs(spark, data_dir)
+    latest = latest_city_readings(inputs.read("city_temperatures"))
+    return lookups.ambiguous_port_temperatures(inputs.read("ports"), latest)
+
+
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the model gets a temperature, an airport and demographics."""
-    return lookups.enrichment_coverage(DerivedStar(Inputs(spark, data_dir)))
+    return lookups.enrichment_coverage(DerivedStar(Inputs(spark, data_dir), reused=True))
 
 
 def suggest_city_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:

@@ -13,7 +13,8 @@ WITH codes (check_name, code, listed) AS (
     UNION ALL
     SELECT 'ports.state', state, state IN (SELECT state_code FROM address_states) FROM ports
     UNION ALL
-    SELECT 'demographics.state_code', state_code, state_code IN (SELECT state_code FROM address_states)
+    SELECT
+        'demographics.state_code', state_code, state_code IN (SELECT state_code FROM address_states)
     FROM demographics
 ),
 names AS (

@@ -1,17 +1,19 @@
 """Scratch space on shared storage, which outlives any executor.
 
 Every scratch folder is made here under a fresh random name, inside the folder that the session
-names in `spark.checkpoint.dir`. These folders are the only paths that the library deletes.
+names in `spark.checkpoint.dir`. Each is removed by the run that made it, and by no other.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.runtime import storage
+from landfall.runtime.concurrency import run_together
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -58,3 +60,8 @@ def materialize(
     path = f"{folder or new_folder(spark, 'table')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])

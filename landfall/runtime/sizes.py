@@ -22,7 +22,8 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def _setting_bytes(spark: SparkSession, name: str) -> int:
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+    size = spark.conf.get(name)
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
 
 
 def balance(rows: DataFrame, *keys: str) -> DataFrame:

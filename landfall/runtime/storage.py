@@ -31,9 +31,3 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     file_system, target = resolve(spark, path)
     file_system.createNewFile(target)
-
-
-def absolute(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme and from the root, as Spark reports the files that it reads."""
-    file_system, target = resolve(spark, path)
-    return file_system.makeQualified(target).toString()

@@ -2,7 +2,7 @@
 
 Spark's own readers are forgiving: they repair stray quotes, trim numbers and ignore what follows
 a JSON object. A feed must be refused instead, with the line that is wrong. So lines are rows here
-(`file_name`, `line_no`, `line_text`), each judged alone by built-in expressions, and a file of any
+(`file_name`, `line_no`, `line_text`), each checked alone by built-in expressions, and a file of any
 size is spread over many tasks.
 """
 
@@ -94,7 +94,7 @@ class Delimited:
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r'[^\w".+-]', self.delimiter):
-            raise ValueError("the delimiter must be one character, and no part of a quote or number")
+            raise ValueError("the delimiter must be one character that no number or quote uses")
 
     def is_record(self) -> Column:
         """Whether a line should hold a record."""
@@ -121,12 +121,12 @@ class Delimited:
 
     def records(self, lines: DataFrame, schema: T.StructType) -> DataFrame:
         """The typed records of lines among which `bad_lines` has found none."""
-        split = lines.where(self.is_record()).select(self._fields(F.col("line_text")).alias("fields"))
+        fields = self._fields(F.col("line_text")).alias("fields")
         values = [
             _unquote(F.get("fields", index)).cast(field.dataType).alias(field.name)
             for index, field in enumerate(schema)
         ]
-        return split.select(*values)
+        return lines.where(self.is_record()).select(fields).select(*values)
 
     @property
     def _mark(self) -> str:

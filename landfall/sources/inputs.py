@@ -34,7 +34,9 @@ class Inputs:
     `locations` gives the path of any dataset that lies elsewhere or under another name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.locations = dict(locations or {})
@@ -62,7 +64,8 @@ class Inputs:
         """As `read`, but fail if a `needed` column, by default any declared one, is missing."""
         path = self.locate(name)
         if not self._is_csv(path):
-            require_columns(self.spark.read.parquet(path), needed or INPUT_SCHEMAS[name].names, path)
+            stored = self.spark.read.parquet(path)
+            require_columns(stored, needed or INPUT_SCHEMAS[name].names, path)
         return self.read(name)
 
     def _is_csv(self, path: str) -> bool:

@@ -63,7 +63,7 @@ class Database:
         if split_by:
             dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
             column = dialect.quoteIdentifier(split_by)
-            low, high = self._ask(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
+            low, high = self._ask(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
             if low is not None:
                 reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return reader.load()

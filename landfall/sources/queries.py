@@ -54,6 +54,11 @@ def _staged(feed: Feed, name: str) -> DataFrame:
     return table.read()
 
 
+def _sas_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = Inputs(spark, data_dir).read("arrival_files")
+    return files.where(F.col("file_name").endswith(sas.SUFFIX))
+
+
 def stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records of the comma-separated airport files that have no bad line."""
     return _staged(_feed(Inputs(spark, data_dir), *AIRPORT_CSV), "staging_airports")
@@ -78,8 +83,12 @@ def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_sas7bdat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable SAS7BDAT deliveries, with their file and position."""
-    files = Inputs(spark, data_dir).read("arrival_files")
-    return sas.read_records(files.where(F.col("file_name").endswith(sas.SUFFIX)), SAS_ARRIVALS)
+    return sas.read_records(_sas_files(spark, data_dir), SAS_ARRIVALS)
+
+
+def sas_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SAS7BDAT delivery with its number of records, or the reason why it is unreadable."""
+    return sas.receipts(sas.decode_files(_sas_files(spark, data_dir), variables=schema_of()))
 
 
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:

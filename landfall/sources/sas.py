@@ -61,7 +61,14 @@ def read_records(files: DataFrame, variables: StructType) -> DataFrame:
     return decode_files(files, variables).where(F.col("record_no").isNotNull()).drop("problem")
 
 
+def receipts(decoded: DataFrame) -> DataFrame:
+    """For each file that went into `decode_files`: its number of `records`, and any `problem`."""
+    return decoded.groupBy("file_name").agg(
+        F.count("record_no").alias("records"), F.max("problem").alias("problem")
+    )
+
+
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that give no records because they are damaged, each with its `problem`."""
-    decoded = decode_files(files, schema_of())
+    decoded = decode_files(files, variables=schema_of())
     return decoded.where(F.col("problem").isNotNull()).select("file_name", "problem")

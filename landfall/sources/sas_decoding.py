@@ -1,4 +1,4 @@
-"""The steps inside a task that cut a SAS7BDAT file into pieces, and turn a piece into Arrow batches.
+"""The steps inside a task that cut a SAS7BDAT file into pieces and decode a piece to Arrow.
 
 pandas does the parsing. This module imports nothing from the library, so that it can be sent to
 executors on which the library is not installed.
@@ -33,6 +33,8 @@ _DAMAGE = (ValueError, LookupError, ArithmeticError, AssertionError, AttributeEr
 
 
 class _Layout(NamedTuple):
+    """Where the pages of a file lie, as its header tells."""
+
     byte_order: str
     page_header_at: int
     header_size: int
@@ -50,6 +52,11 @@ class _Layout(NamedTuple):
     def start_of(self, page: int) -> int:
         return self.header_size + page * self.page_size
 
+    def kind_and_records(self, content: bytes, page: int) -> tuple[int, int]:
+        at = self.start_of(page) + self.page_header_at
+        kind, blocks, metadata_blocks = struct.unpack_from(f"{self.byte_order}3H", content, at)
+        return kind, blocks - metadata_blocks if kind in (_DATA_PAGE, _MIXED_PAGE) else 0
+
 
 def _open(content: bytes, whole: bool = True) -> SAS7BDATReader:
     reader = SAS7BDATReader(io.BytesIO(content), convert_dates=False, convert_text=False)
@@ -63,14 +70,12 @@ def _cut(content: bytes, piece_bytes: int) -> Iterator[tuple]:
     """Put the metadata before each run of data pages. Yields nothing unless the pages add up."""
     try:
         declared, layout = _open(content).row_count, _Layout.of(content)
-        at = range(layout.header_size + layout.page_header_at, len(content), layout.page_size)
-        pages = [struct.unpack_from(f"{layout.byte_order}3H", content, i) for i in at[: layout.pages]]
-        kinds = [kind for kind, _, _ in pages]
+        pages = [layout.kind_and_records(content, page) for page in range(layout.pages)]
+        kinds, counts = zip(*pages)
         first = kinds.index(_DATA_PAGE)
     except _DAMAGE:
         return
     end = first + kinds.count(_DATA_PAGE)
-    counts = [blocks - notes if kind in (_DATA_PAGE, _MIXED_PAGE) else 0 for kind, blocks, notes in pages]
     if set(kinds[first:end]) != {_DATA_PAGE} or sum(counts[:end]) != declared:
         return
     head, in_head = content[: layout.start_of(first)], sum(counts[:first])

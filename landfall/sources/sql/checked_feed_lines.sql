@@ -5,7 +5,8 @@ split AS (
         line_no,
         regexp_full_match(line_text, field || repeat(mark || field, 11)) AS well_formed,
         [
-            CASE WHEN starts_with(raw, '"') THEN replace(raw[2:-2], '""', '"') ELSE nullif(raw, '') END
+            CASE WHEN starts_with(raw, '"') THEN replace(raw[2:-2], '""', '"')
+                ELSE nullif(raw, '') END
             FOR raw IN regexp_extract_all(mark || line_text, mark || field, 1)
         ] AS f
     FROM (

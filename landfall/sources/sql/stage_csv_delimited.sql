@@ -1,4 +1,4 @@
--- uses: sources/judged_feed_lines
+-- uses: sources/checked_feed_lines
 SELECT
     f[1] AS city,
     f[2] AS state,

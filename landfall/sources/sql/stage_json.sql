@@ -1,4 +1,4 @@
--- uses: sources/judged_feed_lines
+-- uses: sources/checked_feed_lines
 SELECT
     f ->> 'ident' AS ident,
     f ->> 'type' AS type,

@@ -60,8 +60,19 @@ def row_position() -> list[Column]:
     ]
 
 
+def is_one_of(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
+    """Whether `columns` hold one of `partitions`, as a filter by which a scan can skip folders."""
+    values = F.array(*(F.col(name).cast("string") for name in columns))
+    label = F.array_join(values, "/", null_replacement=str(None))
+    return label.isin(["/".join(map(str, key)) for key in partitions])
+
+
 class Table:
-    """The table that `spec` declares, stored in the folder `<root>/<name>`."""
+    """The table that `spec` declares, stored in the folder `<root>/<name>`.
+
+    A write first gathers the rows of each partition, so that they make few files. Pass `clustered`
+    to skip that shuffle for rows that are already read partition by partition.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
@@ -84,16 +95,16 @@ class Table:
             rows = reader.parquet(self.path)
         else:
             rows = reader.parquet(*self._folders_holding(partitions))
-            rows = rows.where(self._is_one_of(partitions))
+            rows = rows.where(is_one_of(self.spec.partition_by, partitions))
         return rows.select(*self.spec.schema.names, *extra)
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add `rows`. `clustered` says that they already come grouped by partition."""
+        """Add `rows`."""
         self._writer(rows, clustered).mode("append").save(self.path)
 
-    def overwrite(self, rows: DataFrame, within: Partition = ()) -> None:
+    def overwrite(self, rows: DataFrame, within: Partition = (), clustered: bool = False) -> None:
         """Replace all stored rows, or all under the leading partition values `within`."""
-        writer = self._writer(rows, clustered=False, depth=len(within))
+        writer = self._writer(rows, clustered, depth=len(within))
         writer.mode("overwrite").save(self.folder(within), partitionOverwriteMode="static")
 
     def truncate(self, within: Partition = ()) -> None:
@@ -141,6 +152,10 @@ class Table:
         ]
         return "/".join([self.path, *levels])
 
+    def has_partitions(self) -> bool:
+        """Whether any partition folder exists."""
+        return storage.any_match(self.spark, f"{self.path}/*=*")
+
     def is_stream_sink(self) -> bool:
         """Whether a stream writes the table. Only the files in its commit log then count."""
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
@@ -164,11 +179,6 @@ class Table:
         folders = sorted({self.folder(key) for key in partitions})
         return [folder for folder in folders if storage.exists(self.spark, folder)]
 
-    def _is_one_of(self, partitions: Collection[Partition]) -> Column:
-        levels = [F.col(name).cast("string") for name in self.spec.partition_by]
-        label = F.array_join(F.array(*levels), "/", null_replacement=str(None))
-        return label.isin(["/".join(map(str, key)) for key in partitions])
-
 
 def save_as(rows: DataFrame, root: str, name: str) -> Table:
     """Store `rows` as the table `name` under `root`, replacing any earlier one."""

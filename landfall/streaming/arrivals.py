@@ -36,9 +36,12 @@ STATUS_OK = "ok"
 
 
 def to_lake(raw: DataFrame, lake: Lake, checkpoint: str) -> DataStreamWriter:
-    """Clean arrivals and append them to the lake. The sink's commit log admits each batch once."""
-    cleaned = clean(raw).hint("rebalance", *DAY_PARTITION)
-    writer = cleaned.writeStream.format("parquet").partitionBy(*DAY_PARTITION)
+    """Clean arrivals and append them to the lake. The sink's commit log admits each batch once.
+
+    Each task writes the days that it reads. Gathering them first would make fewer files, but a
+    stream cannot split a hot day again.
+    """
+    writer = clean(raw).writeStream.format("parquet").partitionBy(*DAY_PARTITION)
     return writer.options(path=lake.arrivals.path, checkpointLocation=checkpoint)
 
 
@@ -103,8 +106,8 @@ def quality_monitor(
 
     Each batch owns a partition of the quarantine, so a replay replaces its own rows.
     """
-    judged = with_reason(clean(raw), countries, ports)
-    statuses = judged.withColumn("status", F.coalesce("reason", F.lit(STATUS_OK)))
+    status = F.coalesce("reason", F.lit(STATUS_OK))
+    statuses = with_reason(clean(raw), countries, ports).withColumn("status", status)
     key = ["year", "month", "status"]
 
     def record(rows: DataFrame, batch: int) -> None:

@@ -21,7 +21,9 @@ def read_landing(
 
     A file that vanishes before it is read fails the stream, unless `skip_missing` is set.
     """
-    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", skip_missing)
+    # By default Spark would skip a file that lands with a modification time over a week old.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
+    reader = reader.option("ignoreMissingFiles", skip_missing)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 

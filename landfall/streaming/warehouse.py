@@ -6,8 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from landfall.plans.lake import DAY_PARTITION, Lake
 from landfall.plans.loading import load_partitions
 from landfall.plans.warehouse import Warehouse
+from landfall.schemas import INT, schema_of
 from landfall.streaming.plumbing import for_each_batch, read_landing
 
+_PARTITION_COLUMNS = schema_of(**dict.fromkeys(DAY_PARTITION, INT))
+
 
 def follow_lake(
     lake: Lake, warehouse: Warehouse, checkpoint: str, max_files: int | None = None
@@ -24,6 +27,6 @@ def follow_lake(
         load_partitions(lake, warehouse, [tuple(partition) for partition in touched])
 
     # A file may be replaced before its batch runs; its successor then brings the same day.
-    table = lake.arrivals
-    files = read_landing(lake.spark, table.path, table.spec.schema, max_files, skip_missing=True)
-    return for_each_batch(files.select(*DAY_PARTITION), checkpoint, reload_days)
+    folder = lake.arrivals.create_if_missing().path
+    landed = read_landing(lake.spark, folder, _PARTITION_COLUMNS, max_files, skip_missing=True)
+    return for_each_batch(landed, checkpoint, reload_days)

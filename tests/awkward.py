@@ -62,12 +62,13 @@ PORTS = [
     ("X3", "Merged into ", None),
 ]
 
-# Deliberately corrupted feed lines, each of which spoils the file that holds it.
+# Feed files, some with lines that are deliberately corrupted for the tests.
 _AIRPORT_LINE = 'A1,airstrip,"Say ""when"", \\",{},NA,"",, x ,007,,,"1, 2"'
+_ELEVATIONS = ["1", '""', " 1", "1.0", 'a"b', "1,2"]
 _FEEDS = {
-    "airports/good.csv": ["any header", *map(_AIRPORT_LINE.format, ["", "-5", '"+0000000012"', "-5"])],
+    "airports/good.csv": ["any", *map(_AIRPORT_LINE.format, ["", "-5", '"+0000000012"', "-5"])],
     "airports/header_only.csv": ['"unclosed'],
-    "airports/bad.csv": ["h", "", *map(_AIRPORT_LINE.format, ["1", '""', " 1", "1.0", 'a"b', "1,2"])],
+    "airports/bad.csv": ["h", "", *map(_AIRPORT_LINE.format, _ELEVATIONS)],
     "airports/large.csv": ["h", *map(_AIRPORT_LINE.format, ["2147483647", "2147483648"])],
     "demographics/good.csv": ["h", 'A;"B;C";"1.005";1;;9223372036854775807;+3;4;-2.675;or;"";0'],
     "demographics/bad.csv": ["h", "A;B;1.;1;2;3;4;5;6;OR;r;7", "A;B;1e2;1;2;3;4;5;6;OR;r;7"],
@@ -124,7 +125,7 @@ def _readings(rng: random.Random, places: list[tuple]) -> list[tuple]:
 
 
 def _airports(rng: random.Random, count: int) -> list[dict]:
-    codes = ["AAA", "aaa", "CCC", "47", "", None, "é", "￿", "\U0001f6eb"]
+    codes = ["AAA", "aaa", "CCC", "47", "", None, "é", "\uffff", "\U0001f6eb"]
     return [
         {
             "ident": rng.choice([*codes, *(f"K{n}" for n in range(count // 3))]),

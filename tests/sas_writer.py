@@ -46,7 +46,9 @@ def _field(value: float | str | None, width: int | None) -> bytes:
     return (value or "").encode("iso-8859-1").ljust(width)
 
 
-def sas_file(variables: Mapping[str, int | None], rows: Sequence[Sequence], early: int = 0) -> bytes:
+def sas_file(
+    variables: Mapping[str, int | None], rows: Sequence[Sequence], early: int = 0
+) -> bytes:
     """A file of `rows`, of which the `early` ones share the first page with the metadata.
 
     `variables` maps each name to a text width, or to `NUMBER`.

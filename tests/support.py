@@ -108,7 +108,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, with the details of each step."""
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    execution = rows._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
 def data_files(folder: str) -> set[str]:

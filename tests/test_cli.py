@@ -20,9 +20,8 @@ TABLES = {
 def run(spark, tmp_path, capsys):
     """Run a command, in which INPUTS, LAKE and WAREHOUSE stand for those options."""
     write_inputs(tmp_path / "inputs", **TABLES)
-    places = {
-        name.upper(): [f"--{name}", str(tmp_path / name)] for name in ("inputs", "lake", "warehouse")
-    }
+    names = ("inputs", "lake", "warehouse")
+    places = {name.upper(): [f"--{name}", str(tmp_path / name)] for name in names}
 
     def run_command(words: str, *more: object, exit_code: int = 0) -> str:
         arguments = [part for word in words.split() for part in places.get(word, [word])]
@@ -32,7 +31,7 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_step_by_step(run, tmp_path):
+def test_step_by_step(run):
     assert "ingested1deliveries" in run("ingest-months INPUTS LAKE")
     assert "|immigration_data|4|3|" in run("extract INPUTS LAKE")
     assert "|staging_ports|3|1|" in run("bootstrap INPUTS LAKE WAREHOUSE")
@@ -57,7 +56,7 @@ def test_build_then_keep_current(spark, run, tmp_path):
     refusal = run("stage WAREHOUSE --format csv --pattern *.csv ports", drop, exit_code=1)
     assert "|staging_ports|3|2|" in refusal and "1fieldsinsteadof3" in refusal
 
-    variables = {"i94yr": NUMBER, "i94mon": NUMBER, "arrdate": NUMBER, "i94cit": NUMBER, "i94port": 3}
+    variables = dict.fromkeys(["i94yr", "i94mon", "arrdate", "i94cit"], NUMBER) | {"i94port": 3}
     june = sas_file(variables, [(2016, 6, 20606, 101, "BBB")])
     (drop / "i94_jun16_sub.sas7bdat").write_bytes(june)
     assert "sub.sas7bdat|1|NULL|" in run("ingest-sas LAKE --year 2016", drop)

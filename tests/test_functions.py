@@ -47,9 +47,10 @@ def test_calendar_has_iso_weeks_and_weekdays_from_sunday(spark):
 
 
 def test_date_texts_need_exactly_eight_digits_that_name_a_date(spark):
-    junk = ["02302016", "01010000", "OPEN", "1012016", "01012016\n", " 1012016", "٠١٠١٢٠١٦", "", None]
-    cases = [("02292016", date(2016, 2, 29)), ("12302011", date(2011, 12, 30)), ("01010001", date.min)]
-    check(spark, "string", lambda x: dates.digits_date(x, "MMDDYYYY"), cases + [(j, None) for j in junk])
+    junk = ["02302016", "01010000", "OPEN", "1012016", "01012016\n", " 1012016", "٠١٠١٢٠١٦", ""]
+    cases = [("02292016", date(2016, 2, 29)), ("12302011", date(2011, 12, 30))]
+    cases += [("01010001", date.min), (None, None), *((text, None) for text in junk)]
+    check(spark, "string", lambda x: dates.digits_date(x, "MMDDYYYY"), cases)
 
 
 def test_impossible_dates_are_null(spark):
@@ -80,8 +81,9 @@ def test_only_exact_codes_are_decoded(spark):
 def test_python_functions_see_nulls_and_exact_values(spark):
     large = 2**62 + 1
     cases = [(None, "None"), (large, str(large)), (None, "None"), (3, "3")]
-    check(spark, "bigint", python_function(repr, "string"), cases)
-    check(spark, "double", python_function(repr, "string"), [(NAN, "nan"), (0.0, "0.0"), (-0.0, "-0.0")])
+    as_seen = python_function(repr, "string")
+    check(spark, "bigint", as_seen, cases)
+    check(spark, "double", as_seen, [(NAN, "nan"), (0.0, "0.0"), (-0.0, "-0.0")])
     reverse = python_function(lambda items: items and items[::-1], "array<int>")
     check(spark, "array<int>", reverse, [([1, 2], [2, 1]), (None, None)])
 

@@ -23,8 +23,10 @@ both_scales = pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecasts_beat_each_ports_mean(spark, scale):
     history = queries.FORECAST_HISTORY
     mean_sql = f"""
-        SELECT i94port, count(*) / {len(history)} FROM raw_arrivals JOIN ports ON i94port = port_code
-        WHERE floor(arrdate) BETWEEN {day_number_of(history.first)} AND {day_number_of(history.last)}
+        SELECT i94port, count(*) / {len(history)}
+        FROM raw_arrivals JOIN ports ON i94port = port_code
+        WHERE floor(arrdate)
+            BETWEEN {day_number_of(history.first)} AND {day_number_of(history.last)}
         GROUP BY ALL
     """
     means = dict(rows_of(run_sql(mean_sql, data_dir(scale))))
@@ -96,7 +98,8 @@ def test_imputation_ignores_a_rows_own_category_and_falls_back_on_age(spark, tmp
     rows += [arrival(WINTER, admnum=1, i94visa=1, visatype="S")] * 300
     rows += [arrival(SUMMER, admnum=2, i94visa=None, i94bir=21)]
     rows += [arrival(SUMMER, admnum=3, arrdate=None, visatype="p")]
-    result = queries.impute_visa_category(spark, write_inputs(tmp_path, raw_arrivals=rows)).collect()
+    folder = write_inputs(tmp_path, raw_arrivals=rows)
+    result = queries.impute_visa_category(spark, folder).collect()
     assert len(result) == 302
     predictions = {(row.admnum, row.predicted_category) for row in result}
     assert predictions == {(1, "Student"), (2, "Student"), (3, "Pleasure")}
@@ -135,7 +138,8 @@ def assert_good_clusters(spark, folder: str) -> None:
 
     distances, means = own_distances(labels)
     assert [row.distance for row in rows] == pytest.approx(distances, abs=1e-9)
-    assert all((distances <= np.linalg.norm(profiles - mean, axis=1) + 1e-3).all() for mean in means)
+    for mean in means:
+        assert (distances <= np.linalg.norm(profiles - mean, axis=1) + 1e-3).all()
     by_quarter, _ = own_distances(months.reshape(-1, 4, 3).sum(axis=2).argmax(axis=1))
     assert (distances**2).sum() <= (by_quarter**2).sum() + 1e-12
 

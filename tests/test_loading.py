@@ -34,7 +34,12 @@ TABLES = {
         arrival(date(2016, 4, 4), 102, "CCC", i94mon=5),
     ],
     "countries": [("101", "ALDORIA"), ("102", "BRUNE"), ("801", "TWICE"), ("802", "TWICE")],
-    "ports": [("AAA", "PORTON", "OR"), ("BBB", None, None), ("CCC", "C", "C"), ("ZZZ", "PORTON", "ME")],
+    "ports": [
+        ("AAA", "PORTON", "OR"),
+        ("BBB", None, None),
+        ("CCC", "C", "C"),
+        ("ZZZ", "PORTON", "ME"),
+    ],
     "airports": [{"ident": "AAA", "type": "helipad"}, {"ident": "KZZZ", "iata_code": "ZZZ"}],
     "demographics": [
         {"city": "Porton", "state_code": "or", "race": None, "demo_count": 1},
@@ -72,7 +77,8 @@ def loaded(spark, templates, tmp_path):
 
 
 def contents(warehouse: Warehouse) -> dict[str, list]:
-    return {table.spec.name: rows_of(table.read()) for table in [*warehouse.model, warehouse.rejects]}
+    tables = [*warehouse.model, warehouse.rejects]
+    return {table.spec.name: rows_of(table.read()) for table in tables}
 
 
 def raw_arrivals(spark, folder: Path, *rows: dict):

@@ -63,7 +63,8 @@ def test_ranks_and_latest_rows_with_a_hot_key(spark, join_method, hot_key):
 
 def test_top_k_breaks_ties_by_key_with_nulls_last(spark):
     counts = frame(spark, "name string, n int", [(None, 5), ("b", 5), ("a", 5), ("z", 6)])
-    assert [row.name for row in ranking.top_k(counts, "n", ["name"], 3).collect()] == ["z", "a", "b"]
+    leaders = ranking.top_k(counts, "n", ["name"], 3).collect()
+    assert [row.name for row in leaders] == ["z", "a", "b"]
 
 
 def test_merges_keep_the_first_version_of_a_composite_key(spark, tmp_path):

@@ -42,7 +42,8 @@ def test_distinct_admissions_are_close_to_the_exact_counts(spark, folders, input
     sql = sql_of(analytics.approx_distinct_admissions, "exact_distinct_admissions")
     exact = rows_of(run_sql(sql, folders[inputs]))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.03, abs=1)
+    close_to_exact = pytest.approx([row[3] for row in exact], rel=0.03, abs=1)
+    assert [row[3] for row in estimated] == close_to_exact
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from landfall.plans.lake import Lake
 from landfall.plans.queries import ingest_sas_files
 from landfall.schemas import DOUBLE, SAS_ARRIVALS, TEXT, schema_of
 from landfall.sources import sas
-from landfall.sources.queries import scan_sas7bdat
+from landfall.sources.queries import sas_delivery_report, scan_sas7bdat
 from landfall.sources.tables import Table
 from tests.sas_writer import NUMBER, PAGE_SIZE, sas_file
 from tests.support import assert_rows, data_dir, data_files, fail_once, frame, write_inputs
@@ -96,17 +96,24 @@ def test_a_folder_reads_like_a_table_of_bytes(spark, tmp_path):
 
 
 def test_delivered_files_decode_as_they_do_one_by_one_in_pandas(spark):
-    expected = []
+    expected, receipts = [], []
     for file in pq.read_table(f"{data_dir('sf0.01')}/arrival_files.parquet").to_pylist():
+        name, content = file["file_name"], io.BytesIO(file["content"])
+        if not name.endswith(sas.SUFFIX):
+            continue
         try:
-            records = pd.read_sas(io.BytesIO(file["content"]), format="sas7bdat", encoding="latin-1")
+            records = pd.read_sas(content, format="sas7bdat", encoding="latin-1")
         except ValueError:
+            receipts.append((name, 0, False))
             continue
+        receipts.append((name, len(records), True))
         records = records.rename(columns=str.lower).reindex(columns=SAS_ARRIVALS.names)
         for number, values in enumerate(records.itertuples(index=False), start=1):
-            expected.append((file["file_name"], number, *(v if v == v else None for v in values)))
+            expected.append((name, number, *(v if v == v else None for v in values)))
     assert expected
     assert_rows(scan_sas7bdat(spark, data_dir("sf0.01")), expected)
+    report = sas_delivery_report(spark, data_dir("sf0.01"))
+    assert_rows(report.withColumn("problem", report.problem.isNull()), receipts)
 
 
 def test_ingestion_takes_only_the_years_readable_monthly_files(spark, tmp_path):

@@ -86,7 +86,8 @@ def test_json_keys_bind_by_name_and_numbers_keep_their_text(spark):
 def test_json_lines_must_be_one_strict_object(spark):
     # These lines are deliberately corrupted for the test.
     broken = ["", "null", "[{}]", "{} x", "{}{}", "{},{}", "{},0]", '{"name":"a",}', "{'n':1}"]
-    misfits = ['{"n":"1"}', '{"n":""}', '{"n":1.0}', '{"n":2147483648}', '{"n":true}', '{"name":007}']
+    misfits = ['{"n":"1"}', '{"n":""}', '{"n":1.0}', '{"n":2147483648}', '{"n":true}']
+    misfits += ['{"name":007}']
     bad = JsonLines().bad_lines(lines_of(spark, broken + misfits), PAIR)
     assert sorted(row.line_text for row in bad.collect()) == sorted(broken + misfits)
 
@@ -203,6 +204,6 @@ def test_database_tables_are_appended_to_or_truncated(spark):
 
 def test_a_repeated_database_commit_fails_the_write(spark, monkeypatch):
     save = Database._save
-    monkeypatch.setattr(Database, "_save", lambda db, rows, *rest: save(db, rows.union(rows), *rest))
+    monkeypatch.setattr(Database, "_save", lambda db, rows, *to: save(db, rows.union(rows), *to))
     with pytest.raises(RuntimeError, match="gained 2 rows instead of 1"):
         Database.configured(spark).write(frame(spark, "n int", [(1,)]), "staged")

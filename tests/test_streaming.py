@@ -1,6 +1,8 @@
 """Streams must end at the batch answer, however they are split, stopped and replayed."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -50,7 +52,8 @@ def raw(spark, tmp_path) -> Landing:
 
 
 @pytest.fixture
-def judged(inputs):
+def batch(inputs):
+    """All arrivals, cleaned in one batch, each with any reason why it cannot be loaded."""
     cleaned = clean(inputs.read("raw_arrivals"))
     return with_reason(cleaned, inputs.read("countries"), inputs.read("ports"))
 
@@ -88,32 +91,33 @@ def test_the_lake_takes_a_replayed_batch_once(spark, inputs, raw, tmp_path):
         lake.write_arrivals(inputs.read("raw_arrivals"))
 
 
-def test_daily_counts_take_in_late_rows(spark, raw, judged, tmp_path, run_with_a_replay):
+def test_daily_counts_take_in_late_rows(spark, raw, batch, tmp_path, run_with_a_replay):
     table = Table(spark, str(tmp_path), arrivals.DAILY_PORT_COUNTS)
 
     def writer():
         return arrivals.daily_port_counts(raw.stream(), table, str(tmp_path / "checkpoint"))
 
     run_with_a_replay(raw, writer, "replace_partitions")
-    days = judged.dropna(subset=["arrival_date"]).groupBy("arrival_date", "port_code")
-    assert_rows(table.read(), rows_of(days.agg(F.count("*"), F.count_if(judged["mode"] == "Air"))))
+    days = batch.dropna(subset=["arrival_date"]).groupBy("arrival_date", "port_code")
+    assert_rows(table.read(), rows_of(days.agg(F.count("*"), F.count_if(batch["mode"] == "Air"))))
 
 
-def test_the_ranking_stays_current(spark, inputs, raw, judged, tmp_path, run_with_a_replay):
-    table, checkpoint = Table(spark, str(tmp_path), arrivals.LEADING_COUNTRIES), tmp_path / "progress"
+def test_the_ranking_stays_current(spark, inputs, raw, batch, tmp_path, run_with_a_replay):
+    table = Table(spark, str(tmp_path), arrivals.LEADING_COUNTRIES)
+    checkpoint = tmp_path / "checkpoint"
     countries, ports = inputs.read("countries"), inputs.read("ports")
 
     def writer():
         return arrivals.leading_countries(raw.stream(), countries, ports, table, str(checkpoint), 2)
 
     run_with_a_replay(raw, writer, "overwrite")
-    named = judged.where("reason IS NULL").join(countries, "country_code")
+    named = batch.where("reason IS NULL").join(countries, "country_code")
     counts = named.groupBy("year", "month", "country").agg(F.count("*").alias("arrivals"))
     leaders = top_k_per_key(counts, ["year", "month"], "arrivals", ["country"], 2)
     assert_rows(table.read(), rows_of(leaders.select(*table.spec.schema.names)))
 
 
-def test_the_monitor_counts_each_row_once(spark, inputs, raw, judged, tmp_path, run_with_a_replay):
+def test_the_monitor_counts_each_row_once(spark, inputs, raw, batch, tmp_path, run_with_a_replay):
     counts = Table(spark, str(tmp_path), arrivals.STATUS_COUNTS)
     quarantine = Table(spark, str(tmp_path), arrivals.QUARANTINE)
     arguments = inputs.read("countries"), inputs.read("ports"), counts, quarantine
@@ -122,9 +126,9 @@ def test_the_monitor_counts_each_row_once(spark, inputs, raw, judged, tmp_path,
         return arrivals.quality_monitor(raw.stream(), *arguments, str(tmp_path / "checkpoint"))
 
     run_with_a_replay(raw, writer, "overwrite")
-    statuses = judged.fillna("ok", ["reason"]).groupBy("year", "month", "reason")
+    statuses = batch.fillna("ok", ["reason"]).groupBy("year", "month", "reason")
     assert_rows(counts.read(), rows_of(statuses.count()))
-    assert_rows(quarantine.read().drop("batch"), rows_of(judged.where("reason IS NOT NULL")))
+    assert_rows(quarantine.read().drop("batch"), rows_of(batch.where("reason IS NOT NULL")))
 
 
 def test_older_readings_replace_nothing(spark, inputs, tmp_path, monkeypatch):
@@ -132,7 +136,8 @@ def test_older_readings_replace_nothing(spark, inputs, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path), temperatures.CURRENT_TEMPERATURES)
 
     def run():
-        drain(temperatures.current_temperatures(landing.stream(), table, str(tmp_path / "progress")))
+        checkpoint = str(tmp_path / "checkpoint")
+        drain(temperatures.current_temperatures(landing.stream(), table, checkpoint))
 
     landing.land(0, 1)
     run()
@@ -148,7 +153,9 @@ def test_older_readings_replace_nothing(spark, inputs, tmp_path, monkeypatch):
     assert_rows(table.read(), rows_of(latest.agg(lowest, F.count("*"))))
 
 
-def test_the_warehouse_follows_a_streamed_lake(spark, inputs, raw, judged, tmp_path, run_with_a_replay):
+def test_the_warehouse_follows_a_streamed_lake(
+    spark, inputs, raw, batch, tmp_path, run_with_a_replay
+):
     lake = Lake(spark, str(tmp_path / "lake"))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), country_key="country_code")
     warehouse.stage(inputs)
@@ -160,7 +167,33 @@ def test_the_warehouse_follows_a_streamed_lake(spark, inputs, raw, judged, tmp_p
     run_with_a_replay(raw, writer, "replace_partitions")
     facts = warehouse.facts.read().join(warehouse.countries.read(), "country_id")
     facts = facts.join(warehouse.ports.read(), "port_id")
-    expected = judged.where("reason IS NULL").select("arrival_date", "country_code", "port_code")
-    assert_rows(facts.select(sas_date(facts.arrdate), "country_code", "port_code"), rows_of(expected))
-    assert_rows(warehouse.rejects.read(), rows_of(judged.where("reason IS NOT NULL")))
+    expected = batch.where("reason IS NULL").select("arrival_date", "country_code", "port_code")
+    stored = facts.select(sas_date(facts.arrdate), "country_code", "port_code")
+    assert_rows(stored, rows_of(expected))
+    assert_rows(warehouse.rejects.read(), rows_of(batch.where("reason IS NOT NULL")))
     require_sound(audit(warehouse.model))
+
+
+def test_a_running_stream_picks_up_a_lake_that_starts_empty(spark, inputs, batch, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), country_key="country_code")
+    warehouse.stage(inputs, ["countries", "ports"])
+    stream = follow_lake(lake, warehouse, str(tmp_path / "checkpoint")).start()
+    try:
+        stream.processAllAvailable()
+        lake.write_arrivals(inputs.read("raw_arrivals"))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert warehouse.facts.read().count() == batch.where("reason IS NULL").count()
+
+
+def test_a_file_that_lands_with_an_old_timestamp_still_counts(spark, raw, tmp_path):
+    lake, checkpoint = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "checkpoint")
+    raw.land(0, 1)
+    drain(arrivals.to_lake(raw.stream(), lake, checkpoint))
+    raw.land(2)
+    last_year = time.time() - 365 * 24 * 3600
+    os.utime(raw.folder / "2.parquet", (last_year, last_year))
+    drain(arrivals.to_lake(raw.stream(), lake, checkpoint))
+    assert lake.arrivals.read().count() == len(raw.rows)
