@@ -49,6 +49,7 @@ _ARGUMENTS = {
     "--lake": {"required": True, "help": "folder of the lake"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--country-key": {"choices": list(COUNTRY_KEYS), "default": "country"},
+    "--airport-key": {"choices": ["ident", "iata_code"], "default": "ident"},
     "--month": {"type": _month, "required": True, "metavar": "YYYY-MM"},
     "--year": {"type": int, "required": True},
     "--append": {"action": "store_true", "help": "keep the day's stored facts"},
@@ -68,7 +69,7 @@ _ARGUMENTS = {
     "query": {},
 }
 _INPUTS = ("--inputs", "--input")
-_LOAD = ("--lake", "--warehouse", "--country-key")
+_LOAD = ("--lake", "--warehouse", "--country-key", "--airport-key")
 
 _COMMANDS: dict[Callable, Sequence[str]] = {}
 
@@ -78,6 +79,7 @@ class Options(argparse.Namespace):
 
     spark: SparkSession
     country_key = "country"
+    airport_key = "ident"
 
     def open_inputs(self) -> Inputs:
         return Inputs(self.spark, self.inputs, dict(self.input))
@@ -89,7 +91,7 @@ class Options(argparse.Namespace):
         return Lake(self.spark, self.lake)
 
     def open_warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.warehouse, self.country_key)
+        return Warehouse(self.spark, self.warehouse, self.country_key, self.airport_key)
 
     def show(self, result: DataFrame) -> None:
         result.show(self.rows, truncate=False)

@@ -27,6 +27,11 @@ def _opening_day(counts: np.ndarray) -> int:
     return first if first * later_rate > _SILENCE else 0
 
 
+def _without_spikes(counts: np.ndarray) -> np.ndarray:
+    """Level days far above the port's busy ones, such as a record that was filed many times."""
+    return np.minimum(counts, 2 * np.quantile(counts, 0.95, method="lower") + 3)
+
+
 def _poisson_fit(design: np.ndarray, counts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
     penalty = np.diag(_SPREADS**-2)
     weights = np.zeros(design.shape[1])
@@ -51,9 +56,10 @@ def forecast_port(
     days = np.arange(history + horizon)
     design, exposure = _design(days), np.array(weekday_shape)[days % 7]
     known, coming = slice(_opening_day(counts), history), slice(history, None)
-    weights = _poisson_fit(design[known], counts[known], exposure[known])
+    usual = _without_spikes(counts[known])
+    weights = _poisson_fit(design[known], usual, exposure[known])
     # Waves fitted to a short history can swing widely, so no day may beat twice the port's record.
-    level = np.minimum(design[coming] @ weights, np.log(2 * counts.max() / exposure[coming]))
+    level = np.minimum(design[coming] @ weights, np.log(2 * usual.max() / exposure[coming]))
     return pa.table(
         {
             "port_code": pa.repeat(port["port_code"][0], horizon),

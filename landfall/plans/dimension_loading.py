@@ -71,9 +71,9 @@ class DimensionLoader:
 
     def airports(self) -> DataFrame:
         """Any loaded port that has no airport yet may get one, mentioned or not."""
-        ports = self.warehouse.ports.read()
-        entries = dimensions.port_airports(ports, self._staged("airports"))
-        candidates = entries.join(self._first_seen(ports), "port_id", "left")
+        ports, key = self.warehouse.ports.read(), self.warehouse.airport_key
+        airports = dimensions.port_airports(ports, self._staged("airports"), key)
+        candidates = airports.join(self._first_seen(ports), "port_id", "left")
         return self._insert(self.warehouse.airports, candidates, ["port_id"], ["port_id"])
 
     def demographics(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import calendar_attributes
 from landfall.functions.numbers import round_to_decimal
 from landfall.operators.joins import broadcast_if_small, join_caseless, join_lookup
+from landfall.operators.ranking import lowest_per_key
 from landfall.plans.cleaning import is_loadable
 from landfall.plans.model import DIM_AIRPORTS, DIM_DEMOGRAPHICS
 from landfall.schemas import TEMPERATURE
@@ -61,20 +62,19 @@ def _attributes(spec: TableSpec) -> list[str]:
     return [name for name in spec.schema.names if name != spec.primary_key]
 
 
-def port_airports(ports: DataFrame, airports: DataFrame) -> DataFrame:
-    """The directory entries whose `ident` is the code of one of `ports`, under its `port_id`."""
-    entries = airports.withColumnsRenamed(
-        {"ident": "port_code", "type": "airport_type", "name": "airport_name"}
-    )
+def port_airports(ports: DataFrame, airports: DataFrame, key: str = "ident") -> DataFrame:
+    """For each of `ports` whose code is the `key` of directory entries, the lowest such entry."""
+    entries = airports.withColumn("port_code", F.col(key))
+    entries = entries.withColumnsRenamed({"type": "airport_type", "name": "airport_name"})
     matched = join_lookup(entries, ports.select("port_id", "port_code"), "port_code")
-    return matched.select(*_attributes(DIM_AIRPORTS))
+    return lowest_per_key(matched.select(*_attributes(DIM_AIRPORTS)), ["port_id"])
 
 
 def port_demographics(ports: DataFrame, demographics: DataFrame) -> DataFrame:
-    """The figures for the city and state of each of `ports`, in any case, under its `port_id`."""
+    """For each of `ports` and each race, the lowest figures of its city and state in any case."""
     places = broadcast_if_small(ports.select("port_id", "port_city", "port_state"))
     matched = join_caseless(demographics, places, {"city": "port_city", "state_code": "port_state"})
-    return matched.select(*_attributes(DIM_DEMOGRAPHICS))
+    return lowest_per_key(matched.select(*_attributes(DIM_DEMOGRAPHICS)), ["port_id", "race"])
 
 
 def seen_days(seen: DataFrame) -> DataFrame:

@@ -106,10 +106,8 @@ class DerivedStar:
 
     @cached_property
     def airports(self) -> DataFrame:
-        entries = dimensions.port_airports(self.ports, self._inputs.read("airports"))
-        return lowest_per_key(entries, ["port_id"])
+        return dimensions.port_airports(self.ports, self._inputs.read("airports"))
 
     @cached_property
     def demographics(self) -> DataFrame:
-        figures = dimensions.port_demographics(self.ports, self._inputs.read("demographics"))
-        return lowest_per_key(figures, ["port_id", "race"])
+        return dimensions.port_demographics(self.ports, self._inputs.read("demographics"))

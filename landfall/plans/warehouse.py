@@ -32,14 +32,22 @@ class Warehouse:
 
     `country_key` says what makes a country new. With "country", the name, a second code for a
     loaded name is refused and its arrivals are rejected. With "country_code" all codes load.
+    `airport_key` is the column of the airport directory in which a port's code is looked for.
     """
 
-    def __init__(self, spark: SparkSession, root: str, country_key: str = "country"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        country_key: str = "country",
+        airport_key: str = "ident",
+    ):
         if country_key not in COUNTRY_KEYS:
             raise ValueError(f"the country key must be one of {', '.join(COUNTRY_KEYS)}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.country_key = country_key
+        self.airport_key = airport_key
         table = partial(Table, spark, root)
         self.countries = table(COUNTRY_KEYS[country_key])
         self.ports = table(model.DIM_PORTS)

@@ -53,6 +53,14 @@ def test_a_forecast_starts_at_a_ports_opening_and_never_sees_the_future(spark, t
     assert [row[3] for row in busy] == pytest.approx([5] * 28 + [0] * 28, abs=0.05)
 
 
+def test_one_record_filed_many_times_does_not_become_a_season(spark, tmp_path):
+    rows = [arrival(day) for day in queries.FORECAST_HISTORY.days()] * 10
+    rows += [arrival(date(2016, 11, 30))] * 2000
+    folder = write_inputs(tmp_path, raw_arrivals=rows, ports=[("AAA", None, None)])
+    forecasts = [row.forecast for row in queries.forecast_port_arrivals(spark, folder).collect()]
+    assert forecasts == pytest.approx([10] * 28, abs=1)
+
+
 @both_scales
 def test_predicted_stays_beat_the_overall_median(spark, scale):
     median_sql = f"""

@@ -162,11 +162,12 @@ def test_changed_lookups_alter_no_stored_member(spark, loaded):
     assert contents(warehouse) == before
 
 
-def test_keyed_by_code_all_codes_of_a_name_load(spark, ready):
-    warehouse = Warehouse(spark, ready[1].root, country_key="country_code")
+def test_countries_may_be_keyed_by_code_and_airports_by_iata_code(spark, ready):
+    warehouse = Warehouse(spark, ready[1].root, country_key="country_code", airport_key="iata_code")
     loading.load_partitions(ready[0], warehouse)
     assert_rows(warehouse.countries.read().select("country_code"), [("101",), ("801",), ("802",)])
     assert warehouse.facts.read().count() == 5
+    assert_rows(warehouse.airports.read().select("port_id", "iata_code"), [(1, "ZZZ")])
 
 
 @pytest.mark.parametrize("step", ["append", "replace_partitions"])
