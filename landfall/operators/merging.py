@@ -1,6 +1,6 @@
 """Insert-only merges into stored tables. They can be repeated, and assume a single writer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +35,16 @@ def insert_if_absent(table: Table, candidates: DataFrame, keys: Sequence[str]) -
 
 
 def append_with_ids(
-    table: Table, rows: DataFrame, order: Sequence[str], scratch: str | None = None
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[str],
+    scratch: str | None = None,
+    enrich: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Append `rows` with surrogate keys that continue, by `order`, from the greatest stored one.
 
-    Returns the rows as appended, including any columns that the table does not keep.
+    `enrich` may add columns on the way, and costs nothing if there are no rows. Returns the rows
+    with their keys, including any columns that the table does not keep.
     """
     key = table.spec.primary_key
     (numbered, total), (greatest,) = run_together(
@@ -48,7 +53,7 @@ def append_with_ids(
     )
     added = numbered.withColumn(key, F.col(key) + (greatest or 0))
     if total:
-        table.append(added)
+        table.append(enrich(added) if enrich else added)
     return added
 
 

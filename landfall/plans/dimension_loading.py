@@ -1,29 +1,33 @@
 """Extending the stored dimensions with the members that a batch of arrivals mentions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from landfall.operators.joins import join_lookup
 from landfall.operators.merging import absent_rows, append_with_ids
+from landfall.operators.shaping import literal_frame
 from landfall.plans import dimensions
 from landfall.plans.warehouse import Warehouse
+from landfall.runtime import storage
 from landfall.runtime.concurrency import run_together
 from landfall.runtime.scratch import materialize
-from landfall.sources.tables import Table
+from landfall.schemas import DATE, schema_of
+from landfall.sources.tables import Table, fingerprint
 
 
 class DimensionLoader:
     """Inserts what the sightings `seen` mention and the warehouse lacks.
 
-    Each method returns the rows that it added, with the day on which they were `first_seen`. Ids
-    follow that day and then the natural key. Running a method again adds nothing.
+    Each method returns the members that it added, with the day on which they were `first_seen`.
+    Ids follow that day and then the natural key. Running a method again adds nothing.
     """
 
     def __init__(self, warehouse: Warehouse, seen: DataFrame, scratch: str | None = None):
         self.warehouse = warehouse
-        self.seen = seen
-        self.scratch = scratch
+        self._seen = seen
+        self._scratch = scratch
 
     def load_all(self) -> dict[str, DataFrame]:
         """Extend all five dimensions, ports before the two that refer to them."""
@@ -50,47 +54,47 @@ class DimensionLoader:
     def countries(self) -> DataFrame:
         """Of new codes that share a key, the first seen is loaded, then the lowest as text."""
         table = self.warehouse.countries
-        members = dimensions.seen_countries(self.seen, self._staged("countries"))
+        members = dimensions.seen_countries(self._seen, self._staged("countries"))
         # A code that the lookup has renamed must not enter again: its facts would double.
         known = table.read().select("country_code")
         members = join_lookup(members, known, "country_code", "left_anti")
-        candidates = dimensions.with_temperature(
-            members, "country", self._staged("country_temperatures"), "country"
-        )
+
+        def enrich(new: DataFrame) -> DataFrame:
+            latest = self._staged("country_temperatures")
+            return dimensions.with_temperature(new, "country", latest, "country")
+
         order = ["country", "country_code"]
-        return self._insert(table, candidates, [self.warehouse.country_key], order)
+        return self._insert(table, members, [self.warehouse.country_key], order, enrich)
 
     def ports(self) -> DataFrame:
         """A port takes the temperature of its city's name, in whatever state."""
         listed = dimensions.as_port_members(self._staged("ports"))
-        members = dimensions.seen_ports(self.seen, listed)
-        candidates = dimensions.with_temperature(
-            members, "port_city", self._staged("city_temperatures"), "city"
-        )
-        return self._insert(self.warehouse.ports, candidates, ["port_code"], ["port_code"])
+        members = dimensions.seen_ports(self._seen, listed)
+
+        def enrich(new: DataFrame) -> DataFrame:
+            latest = self._staged("city_temperatures")
+            return dimensions.with_temperature(new, "port_city", latest, "city")
+
+        return self._insert(self.warehouse.ports, members, ["port_code"], ["port_code"], enrich)
 
     def airports(self) -> DataFrame:
-        """Any loaded port that has no airport yet may get one, mentioned or not."""
-        ports, key = self.warehouse.ports.read(), self.warehouse.airport_key
-        airports = dimensions.port_airports(ports, self._staged("airports"), key)
-        candidates = airports.join(self._first_seen(ports), "port_id", "left")
-        return self._insert(self.warehouse.airports, candidates, ["port_id"], ["port_id"])
+        """Each loaded port that has no airport yet may get one."""
+        key = self.warehouse.airport_key
+        match = partial(dimensions.port_airports, key=key)
+        return self._port_details(self.warehouse.airports, "airports", match, ["port_id"], key)
 
     def demographics(self) -> DataFrame:
-        """The mentioned ports get a row for each race of their city. Null is one race."""
-        ports = self.warehouse.ports.read()
-        figures = dimensions.port_demographics(ports, self._staged("demographics"))
-        candidates = figures.join(self._first_seen(ports), "port_id")
-        key = ["port_id", "race"]
-        return self._insert(self.warehouse.demographics, candidates, key, key)
+        """Each loaded port gets a row for each race of its city. Null is one race."""
+        table, match = self.warehouse.demographics, dimensions.port_demographics
+        return self._port_details(table, "demographics", match, ["port_id", "race"], "city")
 
     def days(self) -> DataFrame:
         """A day's key is its day number, so it needs no id."""
         table = self.warehouse.time
         absent = absent_rows(
-            dimensions.seen_days(self.seen), table.read(), ["sas_timestamp"], ["first_seen"]
+            dimensions.seen_days(self._seen), table.read(), ["sas_timestamp"], ["first_seen"]
         )
-        added = materialize(absent, self.scratch)
+        added = materialize(absent, self._scratch)
         if not added.isEmpty():
             table.append(added)
         return added
@@ -98,11 +102,35 @@ class DimensionLoader:
     def _staged(self, name: str) -> DataFrame:
         return self.warehouse.staging[name].read()
 
-    def _first_seen(self, ports: DataFrame) -> DataFrame:
-        return dimensions.seen_ports(self.seen, ports).select("port_id", "first_seen")
+    def _port_details(
+        self,
+        table: Table,
+        lookup: str,
+        match: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: Sequence[str],
+        matched_on: str,
+    ) -> DataFrame:
+        """Match the loaded ports with a lookup, unless neither has changed since the last match.
+
+        The lookups are far larger than a day's arrivals, and on most days no port is new.
+        """
+        spark, ports, entries = table.spark, self.warehouse.ports.read(), self._staged(lookup)
+        marker = f"{table.path}/_MATCHED_{matched_on}_{fingerprint(ports, entries)}"
+        if storage.exists(spark, marker):
+            return literal_frame(spark, [], schema_of(table.spec.schema, first_seen=DATE))
+        first_seen = dimensions.seen_ports(self._seen, ports).select("port_id", "first_seen")
+        candidates = match(ports, entries).join(first_seen, "port_id", "left")
+        added = self._insert(table, candidates, keys, keys)
+        storage.touch(spark, marker)
+        return added
 
     def _insert(
-        self, table: Table, candidates: DataFrame, keys: Sequence[str], order: Sequence[str]
+        self,
+        table: Table,
+        candidates: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        enrich: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         absent = absent_rows(candidates, table.read(), keys, ["first_seen"])
-        return append_with_ids(table, absent, ["first_seen", *order], self.scratch)
+        return append_with_ids(table, absent, ["first_seen", *order], self._scratch, enrich)

@@ -1,5 +1,6 @@
 """Parquet tables with a declared schema, layout and constraints."""
 
+import hashlib
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -67,6 +68,12 @@ def is_one_of(columns: Sequence[str], partitions: Collection[Partition]) -> Colu
     return label.isin(["/".join(map(str, key)) for key in partitions])
 
 
+def fingerprint(*scans: DataFrame) -> str:
+    """A text that changes when any scanned table is written, as each write names its files anew."""
+    names = sorted(path.rsplit("/", 1)[-1] for scan in scans for path in scan.inputFiles())
+    return hashlib.sha256("/".join(names).encode()).hexdigest()[:32]
+
+
 class Table:
     """The table that `spec` declares, stored in the folder `<root>/<name>`.
 

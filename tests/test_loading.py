@@ -15,7 +15,7 @@ from landfall.plans.lake import Lake
 from landfall.plans.model import fact_partitions
 from landfall.plans.warehouse import Warehouse
 from landfall.quality.checks import CheckFailed
-from landfall.schemas import COUNTRIES, PORTS
+from landfall.schemas import AIRPORTS, COUNTRIES, PORTS
 from landfall.sources.inputs import Inputs
 from landfall.sources.tables import Table, row_position
 from tests.support import arrival, assert_rows, data_files, fail_once, rows_of, write_inputs
@@ -162,6 +162,21 @@ def test_changed_lookups_alter_no_stored_member(spark, loaded):
     assert contents(warehouse) == before
 
 
+def test_large_lookups_are_read_only_when_they_or_the_members_change(spark, loaded):
+    lake, warehouse = loaded
+    # The files are deliberately corrupted, so that any read of them would fail.
+    for name in ("airports", "demographics", "city_temperatures", "country_temperatures"):
+        for file in data_files(warehouse.staging[name].path):
+            Path(file).write_bytes(b"unreadable")
+    loading.load_day(lake, warehouse, FOURTH)
+
+    directory = [("BBB", "airstrip", *[None] * 10)]
+    warehouse.staging["airports"].overwrite(literal_frame(spark, directory, AIRPORTS))
+    loading.load_day(lake, warehouse, FOURTH)
+    airports = warehouse.airports.read().select("airport_id", "port_id", "airport_type")
+    assert_rows(airports, [(1, 2, "helipad"), (2, 3, "airstrip")])
+
+
 def test_countries_may_be_keyed_by_code_and_airports_by_iata_code(spark, ready):
     warehouse = Warehouse(spark, ready[1].root, country_key="country_code", airport_key="iata_code")
     loading.load_partitions(ready[0], warehouse)
