@@ -1,4 +1,7 @@
-"""The command line: `python -m landfall <command>`. A failed check ends it with exit code 1."""
+"""The command line: `python -m landfall <command>`.
+
+The exit code is 1 if a check failed, and 2 if an argument or an input cannot be used.
+"""
 
 import argparse
 import logging
@@ -249,4 +252,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
         return 1
+    except (FileNotFoundError, ValueError) as error:
+        print(f"landfall: {error}", file=sys.stderr)
+        return 2
     return 0

@@ -141,6 +141,12 @@ FACT_IMMIGRATION = _model_table(
 
 STAGING_IMMIGRATION = TableSpec("staging_immigration", schemas.CLEAN_ARRIVALS)
 
+# The same table as the daily load sees it: with each row's place in the lake, for its fact id.
+PLACED_STAGING_IMMIGRATION = TableSpec(
+    STAGING_IMMIGRATION.name,
+    schema_of(STAGING_IMMIGRATION.schema, source_file=BIGINT, source_row=BIGINT),
+)
+
 # The staging table of each static input.
 STATIC_STAGING = {
     "countries": TableSpec("staging_countries", schemas.COUNTRIES),

@@ -88,12 +88,15 @@ class Warehouse:
             table.create_if_missing()
         run_together(self.spark, [partial(stage_one, name) for name in names])
 
+    def register_views(self, tables: Iterable[Table] | None = None) -> None:
+        """Let the session's SQL name the tables, by default all. Repeat this after a load."""
+        for table in self.tables if tables is None else tables:
+            table.read().createOrReplaceTempView(table.spec.name)
+
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run SQL that names the tables as they are stored now. `:name` binds a parameter."""
         words = set(re.findall(r"\w+", query.lower()))
-        for table in self.tables:
-            if table.spec.name in words:
-                table.read().createOrReplaceTempView(table.spec.name)
+        self.register_views(table for table in self.tables if table.spec.name in words)
         return self.spark.sql(query, parameters)
 
 

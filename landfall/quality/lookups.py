@@ -144,14 +144,13 @@ def link_airport_records(entries: DataFrame) -> DataFrame:
     named = entries.where(F.col("ident") != "")
     ties = named.where(F.col("gps_code") != "").select("ident", "gps_code")
     components = connected_components(ties).withColumnRenamed("node", "ident")
-    idents = join_lookup(named.select("ident").distinct(), components, "ident", "left")
-    members = materialize(idents.select("ident", "component"))
-    tied = members.dropna().groupBy("component")
-    groups = tied.agg(F.min("ident").alias("lowest"), F.count("*").alias("size"))
-    # An ident without ties stands for its own group, so that those idents share no join key.
-    keyed = members.withColumn("component", F.coalesce("component", "ident"))
-    return keyed.join(groups, "component", "left").select(
-        "ident",
-        F.coalesce("lowest", "ident").alias("airport_key"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+    idents = named.select("ident").distinct()
+    members = materialize(join_lookup(idents, components, "ident", "left"))
+    tied = members.where(F.col("component").isNotNull())
+    groups = tied.groupBy("component").agg(
+        F.min("ident").alias("airport_key"), F.count("*").alias("group_size")
     )
+    # Stored, the groups can be broadcast, or else let adaptive execution split a huge one.
+    grouped = join_lookup(tied, materialize(groups), "component").drop("component")
+    alone = members.where(F.col("component").isNull()).select("ident", "ident", F.lit(1))
+    return grouped.union(alone)

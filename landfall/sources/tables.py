@@ -96,6 +96,8 @@ class Table:
         self, partitions: Collection[Partition] | None = None, extra: Sequence[Column] = ()
     ) -> DataFrame:
         """The stored rows, or those of `partitions`, with the declared columns and `extra`."""
+        if not storage.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no table at {self.path}")
         stored = schema_of(self.spec.schema, **dict.fromkeys(self.spec.generated, INT))
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         if partitions is None:

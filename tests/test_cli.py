@@ -32,6 +32,7 @@ def run(spark, tmp_path, capsys):
 
 
 def test_step_by_step(run):
+    assert "thereisnotableat" in run("load-day 2016-05-01 LAKE WAREHOUSE", exit_code=2)
     assert "ingested1deliveries" in run("ingest-months INPUTS LAKE")
     assert "|immigration_data|4|3|" in run("extract INPUTS LAKE")
     assert "|staging_ports|3|1|" in run("bootstrap INPUTS LAKE WAREHOUSE")

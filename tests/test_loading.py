@@ -210,24 +210,29 @@ def test_late_arrivals_reload_only_their_own_days(spark, loaded, tmp_path):
     assert recovery.unfinished_partitions(lake, warehouse) == []
 
 
-def test_fact_ids_do_not_depend_on_how_files_are_split_into_tasks(spark, ready, tmp_path, setting):
+def test_fact_ids_depend_on_neither_the_tasks_nor_the_kind_of_load(spark, ready, tmp_path, setting):
     lake, warehouse = ready
     setting("spark.sql.files.maxRecordsPerFile", "700")
-    lake.write_arrivals(raw_arrivals(spark, tmp_path, *[arrival(FIRST)] * 3000))
+    rows = [arrival(FIRST)] * 3000 + [arrival(FIRST, i94bir=age) for age in range(1000)]
+    lake.write_arrivals(raw_arrivals(spark, tmp_path, *rows))
     ids = []
     for split_size in ("128m", "2000"):
         setting("spark.sql.files.maxPartitionBytes", split_size)
         with loading.Load.of(warehouse, lake.arrivals.read(extra=row_position())) as load:
             load.run()
-        ids.append(rows_of(facts_on(warehouse, FIRST).select("immigration_id")))
-    assert ids[0] == ids[1] and len(set(ids[0])) == 3000
+        ids.append(rows_of(facts_on(warehouse, FIRST)))
+    assert ids[0] == ids[1] and len({fact[0] for fact in ids[0]}) == 4000
+    loading.load_day(lake, warehouse, FIRST)
+    assert rows_of(facts_on(warehouse, FIRST)) == ids[0]
 
 
 def test_bootstrap_empties_a_loaded_warehouse(spark, templates, loaded):
     lake, warehouse = loaded
     warehouse.bootstrap(Inputs(spark, str(templates / "inputs")), lake)
     assert not any(contents(warehouse).values())
-    assert warehouse.staging["ports"].read().count() == len(TABLES["ports"])
+    warehouse.register_views()
+    assert spark.table("staging_ports").count() == len(TABLES["ports"])
+    assert spark.table("fact_immigration").schema == warehouse.facts.spec.schema
 
 
 def test_sql_sees_the_tables_as_they_are_stored_now(ready):
