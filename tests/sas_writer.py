@@ -3,6 +3,7 @@
 import math
 import struct
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pandas.io.sas.sas_constants import magic
 
@@ -10,56 +11,78 @@ HEADER_SIZE = 1024
 PAGE_SIZE = 4096
 NUMBER = None
 
-_PAGE_BODY_AT = 24
 
+class Machine(NamedTuple):
+    """The byte order and word size of the machine that a file claims to come from."""
 
-def _metadata(variables: Mapping[str, int | None], records: int, early: int) -> list[bytes]:
-    count, widths = len(variables), [width or 8 for width in variables.values()]
+    byte_order: str = "<"
+    word: int = 4
+
+    def pack(self, layout: str, *values: object) -> bytes:
+        """As `struct.pack`, with `w` for a word and `_` for an unused one."""
+        layout = layout.replace("w", "q" if self.word == 8 else "i").replace("_", f"{self.word}x")
+        return struct.pack(self.byte_order + layout, *values)
+
+
+def _metadata(
+    variables: Mapping[str, int | None], records: int, early: int, machine: Machine
+) -> list[bytes]:
+    pack, widths = machine.pack, [width or 8 for width in variables.values()]
     text, names, attributes = bytes(64), b"", b""
     for index, (name, width) in enumerate(variables.items()):
-        names += struct.pack("<3H2x", 0, len(text), len(name))
-        attributes += struct.pack("<2I2xBx", sum(widths[:index]), widths[index], 2 if width else 1)
+        names += pack("3H2x", 0, len(text), len(name))
+        attributes += pack("wI2xBx", sum(widths[:index]), widths[index], 2 if width else 1)
         text += name.encode()
+    sizes = pack("____2w__w_____w", sum(widths), records, len(widths), early)
     return [
-        struct.pack("<4s16x2I8xI20xI416x", b"\xf7" * 4, sum(widths), records, count, early),
-        struct.pack("<4sI4x", b"\xf6" * 4, count),
-        struct.pack("<iH", -3, len(text)) + text[2:],
-        struct.pack("<i8x", -1) + names + bytes(8),
-        struct.pack("<i8x", -4) + attributes + bytes(8),
-        *[struct.pack("<i48x", -1026)] * count,
+        (b"\xf7" * 4).ljust(machine.word, b"\0") + sizes + bytes(700),
+        (b"\xf6" * 4).ljust(machine.word, b"\0") + pack("w_", len(widths)),
+        pack("wH", -3, len(text)) + text[2:],
+        pack("w8x", -1) + names + pack("_4x"),
+        pack("w8x", -4) + attributes + pack("_4x"),
+        *[pack("w60x", -1026)] * len(widths),
     ]
 
 
-def _first_page(notes: list[bytes], records: list[bytes]) -> bytes:
-    body = bytes(12 * len(notes) % 8) + b"".join(records)
-    pointers, at = b"", _PAGE_BODY_AT + 12 * len(notes) + len(body)
+def _first_page(notes: list[bytes], records: list[bytes], machine: Machine) -> bytes:
+    page = machine.pack("____3H2x", 0x200 if records else 0, len(notes) + len(records), len(notes))
+    pointers_size = 3 * machine.word * len(notes)
+    body = bytes(pointers_size % 8) + b"".join(records)
+    at = len(page) + pointers_size + len(body)
     for note in notes:
-        pointers += struct.pack("<2I4x", at, len(note))
+        page += machine.pack("2w_", at, len(note))
         at += len(note)
-    kind, blocks = 0x200 if records else 0, len(notes) + len(records)
-    return struct.pack("<16x3H2x", kind, blocks, len(notes)) + pointers + body + b"".join(notes)
-
-
-def _field(value: float | str | None, width: int | None) -> bytes:
-    if width is NUMBER:
-        return struct.pack("<d", math.nan if value is None else value)
-    return (value or "").encode("iso-8859-1").ljust(width)
+    return page + body + b"".join(notes)
 
 
 def sas_file(
-    variables: Mapping[str, int | None], rows: Sequence[Sequence], early: int = 0
+    variables: Mapping[str, int | None],
+    rows: Sequence[Sequence],
+    early: int = 0,
+    machine: Machine = Machine(),
 ) -> bytes:
     """A file of `rows`, of which the `early` ones share the first page with the metadata.
 
     `variables` maps each name to a text width, or to `NUMBER`.
     """
-    records = [b"".join(map(_field, row, variables.values())) for row in rows]
-    per_page = (PAGE_SIZE - _PAGE_BODY_AT) // sum(width or 8 for width in variables.values())
-    pages = [_first_page(_metadata(variables, len(records), early), records[:early])]
+
+    def field(value: float | str | None, width: int | None) -> bytes:
+        if width is NUMBER:
+            return machine.pack("d", math.nan if value is None else value)
+        return (value or "").encode("iso-8859-1").ljust(width)
+
+    records = [b"".join(map(field, row, variables.values())) for row in rows]
+    per_page = (PAGE_SIZE - 40) // sum(width or 8 for width in variables.values())
+    notes = _metadata(variables, len(records), early, machine)
+    pages = [_first_page(notes, records[:early], machine)]
     for start in range(early, len(records), per_page):
         held = records[start : start + per_page]
-        pages.append(struct.pack("<16x3H2x", 0x100, len(held), 0) + b"".join(held))
-    header = bytearray(magic.ljust(HEADER_SIZE, b"\0"))
-    header[37] = 1
-    struct.pack_into("<3I", header, 196, HEADER_SIZE, PAGE_SIZE, len(pages))
-    return bytes(header) + b"".join(page.ljust(PAGE_SIZE, b"\0") for page in pages)
+        pages.append(machine.pack("____3H2x", 0x100, len(held), 0) + b"".join(held))
+
+    is_64_bit = machine.word == 8
+    header = bytearray(magic.ljust(200 if is_64_bit else 196, b"\0"))
+    header[32] = header[35] = ord("3") if is_64_bit else 0
+    header[37] = machine.byte_order == "<"
+    header += machine.pack("2Iw", HEADER_SIZE, PAGE_SIZE, len(pages))
+    padded = [page.ljust(PAGE_SIZE, b"\0") for page in pages]
+    return b"".join([header.ljust(HEADER_SIZE, b"\0"), *padded])

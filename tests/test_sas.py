@@ -16,7 +16,7 @@ from landfall.schemas import DOUBLE, SAS_ARRIVALS, TEXT, schema_of
 from landfall.sources import sas
 from landfall.sources.queries import sas_delivery_report, scan_sas7bdat
 from landfall.sources.tables import Table
-from tests.sas_writer import NUMBER, PAGE_SIZE, sas_file
+from tests.sas_writer import NUMBER, PAGE_SIZE, Machine, sas_file
 from tests.support import assert_rows, data_dir, data_files, fail_once, frame, write_inputs
 
 VARIABLES = schema_of(age=DOUBLE, port=TEXT)
@@ -56,9 +56,10 @@ def test_variables_match_by_name_whatever_the_layout(spark):
 
 
 @pytest.mark.parametrize("early", [0, 25])
-def test_a_large_file_is_decoded_in_pieces_by_several_tasks(spark, early):
+@pytest.mark.parametrize("machine", [Machine(order, word) for order in "<>" for word in (4, 8)])
+def test_a_large_file_is_decoded_in_pieces_by_several_tasks(spark, early, machine):
     rows = [(float(number), f"P{number}") for number in range(1, 5001)]
-    files = files_of(spark, large=sas_file({"age": NUMBER, "port": 8}, rows, early))
+    files = files_of(spark, large=sas_file({"age": NUMBER, "port": 8}, rows, early, machine))
     decoded = sas.decode_files(files, VARIABLES, piece_bytes=2 * PAGE_SIZE)
     records = [("large", int(age), None, age, port) for age, port in rows]
     assert_rows(decoded, [*records, ("large", None, None, None, None)])
