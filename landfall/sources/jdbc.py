@@ -5,11 +5,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.runtime.scratch import new_folder
 
 URL_SETTING = "spark.landfall.jdbc.url"
 
+_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -42,16 +45,18 @@ class Database:
         """Append `rows` and return their number. A missing table is created with their types.
 
         `truncate` first empties the table and keeps its definition. Each task commits on its own,
-        and one that is lost just after its commit is run again; so the stored rows are counted,
-        and a wrong count fails the write. A truncating write can then simply be repeated.
+        and one that is lost just after its commit is run again, so the stored rows are counted. On
+        a wrong count a truncating write starts over; an append cannot, and fails.
         """
-        self._save(rows.limit(0), table, "overwrite" if truncate else "append")
-        before = 0 if truncate else self.count(table)
-        self._save(rows, table, "append")
-        added, expected = self.count(table) - before, rows.count()
-        if added != expected:
-            raise RuntimeError(f"{table} gained {added} rows instead of {expected}")
-        return added
+        expected = rows.count()
+        for _ in range(_ATTEMPTS if truncate else 1):
+            self._save(rows.where(F.lit(False)), table, "overwrite" if truncate else "append")
+            before = 0 if truncate else self.count(table)
+            self._save(rows, table, "append")
+            added = self.count(table) - before
+            if added == expected:
+                return added
+        raise RuntimeError(f"{table} gained {added} rows instead of {expected}")
 
     def count(self, table: str) -> int:
         """The number of stored rows, as the database counts them."""

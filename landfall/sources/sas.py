@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall.runtime.sizes import balance
+from landfall.runtime.sizes import balance, source_bytes
 from landfall.schemas import BIGINT, TEXT, schema_of
 from landfall.sources import sas_decoding
 
 cloudpickle.register_pickle_by_value(sas_decoding)
 
 SUFFIX = ".sas7bdat"
+MAX_FILE_BYTES = 2**31
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +54,10 @@ def decode_files(
     pieces = files.select("file_name", "content").mapInArrow(
         cut, from_arrow_schema(sas_decoding.PIECES)
     )
-    return balance(pieces, "file_name", "first_record").mapInArrow(decode, output)
+    # Once every core has more to read than any one file can hold, no file can hold up the job.
+    if source_bytes(files) < MAX_FILE_BYTES * files.sparkSession.sparkContext.defaultParallelism:
+        pieces = balance(pieces, "file_name", "first_record")
+    return pieces.mapInArrow(decode, output)
 
 
 def read_records(files: DataFrame, variables: StructType) -> DataFrame:

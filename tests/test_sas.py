@@ -17,7 +17,7 @@ from landfall.sources import sas
 from landfall.sources.queries import sas_delivery_report, scan_sas7bdat
 from landfall.sources.tables import Table
 from tests.sas_writer import NUMBER, PAGE_SIZE, Machine, sas_file
-from tests.support import assert_rows, data_dir, data_files, fail_once, frame, write_inputs
+from tests.support import assert_rows, data_dir, data_files, fail_once, frame, plan_of, write_inputs
 
 VARIABLES = schema_of(age=DOUBLE, port=TEXT)
 
@@ -87,6 +87,13 @@ def test_a_damaged_file_gives_a_reason_and_no_records(spark, piece_bytes):
     assert dict(sas.unreadable_files(files).collect()) == problems
 
 
+def test_files_that_keep_all_cores_busy_are_decoded_where_they_are_read(spark, monkeypatch):
+    monkeypatch.setattr(sas, "MAX_FILE_BYTES", 0)
+    records = sas.read_records(files_of(spark, a=sas_file({"age": NUMBER}, [(3,)])), VARIABLES)
+    assert "Exchange" not in plan_of(records)
+    assert_rows(records, [("a", 1, 3.0, None)])
+
+
 def test_a_folder_reads_like_a_table_of_bytes(spark, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "a.sas7bdat").write_bytes(sas_file({"age": NUMBER, "port": 1}, [(4, "A")]))

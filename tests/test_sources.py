@@ -207,3 +207,18 @@ def test_a_repeated_database_commit_fails_the_write(spark, monkeypatch):
     monkeypatch.setattr(Database, "_save", lambda db, rows, *to: save(db, rows.union(rows), *to))
     with pytest.raises(RuntimeError, match="gained 2 rows instead of 1"):
         Database.configured(spark).write(frame(spark, "n int", [(1,)]), "staged")
+
+
+def test_a_truncating_write_recovers_from_a_repeated_commit(spark, monkeypatch):
+    save = Database._save
+
+    def save_twice_once(database, rows, table, mode):
+        if mode == "append":
+            monkeypatch.setattr(Database, "_save", save)
+            save(database, rows, table, mode)
+        save(database, rows, table, mode)
+
+    monkeypatch.setattr(Database, "_save", save_twice_once)
+    database = Database.configured(spark)
+    database.write(frame(spark, "n int", [(1,)]), "staged", truncate=True)
+    assert_rows(database.read("staged"), [(1,)])
