@@ -124,6 +124,14 @@ def extract(options: Options) -> None:
     options.show(lake.summary())
 
 
+@_command(*_INPUTS, "--lake")
+def extract_temperatures(options: Options) -> None:
+    """Write just the two temperature snapshots to the lake."""
+    lake = options.open_lake()
+    lake.extract_temperatures(options.open_inputs())
+    options.show(table_sizes([lake.city_temperatures, lake.country_temperatures]))
+
+
 @_command("folder", "--year", "--lake")
 def ingest_sas(options: Options) -> None:
     """Add a year's monthly SAS7BDAT files to the lake, each once."""

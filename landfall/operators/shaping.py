@@ -19,16 +19,17 @@ def require_columns(rows: DataFrame, needed: Iterable[str], source: str) -> None
 
 
 def conform(rows: DataFrame, schema: StructType, lenient: bool = False) -> DataFrame:
-    """Select the columns of `schema` by name and cast them to its types.
+    """Select the columns of `schema` by name, null where absent, and cast them to its types.
 
     A value that does not fit fails the job, or becomes null if `lenient` is set.
     """
     types = {field.name: field.dataType for field in rows.schema}
+    present = {name.lower() for name in types}
 
     def convert(field: StructField) -> Column | str:
         if types.get(field.name) == field.dataType:
             return field.name
-        column = F.col(field.name)
+        column = F.col(field.name) if field.name.lower() in present else F.lit(None)
         cast = column.try_cast if lenient else column.cast
         return cast(field.dataType).alias(field.name)
 

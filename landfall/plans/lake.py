@@ -1,8 +1,9 @@
 """The lake: cleaned arrivals in one folder for each day, and two temperature snapshots."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +48,13 @@ class Lake:
     def extract(self, inputs: Inputs) -> None:
         """Write all three datasets. Nothing is written if an input lacks a needed column."""
         raw = inputs.read_checked("raw_arrivals", cleaning.NEEDED_VARIABLES)
-        cities = inputs.read_checked("city_temperatures")
-        countries = inputs.read_checked("country_temperatures")
-        writes = [
-            lambda: self.write_arrivals(raw),
-            lambda: self.write_city_temperatures(cities),
-            lambda: self.write_country_temperatures(countries),
-        ]
+        writes = [partial(self.write_arrivals, raw), *self._snapshot_writes(inputs)]
         run_together(self.spark, writes)
 
+    def extract_temperatures(self, inputs: Inputs) -> None:
+        """Write just the two snapshots, for a lake whose arrivals come in another way."""
+        run_together(self.spark, self._snapshot_writes(inputs))
+
     def write_arrivals(self, raw: DataFrame, append: bool = False) -> int:
         """Clean and store raw arrivals, and return how many in the lake have no date.
 
@@ -94,6 +93,12 @@ class Lake:
             ]
         )
 
+    def _snapshot_writes(self, inputs: Inputs) -> list[Callable[[], None]]:
+        return [
+            partial(self.write_city_temperatures, inputs.read_checked("city_temperatures")),
+            partial(self.write_country_temperatures, inputs.read_checked("country_temperatures")),
+        ]
+
     def _replace(self, snapshot: Table, rows: DataFrame, order: str) -> None:
         with temporary_folder(self.spark, "snapshot") as scratch:
             # A sort reads its input twice. The second key lets it split a place with many ties.
@@ -102,7 +107,8 @@ class Lake:
 
     @staticmethod
     def _summarize(table: Table, key: tuple[str, ...], day: str) -> DataFrame:
-        per_key = table.read().groupBy(*key).agg(
+        rows = table.read()
+        per_key = rows.groupBy(*key).agg(
             F.count("*").alias("rows"), F.min(day).alias("first"), F.max(day).alias("last")
         )
         return per_key.select(

@@ -22,7 +22,6 @@ from landfall.plans.lake import DAY_PARTITION, Lake
 from landfall.plans.sandbox import direct_load, scratch_lake, scratch_warehouse
 from landfall.plans.warehouse import Warehouse, table_sizes
 from landfall.quality.checks import CheckFailed, total
-from landfall.runtime.concurrency import run_together
 from landfall.runtime.scratch import materialize, new_folder
 from landfall.sources.inputs import Inputs
 
@@ -100,11 +99,7 @@ def latest_country_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse twice in one place, and give the size of each model and staging table."""
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
-    snapshots = [
-        lambda: lake.write_city_temperatures(inputs.read("city_temperatures")),
-        lambda: lake.write_country_temperatures(inputs.read("country_temperatures")),
-    ]
-    run_together(spark, snapshots)
+    lake.extract_temperatures(inputs)
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     for _ in range(2):
         warehouse.bootstrap(inputs, lake)

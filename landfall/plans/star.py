@@ -23,14 +23,14 @@ class Star(Protocol):
     describe ports that have no arrivals, which a join from the facts never reaches.
     """
 
-    facts: DataFrame
-    countries: DataFrame
-    country_temperatures: DataFrame
-    ports: DataFrame
-    loaded_ports: DataFrame
-    port_temperatures: DataFrame
-    airports: DataFrame
-    demographics: DataFrame
+    facts: DataFrame  # the columns of the fact table, perhaps without its id
+    countries: DataFrame  # country_id, country_code, country
+    country_temperatures: DataFrame  # country_id, average_temperature
+    ports: DataFrame  # port_id, port_code, port_city, port_state
+    loaded_ports: DataFrame  # port_id
+    port_temperatures: DataFrame  # port_id, average_temperature
+    airports: DataFrame  # port_id and the attributes of at most one airport
+    demographics: DataFrame  # port_id and the figures of each race
 
 
 class StoredStar:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall import schemas
 from landfall.operators.shaping import conform, require_columns
 from landfall.runtime import storage
-from landfall.sources import csv, feeds
+from landfall.sources import csv, feeds, sas
 
 INPUT_SCHEMAS = {
     "raw_arrivals": schemas.RAW_ARRIVALS,
@@ -23,6 +23,7 @@ INPUT_SCHEMAS = {
     "feed_lines": schemas.FILE_LINES,
 }
 
+_SUFFIXES = (".parquet", ".csv", sas.SUFFIX)
 # How the inputs come when they come as CSV. All others bind by position and use commas.
 _BOUND_BY_HEADER = ("raw_arrivals", "city_temperatures", "country_temperatures")
 _DELIMITERS = {"demographics": ";"}
@@ -31,7 +32,8 @@ _DELIMITERS = {"demographics": ";"}
 class Inputs:
     """The datasets in `folder`, each a file or folder called `<name>.parquet` or `<name>.csv`.
 
-    `locations` gives the path of any dataset that lies elsewhere or under another name.
+    Raw arrivals may also be `.sas7bdat`. `locations` gives the path of any dataset that lies
+    elsewhere; a folder without a suffix has the format of the files in it.
     """
 
     def __init__(
@@ -46,40 +48,57 @@ class Inputs:
 
     def locate(self, name: str) -> str:
         """The path of a dataset."""
-        if name in self.locations:
-            return self.locations[name].rstrip("/")
-        for path in (f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"):
-            if storage.exists(self.spark, path):
+        usual = [f"{self.folder}/{name}{suffix}" for suffix in _SUFFIXES]
+        paths = [self.locations[name].rstrip("/")] if name in self.locations else usual
+        for path in paths:
+            if storage.any_match(self.spark, path):
                 return path
-        raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
+        raise FileNotFoundError(f"{name} is not at {' or '.join(paths)}")
 
     def read(self, name: str) -> DataFrame:
-        """A dataset under its declared schema. A column that a Parquet file lacks reads as null."""
-        path = self.locate(name)
-        if self._is_csv(path):
-            return self._read_csv(name, path)
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+        """A dataset under its declared schema. A column that its files lack reads as null."""
+        return self._read(name, needed=())
 
     def read_checked(self, name: str, needed: Sequence[str] | None = None) -> DataFrame:
-        """As `read`, but fail if a `needed` column, by default any declared one, is missing."""
+        """As `read`, but fail if a `needed` column, by default any declared one, is missing.
+
+        SAS files are exempt, since the variables of their deliveries differ.
+        """
+        return self._read(name, needed or INPUT_SCHEMAS[name].names)
+
+    def _read(self, name: str, needed: Sequence[str]) -> DataFrame:
         path = self.locate(name)
-        if not self._is_csv(path):
-            stored = self.spark.read.parquet(path)
-            require_columns(stored, needed or INPUT_SCHEMAS[name].names, path)
-        return self.read(name)
-
-    def _is_csv(self, path: str) -> bool:
-        if path.endswith((".csv", ".parquet")):
-            return path.endswith(".csv")
-        return storage.any_match(self.spark, f"{path}/*.csv")
-
-    def _read_csv(self, name: str, path: str) -> DataFrame:
-        schema = INPUT_SCHEMAS[name]
-        if name in _BOUND_BY_HEADER:
-            rows = csv.with_snake_case_names(csv.read_with_header(self.spark, path))
-            require_columns(rows, schema.names, path)
-            return conform(rows, schema)
-        lines = feeds.read_lines(self.spark, path)
+        suffix = self._suffix(path)
+        if suffix == sas.SUFFIX and name == "raw_arrivals":
+            return self._read_sas(path)
+        if suffix == ".csv" and name in _BOUND_BY_HEADER:
+            return self._read_csv_by_header(name, path, needed)
+        if suffix == ".csv":
+            return self._read_csv_by_position(name, path)
+        if needed:
+            require_columns(self.spark.read.parquet(path), needed, path)
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+    def _suffix(self, path: str) -> str:
+        if path.endswith(_SUFFIXES):
+            return path[path.rindex(".") :]
+        for suffix in _SUFFIXES:
+            if storage.any_match(self.spark, f"{path}/*{suffix}"):
+                return suffix
+        return ".parquet"
+
+    def _read_sas(self, path: str) -> DataFrame:
+        files = sas.read_folder(self.spark, path)
+        records = sas.read_records(files, schemas.SAS_ARRIVALS, strict=True)
+        return conform(records, schemas.RAW_ARRIVALS, lenient=True)
+
+    def _read_csv_by_header(self, name: str, path: str, needed: Sequence[str]) -> DataFrame:
+        rows = csv.with_snake_case_names(csv.read_with_header(self.spark, path))
+        require_columns(rows, needed, path)
+        return conform(rows, INPUT_SCHEMAS[name])
+
+    def _read_csv_by_position(self, name: str, path: str) -> DataFrame:
+        lines, schema = feeds.read_lines(self.spark, path), INPUT_SCHEMAS[name]
         line_format = feeds.Delimited(_DELIMITERS.get(name, ","))
         bad = line_format.bad_lines(lines, schema).orderBy("file_name", "line_no").first()
         if bad:

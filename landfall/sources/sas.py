@@ -60,9 +60,16 @@ def decode_files(
     return pieces.mapInArrow(decode, output)
 
 
-def read_records(files: DataFrame, variables: StructType) -> DataFrame:
-    """One row for each record: `file_name`, `record_no` from 1, and `variables`."""
-    return decode_files(files, variables).where(F.col("record_no").isNotNull()).drop("problem")
+def read_records(files: DataFrame, variables: StructType, strict: bool = False) -> DataFrame:
+    """One row for each record: `file_name`, `record_no` from 1, and `variables`.
+
+    An unreadable file is passed over, or fails the job if `strict` is set.
+    """
+    is_record = F.col("record_no").isNotNull()
+    if strict:
+        refusal = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
+        is_record = F.when(F.col("problem").isNull(), is_record).otherwise(refusal)
+    return decode_files(files, variables).where(is_record).drop("problem")
 
 
 def receipts(decoded: DataFrame) -> DataFrame:

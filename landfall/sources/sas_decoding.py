@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pandas.io.sas.sas7bdat import SAS7BDATReader
+from pandas.io.sas.sas_constants import magic
 
 # A piece can be parsed on its own. Its records follow `skip` others, and `take` is their number, or
 # null if the piece is the whole file.
@@ -26,6 +27,7 @@ PIECES = pa.schema(
     }
 )
 
+_SMALLEST_HEADER = 288
 # The types of a page with only records, and of one with both metadata and records.
 _DATA_PAGE, _MIXED_PAGE = 0x100, 0x200
 # What the parser raises on bytes that are not what their header promises.
@@ -59,11 +61,14 @@ class _Layout(NamedTuple):
 
 
 def _open(content: bytes, whole: bool = True) -> SAS7BDATReader:
-    reader = SAS7BDATReader(io.BytesIO(content), convert_dates=False, convert_text=False)
+    if not content.startswith(magic):
+        raise ValueError("not a SAS7BDAT file")
+    if len(content) < _SMALLEST_HEADER:
+        raise ValueError("cut short within its header")
     layout = _Layout.of(content)
     if whole and len(content) < layout.start_of(layout.pages):
         raise ValueError(f"cut short: {len(content)} of {layout.start_of(layout.pages)} bytes")
-    return reader
+    return SAS7BDATReader(io.BytesIO(content), convert_dates=False, convert_text=False)
 
 
 def _cut(content: bytes, piece_bytes: int) -> Iterator[tuple]:

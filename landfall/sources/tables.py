@@ -150,8 +150,7 @@ class Table:
             raise ValueError("the column list names a column twice")
         if len(columns) != len(rows.columns):
             raise ValueError(f"{len(columns)} columns are listed for {len(rows.columns)} values")
-        unlisted = {name: F.lit(None) for name in schema.names if name not in columns}
-        self.append(conform(rows.toDF(*columns).withColumns(unlisted), schema, lenient=True))
+        self.append(conform(rows.toDF(*columns), schema, lenient=True))
 
     def folder(self, partition: Partition) -> str:
         """The folder of a partition, or of its leading values."""

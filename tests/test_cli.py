@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from landfall.cli import main
 from landfall.sources.jdbc import Database
@@ -16,6 +17,11 @@ TABLES = {
 }
 
 
+def june_file(port: str) -> bytes:
+    variables = dict.fromkeys(["i94yr", "i94mon", "arrdate", "i94cit"], NUMBER) | {"i94port": 3}
+    return sas_file(variables, [(2016, 6, 20606, 101, port)])
+
+
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     """Run a command, in which INPUTS, LAKE and WAREHOUSE stand for those options."""
@@ -57,9 +63,7 @@ def test_build_then_keep_current(spark, run, tmp_path):
     refusal = run("stage WAREHOUSE --format csv --pattern *.csv ports", drop, exit_code=1)
     assert "|staging_ports|3|2|" in refusal and "1fieldsinsteadof3" in refusal
 
-    variables = dict.fromkeys(["i94yr", "i94mon", "arrdate", "i94cit"], NUMBER) | {"i94port": 3}
-    june = sas_file(variables, [(2016, 6, 20606, 101, "BBB")])
-    (drop / "i94_jun16_sub.sas7bdat").write_bytes(june)
+    (drop / "i94_jun16_sub.sas7bdat").write_bytes(june_file("BBB"))
     assert "sub.sas7bdat|1|NULL|" in run("ingest-sas LAKE --year 2016", drop)
     run("follow LAKE WAREHOUSE --checkpoint", tmp_path / "checkpoint")
     assert "|6|" in run("sql WAREHOUSE", "SELECT count(*) FROM fact_immigration")
@@ -67,3 +71,36 @@ def test_build_then_keep_current(spark, run, tmp_path):
     database = Database.configured(spark)
     run("publish WAREHOUSE --url", database.url)
     assert database.count("fact_immigration") == 6
+
+
+def test_a_build_from_sas_and_csv_files_alone(run, tmp_path):
+    folder = tmp_path / "as_delivered"
+    (folder / "months").mkdir(parents=True)
+    readings = "dt,AverageTemperature,AverageTemperatureUncertainty"
+    texts = {
+        "countries": 'Code,Country\n101,"ALDORIA, THE"',
+        "ports": "Code,City,State\nAAA,PORTON,OR",
+        "airports": 'header\nAAA,helipad,Porton Pad,12,NA,XAA,XAA-OR,Porton,,,,"1.5, 2.5"',
+        "demographics": "header\nPorton;Orrin;30.5;1;2;3;4;5;2.25;OR;Alder;6",
+        "city_temperatures": f"{readings},City,Country,Latitude,Longitude\n"
+        "2013-08-01,20.0005,0.1,Porton,United States,1N,2W\n"
+        "2013-09-01,,,Porton,United States,1N,2W",
+        "country_temperatures": f'{readings},Country\n1743-11-01,4.384,2.3,"Aldoria, The"',
+    }
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_text(text)
+    (folder / "months" / "june.sas7bdat").write_bytes(june_file("AAA"))
+    places = ["--inputs", folder, "--input", f"raw_arrivals={folder / 'months'}"]
+    run("build-all LAKE WAREHOUSE --month 2016-06", *places)
+    everything = """
+        SELECT country, c.average_temperature, p.average_temperature, airport_type, race
+        FROM fact_immigration JOIN dim_countries c USING (country_id)
+        JOIN dim_ports p USING (port_id) JOIN dim_airports USING (port_id)
+        JOIN dim_demographics USING (port_id)
+    """
+    assert "|ALDORIA,THE|4.384|20.001|helipad|Alder|" in run("sql WAREHOUSE", everything)
+    assert "|us_city_temperature_data|8|1|" in run("extract-temperatures LAKE", *places)
+
+    (folder / "months" / "july.sas7bdat").write_bytes(june_file("AAA")[:-1])
+    with pytest.raises(PySparkException, match="july.sas7bdat: cut short"):
+        run("extract LAKE", *places)
