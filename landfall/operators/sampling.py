@@ -30,6 +30,9 @@ def stratified_sample(
     dropped where they are read, and those as far below it are kept unranked. Should that leave
     a stratum short, the margin is widened, so it affects the cost and never the sample.
     """
+    if one_in < 1 or margin <= 0:
+        raise ValueError("one_in must be at least 1, and the margin above 0")
+    rows = rows.fillna(0, [draw])
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("_size"))
     sizes = materialize(sizes.withColumn("_wanted", F.expr(f"(_size - 1) div {one_in:d} + 1")))
     sized = join_null_safe(rows, broadcast_if_small(sizes), strata)

@@ -54,6 +54,10 @@ class _Layout(NamedTuple):
     def start_of(self, page: int) -> int:
         return self.header_size + page * self.page_size
 
+    def piece(self, content: bytes, first_data_page: int, run: range) -> bytes:
+        metadata = content[: self.start_of(first_data_page)]
+        return metadata + content[self.start_of(run.start) : self.start_of(run.stop)]
+
     def kind_and_records(self, content: bytes, page: int) -> tuple[int, int]:
         at = self.start_of(page) + self.page_header_at
         kind, blocks, metadata_blocks = struct.unpack_from(f"{self.byte_order}3H", content, at)
@@ -71,41 +75,45 @@ def _open(content: bytes, whole: bool = True) -> SAS7BDATReader:
     return SAS7BDATReader(io.BytesIO(content), convert_dates=False, convert_text=False)
 
 
-def _cut(content: bytes, piece_bytes: int) -> Iterator[tuple]:
-    """Put the metadata before each run of data pages. Yields nothing unless the pages add up."""
+def _page_runs(content: bytes, piece_bytes: int) -> list[tuple[range, int, int]]:
+    """Runs of data pages, each with its `skip` and `take`; none unless the file is sound."""
     try:
         declared, layout = _open(content).row_count, _Layout.of(content)
-        pages = [layout.kind_and_records(content, page) for page in range(layout.pages)]
-        kinds, counts = zip(*pages)
+        kinds, counts = zip(*(layout.kind_and_records(content, n) for n in range(layout.pages)))
         first = kinds.index(_DATA_PAGE)
+        data = range(first, first + kinds.count(_DATA_PAGE))
+        in_head, fullest = sum(counts[:first]), max(data, key=counts.__getitem__)
+        # Records have a fixed width, so if the fullest page decodes, all do.
+        trial = layout.piece(content, first, range(fullest, fullest + 1))
+        _open(trial, whole=False).read(in_head + counts[fullest])
     except _DAMAGE:
+        return []
+    if any(kinds[page] != _DATA_PAGE for page in data) or sum(counts[: data.stop]) != declared:
+        return []
+    step, runs = max(piece_bytes // layout.page_size, 1), []
+    for start in range(0, len(data), step):
+        run, skip = data[start : start + step], in_head if start else 0
+        runs.append((run, skip, in_head - skip + sum(counts[run.start : run.stop])))
+    return runs
+
+
+def _pieces(content: bytes, piece_bytes: int) -> Iterator[tuple]:
+    runs = _page_runs(content, piece_bytes) if len(content) > piece_bytes else []
+    if not runs:
+        yield content, 1, 0, None
         return
-    end = first + kinds.count(_DATA_PAGE)
-    if set(kinds[first:end]) != {_DATA_PAGE} or sum(counts[:end]) != declared:
-        return
-    head, in_head = content[: layout.start_of(first)], sum(counts[:first])
-    step, done = max(piece_bytes // layout.page_size, 1), 0
-    for page in range(first, end, step):
-        stop, skip = min(page + step, end), 0 if page == first else in_head
-        take = in_head - skip + sum(counts[page:stop])
-        yield head + content[layout.start_of(page) : layout.start_of(stop)], done + 1, skip, take
-        done += take
+    layout, first_data_page, first_record = _Layout.of(content), runs[0][0].start, 1
+    for run, skip, take in runs:
+        yield layout.piece(content, first_data_page, run), first_record, skip, take
+        first_record += take
 
 
 def cut_files(files: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
     """Yield `PIECES`. Small files stay whole, as do compressed and damaged ones."""
-
-    def piece(*values) -> pa.RecordBatch:
-        return pa.record_batch([[value] for value in values], schema=PIECES)
-
     for batch in files:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            content, was_cut = content.as_py(), False
-            for values in _cut(content, piece_bytes) if len(content) > piece_bytes else ():
-                was_cut = True
-                yield piece(name, *values)
-            if not was_cut:
-                yield piece(name, content, 1, 0, None)
+            for piece in _pieces(content.as_py(), piece_bytes):
+                yield pa.record_batch([[value] for value in (name, *piece)], schema=PIECES)
 
 
 def _variable(values: np.ndarray, kind: pa.DataType, encoding: str) -> pa.Array:

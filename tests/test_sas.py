@@ -69,6 +69,7 @@ def test_a_large_file_is_decoded_in_pieces_by_several_tasks(spark, early, machin
 @pytest.mark.parametrize("piece_bytes", [PAGE_SIZE, 2**20])
 def test_a_damaged_file_gives_a_reason_and_no_records(spark, piece_bytes):
     whole = sas_file({"age": NUMBER}, [(number,) for number in range(2000)])
+    row_width_at = b"\xf7" * 4 + bytes(16)
     # All but the first of these files are deliberately corrupted for the test.
     files = files_of(
         spark,
@@ -77,13 +78,15 @@ def test_a_damaged_file_gives_a_reason_and_no_records(spark, piece_bytes):
         page_missing=whole[:-PAGE_SIZE],
         mid_header=whole[:100],
         scrambled=whole[:1040] + b"\xff" * (len(whole) - 1040),
+        no_columns=whole.replace(b"\xf6" * 4, bytes(4)),
+        wide_rows=whole.replace(row_width_at + b"\x08", row_width_at + b"\x10"),
         text=b"transfer failed",
         nothing=b"",
     )
     decoded = sas.decode_files(files, VARIABLES, piece_bytes=piece_bytes).collect()
     assert Counter(row.file_name for row in decoded if row.record_no) == {"whole": 2000}
     problems = {row.file_name: row.problem for row in decoded if row.problem}
-    assert len(problems) == 6 and problems["page_missing"].startswith("cut short")
+    assert len(problems) == 8 and problems["page_missing"].startswith("cut short")
     assert dict(sas.unreadable_files(files).collect()) == problems
 
 
