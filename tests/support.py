@@ -77,10 +77,13 @@ def _order(row: tuple) -> tuple:
     return tuple(map(rank, row))
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in ascending order, with NaN and then null last."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
+    return sorted(zip(*(column.to_pylist() for column in _fetched(result).columns)), key=_order)
 
 
 def _same(left: object, right: object) -> bool:
@@ -98,9 +101,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    found, wanted = actual.toArrow(), run_sql(sql, folder)
+    found, wanted = _fetched(actual), run_sql(sql, folder)
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types, f"{found.schema} != {wanted.schema}"
     assert_rows(found, rows_of(wanted))

@@ -1,6 +1,7 @@
 """Each ready-made query must return what the SQL beside it states."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,10 +23,24 @@ QUERIES = [
 every_input = pytest.mark.parametrize("inputs", ["delivered", "awkward", "empty"])
 
 
+@pytest.fixture(scope="module")
+def answers(spark, folders, request):
+    """The coming results of the selected cases. Small jobs mostly wait, so a few run at a time."""
+    selected = [item for item in request.session.items if "answers" in item.fixturenames]
+    cases = [(item.callspec.params["query"], item.callspec.params["inputs"]) for item in selected]
+
+    def answer(query, inputs):
+        return query(spark, folders[inputs]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(answer, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @every_input
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, folders, query, inputs):
-    assert_matches_sql(query(spark, folders[inputs]), sql_of(query), folders[inputs])
+def test_query_matches_its_sql(answers, folders, query, inputs):
+    assert_matches_sql(answers[query, inputs].result(), sql_of(query), folders[inputs])
 
 
 @every_input
