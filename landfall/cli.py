@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.analytics.reports import MONTHLY_REPORTS
@@ -20,7 +21,7 @@ from landfall.plans.model import STATIC_STAGING
 from landfall.plans.star import StoredStar
 from landfall.plans.warehouse import COUNTRY_KEYS, Warehouse, table_sizes
 from landfall.quality import constraints
-from landfall.quality.checks import CheckFailed
+from landfall.quality.checks import CheckFailed, require_passed
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import build_session
 from landfall.sources import sas, staging
@@ -176,10 +177,11 @@ def load_day(options: Options) -> None:
 
 @_command("first", "last", *_LOAD)
 def backfill(options: Options) -> None:
-    """Load a range of lake days in one pass."""
+    """Load a range of lake days in one pass, then fail if any of them was empty."""
     period = Period(options.first, options.last)
     days = loading.backfill(options.open_lake(), options.open_warehouse(), period)
     options.show(days.orderBy("run_date"))
+    require_passed(days.select("run_date", "passed"), "every day has arrivals")
 
 
 @_command(*_LOAD)
@@ -260,7 +262,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
         return 1
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"landfall: {error}", file=sys.stderr)
         return 2
     return 0

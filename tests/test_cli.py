@@ -44,7 +44,9 @@ def test_step_by_step(run):
     assert "|staging_ports|3|1|" in run("bootstrap INPUTS LAKE WAREHOUSE")
     run("load-day 2016-05-01 LAKE WAREHOUSE")
     assert "checkfailed" in run("load-day 2016-05-03 LAKE WAREHOUSE", exit_code=1)
-    assert "|2016-05-02|1|1|0|" in run("backfill 2016-05-02 2016-05-03 LAKE WAREHOUSE")
+    days = run("backfill 2016-05-02 2016-05-03 LAKE WAREHOUSE", exit_code=1)
+    assert "|2016-05-02|1|1|0|" in days and "run_date=2016-05-03,passed=False" in days
+    assert "UNRESOLVED_COLUMN" in run("sql WAREHOUSE", "SELECT nope FROM dim_time", exit_code=2)
     assert "loaded1partitions" in run("catch-up LAKE WAREHOUSE")
     assert "|ALDORIA|4|" in run("report top_countries WAREHOUSE --month 2016-05")
     assert "|fact_immigration|4|0|0|0|0|true|" in run("audit WAREHOUSE")
