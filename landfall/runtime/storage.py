@@ -21,6 +21,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(target))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match the glob `pattern`, in order."""
+    file_system, target = resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(target) or [])
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, target = resolve(spark, path)
@@ -31,3 +37,13 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     file_system, target = resolve(spark, path)
     file_system.createNewFile(target)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if one is there already."""
+    file_system, target = resolve(spark, path)
+    stream = file_system.create(target, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
