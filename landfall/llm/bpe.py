@@ -11,7 +11,6 @@ decode to nothing. An empty table gives an empty result, and other columns play
 
 import json
 import re
-from array import array
 from functools import partial
 
 import numpy as np
@@ -22,15 +21,11 @@ from tokenizers import Tokenizer
 
 from landfall.llm import buffers, documents
 from landfall.llm.backtracking import BacktrackingEncoder
-from landfall.llm.pieces import ID_TYPE, PieceEncoder, steps_of
+from landfall.llm.pieces import ID_TYPE, LETTER_OF_BYTE, PieceEncoder, steps_of
 from landfall.llm.tokenizer_files import TokenizerFile
 from landfall.runtime.tasks import Batches, map_batches
 
-# Byte-level vocabularies spell a printable byte as itself, and the others as U+0100 and onwards.
-_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_BYTE_OF_LETTER = {chr(byte): byte for byte in range(256) if byte not in _UNPRINTABLE} | {
-    chr(256 + place): byte for place, byte in enumerate(_UNPRINTABLE)
-}
+_BYTE_OF_LETTER = {letter: byte for byte, letter in enumerate(LETTER_OF_BYTE)}
 # A letter that ends a word is another token, so it is moved this far, out of that alphabet.
 _WORD_END_SHIFT = 0x200
 
@@ -83,7 +78,7 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(map(re.escape, self._added), key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._pieces = PieceEncoder(spec, partial(map, self._encode_piece))
+        self._pieces = PieceEncoder(spec, self._encode_word, self._encode_text)
 
         # Without a decoder, tokens are spelt as in the vocabulary, with blanks between them.
         self._gap = b"" if spec.get("decoder") else b" "
@@ -104,15 +99,18 @@ class Codec:
         texts = buffers.binaries(data, ends[offsets])
         return [text.as_py().removesuffix(self._gap).decode(errors="replace") for text in texts]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = array("i")
-        for part in self._around_added.split(piece):
+    def _encode_text(self, text: str) -> list[int]:
+        ids = []
+        for part in self._around_added.split(text):
             if part in self._added:
                 ids.append(self._added[part])
                 continue
             for word, _ in self._split(self._normalize(part)):
-                ids.extend(self._words.encode(word[:-1] + self._last(word[-1])))
-        return ids.tobytes()
+                ids += self._encode_word(word)
+        return ids
+
+    def _encode_word(self, word: str) -> list[int]:
+        return self._words.encode(word[:-1] + self._last(word[-1]))
 
     def _last(self, letter: str) -> str:
         return chr(ord(letter) + self._shift)

@@ -5,8 +5,11 @@ places where the tokenizer is sure to split it too, the ids of the pieces, end t
 the ids of the text. Most pieces have been seen before, so few reach the tokenizer at all.
 """
 
+import re
 import string
-from collections.abc import Callable, Iterable, Mapping
+from array import array
+from codecs import charmap_decode
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,14 @@ from landfall.llm import buffers
 ID_TYPE = np.dtype("<i4")
 CACHE_BYTES = 96 * 1024 * 1024
 
+# Byte-level vocabularies spell a printable byte as itself, and the others as U+0100 and onwards.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+LETTER_OF_BYTE = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
+# A piece that is sure to be one word, whatever version of Unicode a tokenizer was built with.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # What Python spends on a cache entry, besides the bytes of its piece and its ids.
 _ENTRY_BYTES = 130
 # The steps of a tokenizer file that are known to respect the cuts made here.
@@ -73,19 +84,26 @@ def _splits_into_words(spec: Mapping) -> bool:
 
 
 class PieceEncoder:
-    """Encodes texts with `encode_pieces`, which gives the packed ids of each piece it is passed."""
+    """Encodes texts for the tokenizer file `spec`, given two ways to encode a new piece.
+
+    `encode_word` gets a single word, normalised and spelt in the vocabulary's letters, and
+    `encode_text` gets any other piece as it stands.
+    """
 
     def __init__(
         self,
         spec: Mapping,
-        encode_pieces: Callable[[list[str]], Iterable[bytes]],
+        encode_word: Callable[[str], list[int]],
+        encode_text: Callable[[str], list[int]],
         cache_bytes: int = CACHE_BYTES,
     ):
+        self._encode_word, self._encode_text = encode_word, encode_text
         self._cuts = safe_cuts(spec).ravel()
-        self._encode_pieces = encode_pieces
-        self._cache_bytes = cache_bytes
+        self._knows_words = _splits_into_words(spec)
+        self._lowers = {"type": "Lowercase"} in steps_of(spec, "normalizer")
+        self._drops_blanks = _SAFE_SPLIT in steps_of(spec, "pre_tokenizer")
         self._known: dict[bytes, bytes] = {}
-        self._used_bytes = 0
+        self._used_bytes, self._cache_bytes = 0, cache_bytes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 `texts` end to end, and the offsets that bound each text's."""
@@ -95,20 +113,28 @@ class PieceEncoder:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         pieces, places = buffers.distinct(buffers.binaries(data, bounds))
-        packed, ends = buffers.flatten(pa.array(self._ids_of(pieces), pa.large_binary()).take(places))
+        ids_of_piece = pa.array(self._ids_of(pieces), pa.large_binary())
+        packed, ends = buffers.flatten(ids_of_piece.take(places))
         return packed.view(ID_TYPE), ends[np.searchsorted(bounds, offsets)] // ID_TYPE.itemsize
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
         if self._used_bytes > self._cache_bytes:
             self._forget_newer_half()
         found = list(map(self._known.get, pieces))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        texts = [pieces[place].decode(errors="replace") for place in places]
-        for place, ids in zip(places, self._encode_pieces(texts), strict=True):
-            found[place] = self._known[pieces[place]] = ids
-            self._used_bytes += _ENTRY_BYTES + len(pieces[place]) + len(ids)
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            piece = pieces[place]
+            found[place] = self._known[piece] = ids = array("i", self._encode(piece)).tobytes()
+            self._used_bytes += _ENTRY_BYTES + len(piece) + len(ids)
         return found
 
+    def _encode(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        if not (self._knows_words and _PLAIN_WORD.fullmatch(text)):
+            return self._encode_text(text)
+        text = text.lower() if self._lowers else text
+        text = text.lstrip() if self._drops_blanks else text
+        return self._encode_word(charmap_decode(text.encode(), "strict", LETTER_OF_BYTE)[0])
+
     def _forget_newer_half(self) -> None:
         """Frequent pieces tend to be met early, so the older entries are the ones to keep."""
         while self._used_bytes > self._cache_bytes // 2:

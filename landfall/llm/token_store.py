@@ -12,8 +12,6 @@ empty store, and other columns play no part.
 """
 
 import json
-from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,7 +30,6 @@ from landfall.runtime.tasks import Batches, map_batches
 
 _TOKENS = "part int, doc_id long, offset long, n_tokens long, token_ids array<int>"
 _PARTS = "part int, first_token long, tokens long"
-_PIECES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -140,14 +137,12 @@ def library_encoder(content: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(pieces), _PIECES_AT_ONCE):
-            some = pieces[first : first + _PIECES_AT_ONCE]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
-
-    return PieceEncoder(json.loads(content), encode_pieces)
+    tokenize = tokenizer.model.tokenize
+    return PieceEncoder(
+        json.loads(content),
+        lambda word: [token.id for token in tokenize(word)],
+        lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+    )
 
 
 def _encode_part(batches: Batches, file: TokenizerFile, end_id: int) -> Batches:
