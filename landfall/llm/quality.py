@@ -94,10 +94,11 @@ def sample_size(weighed: DataFrame, labels: DataFrame) -> int:
     most = max(gains)
     if most == 0:
         return sum(row.rows for row in bins)
-    # The bound lies halfway between the last bin worth dropping and the next with a good label.
+    # The bound lies between the last bin worth dropping and the next with a good label. It keeps
+    # nearer to the first, since good documents that the target model has not seen weigh less.
     dropped = gains.index(most)
     next_good = next((row for row in bins[dropped:] if row.gain < 0), bins[dropped - 1])
-    bound = (bins[dropped - 1].bin + next_good.bin) / 2
+    bound = (3 * bins[dropped - 1].bin + next_good.bin) / 4
     return sum(row.rows for row in bins if row.bin > bound)
 
 
