@@ -34,14 +34,18 @@ QUARANTINE = TableSpec(
 )
 STATUS_OK = "ok"
 
+_READERS_FOR_ONE_FILE = 16
+
 
 def to_lake(raw: DataFrame, lake: Lake, checkpoint: str) -> DataStreamWriter:
     """Clean arrivals and append them to the lake. The sink's commit log admits each batch once.
 
-    Each task writes the days that it reads. Gathering them first would make fewer files, but a
-    stream cannot split a hot day again.
+    The rows of a day are gathered from a fixed number of reading tasks into one file. That keeps
+    the files few, and still splits a hot day, which a stream could not do after the shuffle.
     """
-    writer = clean(raw).writeStream.format("parquet").partitionBy(*DAY_PARTITION)
+    readers = F.floor(F.spark_partition_id() / _READERS_FOR_ONE_FILE)
+    gathered = clean(raw, readers.alias("readers")).repartition(*DAY_PARTITION, "readers")
+    writer = gathered.drop("readers").writeStream.format("parquet").partitionBy(*DAY_PARTITION)
     return writer.options(path=lake.arrivals.path, checkpointLocation=checkpoint)
 
 

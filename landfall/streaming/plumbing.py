@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from landfall.runtime import storage
 from landfall.sources.tables import Table
 
+# Spark skips a file that was modified this long before the newest. No timestamp is that old.
+_ANY_AGE = f"{2**62}ms"
+
 
 def read_landing(
     spark: SparkSession,
@@ -21,8 +24,7 @@ def read_landing(
 
     A file that vanishes before it is read fails the stream, unless `skip_missing` is set.
     """
-    # By default Spark would skip a file that lands with a modification time over a week old.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     reader = reader.option("ignoreMissingFiles", skip_missing)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ from landfall.streaming import arrivals, temperatures
 from landfall.streaming.plumbing import drain, read_landing
 from landfall.streaming.warehouse import follow_lake
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, fail_once, rows_of, write_rows
+from tests.support import assert_rows, data_files, fail_once, rows_of, write_rows
 
 
 class Landing:
@@ -188,12 +189,19 @@ def test_a_running_stream_picks_up_a_lake_that_starts_empty(spark, inputs, batch
     assert warehouse.facts.read().count() == batch.where("reason IS NULL").count()
 
 
-def test_a_file_that_lands_with_an_old_timestamp_still_counts(spark, raw, tmp_path):
+def test_files_that_land_with_old_timestamps_still_count(spark, raw, tmp_path):
     lake, checkpoint = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "checkpoint")
-    raw.land(0, 1)
-    drain(arrivals.to_lake(raw.stream(), lake, checkpoint))
-    raw.land(2)
-    last_year = time.time() - 365 * 24 * 3600
-    os.utime(raw.folder / "2.parquet", (last_year, last_year))
-    drain(arrivals.to_lake(raw.stream(), lake, checkpoint))
+    for part, modified in enumerate([time.time(), datetime(2016, 6, 1).timestamp(), 0]):
+        raw.land(part)
+        os.utime(raw.folder / f"{part}.parquet", (modified, modified))
+        drain(arrivals.to_lake(raw.stream(), lake, checkpoint))
     assert lake.arrivals.read().count() == len(raw.rows)
+
+
+def test_a_batch_of_several_files_gives_each_day_one(spark, raw, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    raw.land(0, 1, 2)
+    stream = read_landing(spark, str(raw.folder), raw.schema)
+    drain(arrivals.to_lake(stream, lake, str(tmp_path / "checkpoint")))
+    files = data_files(lake.arrivals.path)
+    assert len(files) == len({Path(file).parent for file in files})
