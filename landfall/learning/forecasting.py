@@ -1,9 +1,9 @@
 """Forecasting each port's daily arrivals."""
 
+import logging
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +11,13 @@ from landfall.analytics.common import count_arrivals
 from landfall.learning import seasonal_fit
 from landfall.operators.joins import join_lookup
 from landfall.periods import Period
-from landfall.runtime.scratch import materialize
-from landfall.schemas import DOUBLE, INT, TEXT, schema_of
+from landfall.runtime.scratch import materialize, materialize_counted
+from landfall.runtime.tasks import ship_package
+from landfall.schemas import BOOLEAN, DOUBLE, INT, TEXT, schema_of
 
-cloudpickle.register_pickle_by_value(seasonal_fit)
+log = logging.getLogger(__name__)
+
+_FORECASTS = schema_of(port_code=TEXT, day=INT, forecast=DOUBLE, converged=BOOLEAN)
 
 
 def forecast_ports(
@@ -24,7 +27,8 @@ def forecast_ports(
 
     Each port gets a Poisson regression on yearly and half-yearly waves, on top of the weekday
     shape of all ports. Its terms are drawn towards zero, so a quiet port is forecast close to its
-    mean. A port's group holds one row for each day, however busy the port is.
+    mean. A fixed cycle in what remains is carried forward. A port whose fit has not `converged` is
+    logged and gets its mean level. A port's group holds one row for each day, however busy it is.
     """
     span = Period(history.first, history.last + timedelta(horizon))
     dated = arrivals.where(span.holds_day_number(F.col("arrdate")))
@@ -39,12 +43,18 @@ def forecast_ports(
 
     cores = daily.sparkSession.sparkContext.defaultParallelism
     by_port = past.repartition(cores, "port_code").groupBy("port_code")
-    forecasts = by_port.applyInArrow(fit, schema_of(port_code=TEXT, day=INT, forecast=DOUBLE))
+    ship_package(daily.sparkSession)
+    forecasts, unsettled = materialize_counted(
+        by_port.applyInArrow(fit, _FORECASTS), condition=~F.col("converged")
+    )
+    if unsettled:
+        log.warning("the seasonal fit of %d ports did not converge", unsettled // horizon)
     return forecasts.join(daily, ["port_code", "day"], "left").select(
         "port_code",
         F.date_add(F.lit(history.first), "day").alias("forecast_date"),
         F.coalesce("arrivals", F.lit(0)).alias("actual"),
         "forecast",
+        "converged",
     )
 
 

@@ -28,7 +28,8 @@ def forecast_port_arrivals(
 ) -> DataFrame:
     """Each port's forecast for the days after `history`, beside what came."""
     ports = Inputs(spark, data_dir).read("ports")
-    return forecasting.forecast_ports(_arrivals(spark, data_dir), ports, history, horizon)
+    forecasts = forecasting.forecast_ports(_arrivals(spark, data_dir), ports, history, horizon)
+    return forecasts.drop("converged")
 
 
 def predict_stay_length(

@@ -1,8 +1,4 @@
-"""The step inside a task that fits one port's daily counts.
-
-This module imports nothing from the library, so that it can be sent to executors on which the
-library is not installed.
-"""
+"""The step inside a task that fits one port's daily counts."""
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +8,9 @@ _DAYS_IN_YEAR = 365.25
 _SPREADS = np.array([np.inf, 0.35, 0.35, 0.15, 0.15, *[0.05] * 7])
 # A port opened late if this many arrivals were to be expected before its first one.
 _SILENCE = 6
-_NEWTON_STEPS = 25
+_NEWTON_STEPS = 100
+# A schedule counts if it has been seen this many times and explains this share of what is left.
+_SCHEDULE_CYCLES, _SCHEDULE_SHARE = 4, 0.5
 
 
 def _design(days: np.ndarray) -> np.ndarray:
@@ -27,24 +25,55 @@ def _opening_day(counts: np.ndarray) -> int:
     return first if first * later_rate > _SILENCE else 0
 
 
-def _without_spikes(counts: np.ndarray) -> np.ndarray:
-    """Level days far above the port's busy ones, such as a record that was filed many times."""
-    return np.minimum(counts, 2 * np.quantile(counts, 0.95, method="lower") + 3)
+def _without_a_lone_spike(counts: np.ndarray) -> np.ndarray:
+    """Lower a day that is over twice as busy as any other, as when a record is filed many times.
+
+    Bursts that recur keep their size, and so does a port's only day with traffic.
+    """
+    runner_up = np.sort(counts)[-2:][0]
+    return np.minimum(counts, 2 * runner_up) if runner_up else counts
 
 
-def _poisson_fit(design: np.ndarray, counts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+def _poisson_fit(
+    design: np.ndarray, counts: np.ndarray, exposure: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """The weights, and whether they converged. If not, they are those of a constant level."""
     penalty = np.diag(_SPREADS**-2)
-    weights = np.zeros(design.shape[1])
-    weights[0] = np.log(counts.sum() / exposure.sum())
+    weights = level_only = np.eye(design.shape[1])[0] * np.log(counts.sum() / exposure.sum())
     for _ in range(_NEWTON_STEPS):
         expected = exposure * np.exp(design @ weights)
         gradient = design.T @ (counts - expected) - penalty @ weights
         step = np.linalg.solve((design.T * expected) @ design + penalty, gradient)
         size = np.abs(step).max()
-        weights += step / max(size, 1)
+        weights = weights + step / max(size, 1)
         if size < 1e-6:
-            break
-    return weights
+            return weights, True
+    return level_only, False
+
+
+def _quasi_poisson_fit(
+    design: np.ndarray, counts: np.ndarray, exposure: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Travellers who come in groups are less evidence for a season than as many who come alone."""
+    expected = exposure * np.exp(design @ _poisson_fit(design, counts, exposure)[0])
+    group_size = max(((counts - expected) ** 2).sum() / expected.sum(), 1)
+    return _poisson_fit(design, counts / group_size, exposure / group_size)
+
+
+def _schedule(residuals: np.ndarray, horizon: int) -> np.ndarray:
+    """What a cycle, such as a ship that calls every so many days, adds to each coming day.
+
+    Each length is judged by predicting every day from the other days of its phase.
+    """
+    days = np.arange(len(residuals) + horizon)
+    best, least_error = np.zeros(horizon), (1 - _SCHEDULE_SHARE) * (residuals**2).sum()
+    for length in range(2, len(residuals) // _SCHEDULE_CYCLES + 1):
+        phases, coming = np.split(days % length, [len(residuals)])
+        sums, sizes = np.bincount(phases, residuals), np.bincount(phases)
+        error = ((residuals - (sums[phases] - residuals) / (sizes[phases] - 1)) ** 2).sum()
+        if error < least_error:
+            best, least_error = (sums / sizes)[coming], error
+    return best
 
 
 def forecast_port(
@@ -56,14 +85,15 @@ def forecast_port(
     days = np.arange(history + horizon)
     design, exposure = _design(days), np.array(weekday_shape)[days % 7]
     known, coming = slice(_opening_day(counts), history), slice(history, None)
-    usual = _without_spikes(counts[known])
-    weights = _poisson_fit(design[known], usual, exposure[known])
-    # Waves fitted to a short history can swing widely, so no day may beat twice the port's record.
-    level = np.minimum(design[coming] @ weights, np.log(2 * usual.max() / exposure[coming]))
+    usual = _without_a_lone_spike(counts[known])
+    weights, converged = _quasi_poisson_fit(design[known], usual, exposure[known])
+    fitted = exposure * np.exp(design @ weights)
+    forecast = fitted[coming] + _schedule(usual - fitted[known], horizon)
     return pa.table(
         {
             "port_code": pa.repeat(port["port_code"][0], horizon),
             "day": days[coming].astype("int32"),
-            "forecast": exposure[coming] * np.exp(level),
+            "forecast": np.maximum(forecast, 0),
+            "converged": np.full(horizon, converged),
         }
     )

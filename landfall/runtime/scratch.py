@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.runtime import storage
 from landfall.runtime.concurrency import run_together
@@ -62,6 +63,15 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(
+    rows: DataFrame, folder: str | None = None, condition: Column | bool = True
+) -> tuple[DataFrame, int]:
+    """`materialize`, counting on the way the rows that meet `condition`."""
+    observation = Observation()
+    counted = rows.observe(observation, F.count_if(F.lit(condition)).alias("rows"))
+    return materialize(counted, folder), observation.get["rows"]
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` several frames side by side."""
     return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])

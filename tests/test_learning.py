@@ -7,10 +7,11 @@ from datetime import date
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from landfall.functions.dates import day_number_of
-from landfall.learning import queries
+from landfall.learning import queries, seasonal_fit
 from landfall.periods import Period
 from tests.support import arrival, data_dir, rows_of, run_sql, write_inputs
 
@@ -61,6 +62,35 @@ def test_one_record_filed_many_times_does_not_become_a_season(spark, tmp_path):
     assert forecasts == pytest.approx([10] * 28, abs=1)
 
 
+def fitted(arrivals: dict[int, int]) -> pa.Table:
+    days, counts = zip(*arrivals.items())
+    port = {"port_code": ["A"] * len(days), "day": days, "arrivals": counts}
+    return seasonal_fit.forecast_port(pa.table(port), [1.0] * 7, history=338, horizon=28)
+
+
+@pytest.mark.parametrize("first", [0, 9, 22])
+@pytest.mark.parametrize("size", [30, 1000, 300_000])
+def test_scheduled_bursts_are_forecast_better_than_by_the_mean(first, size):
+    bursts = range(first, 338, 23)
+    forecast = fitted(dict.fromkeys(bursts, size))["forecast"].to_numpy()
+    actual = size * (np.arange(338, 366) % 23 == first)
+    assert sum((forecast - actual) ** 2) < 0.1 * sum((size * len(bursts) / 338 - actual) ** 2)
+
+
+def test_irregular_bursts_keep_their_volume_at_any_scale():
+    days = random.Random(6).sample(range(338), 12)
+    few, many = (fitted(dict.fromkeys(days, size))["forecast"].to_numpy() for size in (30, 3000))
+    assert many == pytest.approx(100 * few, rel=0.1)
+    assert many.mean() == pytest.approx(12 * 3000 / 338, rel=0.5)
+
+
+def test_a_fit_that_does_not_converge_says_so(monkeypatch):
+    rising = {day: 1 + day for day in range(338)}
+    assert all(fitted(rising)["converged"].to_pylist())
+    monkeypatch.setattr(seasonal_fit, "_NEWTON_STEPS", 1)
+    assert not any(fitted(rising)["converged"].to_pylist())
+
+
 @both_scales
 def test_predicted_stays_beat_the_overall_median(spark, scale):
     median_sql = f"""
