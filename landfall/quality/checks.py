@@ -1,14 +1,16 @@
 """Checks that apply to any table."""
 
 import logging
+import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.errors import PySparkException
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from landfall.operators.shaping import literal_frame, require_columns
@@ -51,26 +53,51 @@ def run_scalar_checks(
     tables: Mapping[str, DataFrame] | None = None,
     observed_type: DataType = BIGINT,
 ) -> DataFrame:
-    """One row for each check: `check_name`, the `observed` cell, and whether it `passed`.
+    """One row for each check: `check_name`, the `observed` cell, `passed`, and any `remark`.
 
-    A query binds `parameters` as `:name` and may name `tables` as `{name}`, or any view. A query
-    that is invalid, or gives no row, no column or a null, fails its check and hides no other.
+    A query binds `parameters` as `:name` and may name `tables` as `{name}`, or any view. The
+    condition gets the cell as it is, a null as `None`. A cell that `observed_type` cannot hold
+    exactly is given in the remark instead. A query or condition that raises, and a result without
+    a row or a column, fail their own check and hide no other.
     """
 
     def outcome(check: ScalarCheck) -> tuple:
+        observed = None
         try:
-            row = spark.sql(check.query, dict(parameters or {}), **(tables or {})).first()
-        except PySparkException as error:
-            log.error("the query of %s failed: %s", check.name, error)
-            row = None
-        observed = row[0] if row else None
-        return check.name, observed, observed is not None and bool(check.condition(observed))
+            row = _bound_query(spark, check.query, parameters or {}, tables or {}).first()
+            if not row:
+                return check.name, None, False, "the query gave no cell"
+            observed = _exactly_as(row[0], observed_type)
+            remark = f"the cell is {row[0]}" if observed is None and row[0] is not None else None
+            return check.name, observed, bool(check.condition(row[0])), remark
+        except Exception as error:
+            log.error("the check %s raised: %s", check.name, error)
+            return check.name, observed, False, f"{type(error).__name__}: {error}".splitlines()[0]
 
     outcomes = run_together(spark, [partial(outcome, check) for check in checks])
-    schema = schema_of(check_name=TEXT, observed=observed_type, passed=BOOLEAN)
+    schema = schema_of(check_name=TEXT, observed=observed_type, passed=BOOLEAN, remark=TEXT)
     return literal_frame(spark, outcomes, schema)
 
 
+def _bound_query(
+    spark: SparkSession, query: str, parameters: Mapping, tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Braces that name none of `tables` belong to the SQL, and are doubled so that they stay."""
+    named = {name: rows for name, rows in tables.items() if f"{{{name}}}" in query}
+    if named:
+        table_or_brace = rf"\{{(?:{'|'.join(map(re.escape, named))})\}}|([{{}}])"
+        query = re.sub(table_or_brace, lambda found: found[0] + (found[1] or ""), query)
+    return spark.sql(query, dict(parameters), **named)
+
+
+def _exactly_as(cell: Any, kind: DataType) -> Any:
+    try:
+        converted = pa.scalar(cell).cast(to_arrow_type(kind)).as_py()
+    except pa.ArrowException:
+        return None
+    return converted if converted == cell else None
+
+
 def total(value: Column) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))
@@ -80,10 +107,10 @@ def _passes_at_zero(results: DataFrame) -> DataFrame:
     return results.withColumn("passed", F.col("observed") == 0)
 
 
-def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _key_counts(rows: DataFrame, key: Sequence[str], repeats: str | None = None) -> DataFrame:
     for name in key:
         rows = rows.where(F.col(name).isNotNull())
-    return rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    return rows.groupBy(*key).agg(F.sum(repeats or F.lit(1)).alias("_rows"))
 
 
 def check_unique(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,17 +129,22 @@ def check_unique(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def check_foreign_key(
-    name: str, child: DataFrame, parent: DataFrame, on: Mapping[str, str]
+    name: str,
+    child: DataFrame,
+    parent: DataFrame,
+    on: Mapping[str, str],
+    repeats: str | None = None,
 ) -> DataFrame:
     """Count the rows of `child`, and their distinct keys, that have no row in `parent`.
 
     `on` maps child columns to parent columns. A key with a null refers to nothing and is not
-    checked. Keys are counted before the join, so a hot key meets its parent only once.
+    checked. Keys are counted before the join, so a hot key meets its parent only once. If `child`
+    is counted already, `repeats` names the column that tells for how many rows each stands.
     """
     parents = parent.select(*on.values()).toDF(*on).distinct().withColumn("_found", F.lit(True))
     orphaned = F.col("_found").isNull()
     return _passes_at_zero(
-        _key_counts(child, list(on))
+        _key_counts(child, list(on), repeats)
         .join(parents, list(on), "left")
         .select(
             F.lit(name).alias("check_name"),

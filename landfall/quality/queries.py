@@ -17,6 +17,7 @@ from landfall.plans.star import DerivedStar
 from landfall.quality import arrivals, checks, lookups, repairs
 from landfall.quality.checks import ScalarCheck
 from landfall.quality.constraints import audit
+from landfall.runtime.scratch import materialize
 from landfall.sources.inputs import Inputs
 
 CANDIDATE_KEYS = (
@@ -67,7 +68,8 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_scalar(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Four checks written as SQL, of which the last shows that a query without rows fails."""
     tables = {"arrivals": _cleaned(spark, data_dir), "ports": Inputs(spark, data_dir).read("ports")}
-    return checks.run_scalar_checks(spark, SCALAR_CHECKS, {"run_date": run_date}, tables)
+    outcomes = checks.run_scalar_checks(spark, SCALAR_CHECKS, {"run_date": run_date}, tables)
+    return outcomes.drop("remark")
 
 
 def check_not_empty(spark: SparkSession, data_dir: str, period: Period = WHOLE_YEAR) -> DataFrame:
@@ -90,9 +92,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {name for table, _, parent, _ in CODED_COLUMNS for name in (table, parent)}
     tables = {name: inputs.read(name) for name in names}
     as_text = {name: code_text(F.col(name)) for name in ("i94cit", "i94res")}
-    tables["raw_arrivals"] = tables["raw_arrivals"].withColumns(as_text)
+    coded = [column for table, column, *_ in CODED_COLUMNS if table == "raw_arrivals"]
+    by_code = tables["raw_arrivals"].withColumns(as_text).groupingSets([[c] for c in coded], *coded)
+    counted = {name: rows.withColumn("count", F.lit(1)) for name, rows in tables.items()}
+    counted["raw_arrivals"] = materialize(by_code.count())
     return union_all(
-        checks.check_foreign_key(f"{table}.{column}", tables[table], tables[parent], {column: key})
+        checks.check_foreign_key(
+            f"{table}.{column}", counted[table], tables[parent], {column: key}, "count"
+        )
         for table, column, parent, key in CODED_COLUMNS
     )
 

@@ -74,7 +74,33 @@ def test_one_failing_scalar_check_hides_no_other(spark):
         {"days": frame(spark, "day date", [(date(2016, 5, 1),), (date(2016, 5, 2),)])},
     )
     unanswered = [(name, None, False) for name in ("no_rows", "no_columns", "null", "invalid")]
-    assert_rows(results, [("bound", 1, True), ("zero", 0, False), *unanswered])
+    assert_rows(results.drop("remark"), [("bound", 1, True), ("zero", 0, False), *unanswered])
+
+
+def test_scalar_checks_take_any_query_cell_and_condition(spark):
+    cases = {
+        "good": ("SELECT count(*) FROM {codes}", lambda cell: cell == 2),
+        "braces": ("SELECT count_if(code RLIKE '^[0-9]{8}$') FROM {codes}", lambda cell: cell == 1),
+        "only_braces": ("SELECT length('{}{other}')", lambda cell: cell == 9),
+        "raising": ("SELECT 0", lambda cell: 1 / cell),
+        "null": ("SELECT max(1) FROM {codes} WHERE false", lambda cell: cell is None),
+        "fraction": ("SELECT 0.97D", lambda cell: cell > 0.95),
+        "whole": ("SELECT 3.0", lambda cell: cell == 3),
+        "date": ("SELECT DATE '2016-05-01'", lambda cell: cell.year == 2015),
+    }
+    tables = {"codes": frame(spark, "code string", [("20160501",), ("OPEN",)])}
+    scalar_checks = [ScalarCheck(name, *case) for name, case in cases.items()]
+    expected = [
+        ("good", 2, True, None),
+        ("braces", 1, True, None),
+        ("only_braces", 9, True, None),
+        ("raising", 0, False, "ZeroDivisionError: division by zero"),
+        ("null", None, True, None),
+        ("fraction", None, True, "the cell is 0.97"),
+        ("whole", 3, True, None),
+        ("date", None, False, "the cell is 2016-05-01"),
+    ]
+    assert_rows(checks.run_scalar_checks(spark, scalar_checks, tables=tables), expected)
 
 
 def test_composite_foreign_keys_ignore_nulls_and_repeated_parents(spark):
