@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load has more stages than the default cache holds, so each day would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Few rows can still make hundreds of files, which one task would have to create in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
 

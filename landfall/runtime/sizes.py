@@ -1,51 +1,14 @@
-"""What Spark knows about the size of a frame without running it, and task layouts built on that."""
+"""What Spark knows about the size of a frame, and of the cluster, without running anything."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-# How many times larger than on disk rows are assumed to be in a shuffle.
-_COMPRESSION = 4
-
-
-def _bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate. It starts from the stored files and assumes the worst of a join."""
-    return _bytes(rows._jdf.queryExecution().optimizedPlan())
-
-
-def source_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that `rows` is computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(leaves.apply(index)) for index in range(leaves.size()))
-
-
-def _setting_bytes(spark: SparkSession, name: str) -> int:
-    size = spark.conf.get(name)
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
-
-
-def balance(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle `rows` into even tasks, keeping a key together unless it is too large for one.
-
-    That is a rebalance, except for an input so small that no key can be too large. A rebalance
-    would merge it into a single task, which then creates or decodes hundreds of files in turn.
-    """
-    spark = rows.sparkSession
-    task_bytes = _setting_bytes(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    if source_bytes(rows) * _COMPRESSION <= task_bytes:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
-    return rows.hint("rebalance", *keys)
-
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan by `keys` if it is too small to keep half the cores busy.
 
-    Meant for rows that cost far more to process than to move. A large scan is left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    smallest_split = _setting_bytes(rows.sparkSession, "spark.sql.files.openCostInBytes")
-    if 2 * source_bytes(rows) >= cores * smallest_split:
-        return rows
-    return rows.repartition(cores, *keys)
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to deal rows that cost far more to process than their size suggests."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

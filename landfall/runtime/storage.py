@@ -47,3 +47,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file another path on the same file system, creating the folders that it needs."""
+    file_system, source = resolve(spark, path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(destination)
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"{path} could not be moved to {destination}")

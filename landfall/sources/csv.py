@@ -2,6 +2,8 @@
 
 import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,9 +29,10 @@ def read_with_header(
 
     Columns are text unless `infer_types` is set, which costs one more pass over all values.
     `multi_line` allows line ends inside quotes, at the price of one task for each file.
-    Files whose headers disagree fail the read.
+    Files whose headers disagree fail the read, as does a line with another number of fields.
     """
-    return spark.read.csv(
+    # With column pruning, the parser would not count the fields that a job does not use.
+    return spark.read.option("columnPruning", False).csv(
         path,
         header=True,
         enforceSchema=False,
@@ -37,4 +40,16 @@ def read_with_header(
         sep=delimiter,
         escape='"',
         multiLine=multi_line,
+        mode="FAILFAST",
     )
+
+
+def require_whole_lines(rows: DataFrame, path: str) -> None:
+    """Parse all that `read_with_header` reads, since a later filter could skip a torn line."""
+    try:
+        rows.count()
+    except (Py4JJavaError, PySparkException) as error:
+        torn = re.search("Malformed CSV record: (.*?)(?: SQLSTATE.*)?$", str(error), re.MULTILINE)
+        if not torn:
+            raise
+        raise ValueError(f"{path} has a line with a wrong number of fields: {torn[1]}") from None

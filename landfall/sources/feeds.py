@@ -1,9 +1,9 @@
-"""Strict readers for delivered text files that hold one record on each line.
+"""Strict readers for delivered text files.
 
 Spark's own readers are forgiving: they repair stray quotes, trim numbers and ignore what follows
 a JSON object. A feed must be refused instead, with the line that is wrong. So lines are rows here
 (`file_name`, `line_no`, `line_text`), each checked alone by built-in expressions, and a file of any
-size is spread over many tasks.
+size is spread over many tasks. A record that spans lines is first put together as one such row.
 """
 
 import re
@@ -17,6 +17,7 @@ from landfall.operators.joins import join_lookup
 from landfall.runtime.scratch import materialize
 from landfall.schemas import FILE_LINES, TEXT, schema_of
 
+_LINES_IN_A_RUN = 65_536
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -26,14 +27,18 @@ _STRICT_JSON = {
 
 
 def read_lines(
-    spark: SparkSession, path: str, pattern: str = "*", scratch: str | None = None
+    spark: SparkSession,
+    path: str,
+    pattern: str = "*",
+    scratch: str | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
     """The numbered lines of the files under `path` whose names match the glob `pattern`.
 
     Large files are read in blocks by several tasks. A line's number is its place in its block
     plus the sizes of the file's earlier blocks, so the lines themselves are never sorted.
     """
-    text = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True)
+    text = spark.read.text(path, lineSep=line_end, pathGlobFilter=pattern, recursiveFileLookup=True)
     placed = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -50,6 +55,47 @@ def read_lines(
     return shifted.withColumn("line_no", F.col("place") + F.col("shift")).select(*FILE_LINES.names)
 
 
+def read_quoted_records(
+    spark: SparkSession, path: str, pattern: str = "*", scratch: str | None = None
+) -> DataFrame:
+    """As `read_lines`, but a line break inside quotes is part of its record, exactly as written.
+
+    A record has the number of its first line. A line starts inside quotes if an odd number of
+    quotes precede it in its file. They are counted within runs of lines and then across runs, so
+    a large file is still spread over many tasks. Of a quote that never closes, the line that opens
+    it is returned, to be refused.
+    """
+    text = F.col("line_text")
+    lines = read_lines(spark, path, pattern, scratch, line_end="\n").withColumns(
+        {
+            "run": F.floor(F.col("line_no") / _LINES_IN_A_RUN),
+            "turn": (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2,
+        }
+    )
+    in_file, in_run = Window.partitionBy("file_name"), Window.partitionBy("file_name", "run")
+    runs = lines.groupBy("file_name", "run").agg(F.sum("turn").alias("turns"))
+    runs = runs.withColumns(
+        {
+            "earlier": F.sum("turns").over(in_file.orderBy("run")) - F.col("turns"),
+            "all_turns": F.sum("turns").over(in_file),
+        }
+    )
+    before = F.col("earlier") + F.sum("turn").over(in_run.orderBy("line_no")) - F.col("turn")
+    lines = join_lookup(lines, materialize(runs, scratch), ["file_name", "run"])
+    lines = lines.withColumn("before", before)
+
+    inside = F.col("before") % 2 == 1
+    single = ~inside & (F.col("turn") == 0)
+    never_closed = inside & (F.col("before") == F.col("all_turns"))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    spans = lines.where(~single & ~never_closed).groupBy("file_name", F.floor(F.col("before") / 2))
+    spans = spans.agg(
+        F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("line_text")
+    )
+    records = lines.where(single).select(*FILE_LINES.names).union(spans.select(*FILE_LINES.names))
+    return records.withColumn("line_text", F.regexp_replace(text, r"\r\z", ""))
+
+
 def _once(value: Column) -> Column:
     """Keep the optimizer from copying a costly expression into each filter that uses it."""
     return F.explode(F.array(value))

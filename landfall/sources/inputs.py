@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from landfall import schemas
 from landfall.operators.shaping import conform, require_columns
@@ -55,8 +56,15 @@ class Inputs:
                 return path
         raise FileNotFoundError(f"{name} is not at {' or '.join(paths)}")
 
+    def is_parquet(self, name: str) -> bool:
+        """Whether a dataset is stored as Parquet."""
+        return self._suffix(self.locate(name)) == ".parquet"
+
     def read(self, name: str) -> DataFrame:
-        """A dataset under its declared schema. A column that its files lack reads as null."""
+        """A dataset under its declared schema.
+
+        A column that its files lack is left out, so that a job fails if it uses that column.
+        """
         return self._read(name, needed=())
 
     def read_checked(self, name: str, needed: Sequence[str] | None = None) -> DataFrame:
@@ -75,9 +83,10 @@ class Inputs:
             return self._read_csv_by_header(name, path, needed)
         if suffix == ".csv":
             return self._read_csv_by_position(name, path)
-        if needed:
-            require_columns(self.spark.read.parquet(path), needed, path)
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+        stored = self.spark.read.parquet(path)
+        require_columns(stored, needed, path)
+        schema = _declared_columns(name, stored)
+        return stored if stored.schema == schema else self.spark.read.schema(schema).parquet(path)
 
     def _suffix(self, path: str) -> str:
         if path.endswith(_SUFFIXES):
@@ -95,7 +104,8 @@ class Inputs:
     def _read_csv_by_header(self, name: str, path: str, needed: Sequence[str]) -> DataFrame:
         rows = csv.with_snake_case_names(csv.read_with_header(self.spark, path))
         require_columns(rows, needed, path)
-        return conform(rows, INPUT_SCHEMAS[name])
+        csv.require_whole_lines(rows, path)
+        return conform(rows, _declared_columns(name, rows))
 
     def _read_csv_by_position(self, name: str, path: str) -> DataFrame:
         lines, schema = feeds.read_lines(self.spark, path), INPUT_SCHEMAS[name]
@@ -104,3 +114,8 @@ class Inputs:
         if bad:
             raise ValueError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
         return line_format.records(lines, schema)
+
+
+def _declared_columns(name: str, stored: DataFrame) -> StructType:
+    present = {column.lower() for column in stored.columns}
+    return StructType([field for field in INPUT_SCHEMAS[name] if field.name in present])

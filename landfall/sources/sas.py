@@ -1,34 +1,32 @@
 """Many SAS7BDAT files as one table.
 
-The input is a table of `file_name` and `content`; `read_folder` makes one from stored files.
-Large files are cut into runs of pages, which is cheap, and the pieces are spread over the cluster
-to be decoded, which is not. Spark limits a binary value, and so a file, to 2 GB.
+The input is a table of `file_name` and `content`, where a null `content` says that the name is a
+path to read from; `read_folder` makes such a table. Large files are cut into runs of pages, which
+is cheap, and the pieces are spread over the cluster to be decoded, which is not. Of a stored file
+only paths and byte ranges travel, so it may have any size.
 """
 
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall.runtime.sizes import balance, source_bytes
-from landfall.schemas import BIGINT, TEXT, schema_of
+from landfall.runtime.sizes import task_count
+from landfall.runtime.tasks import map_batches
+from landfall.schemas import BIGINT, BINARY, TEXT, schema_of
 from landfall.sources import sas_decoding
 
-cloudpickle.register_pickle_by_value(sas_decoding)
-
 SUFFIX = ".sas7bdat"
-MAX_FILE_BYTES = 2**31
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The names and bytes of the SAS7BDAT files anywhere under `folder`."""
+    """The SAS7BDAT files anywhere under `folder`, which tasks will open through `pyarrow.fs`."""
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
     )
-    return files.select(F.col("_metadata.file_path").alias("file_name"), "content")
+    return files.select(F.col("path").alias("file_name"), F.lit(None).cast(BINARY).alias("content"))
 
 
 def decode_files(
@@ -51,13 +49,11 @@ def decode_files(
         encoding=encoding,
     )
     cut = partial(sas_decoding.cut_files, piece_bytes=piece_bytes)
-    pieces = files.select("file_name", "content").mapInArrow(
-        cut, from_arrow_schema(sas_decoding.PIECES)
+    pieces = map_batches(
+        files.select("file_name", "content"), cut, from_arrow_schema(sas_decoding.PIECES)
     )
-    # Once every core has more to read than any one file can hold, no file can hold up the job.
-    if source_bytes(files) < MAX_FILE_BYTES * files.sparkSession.sparkContext.defaultParallelism:
-        pieces = balance(pieces, "file_name", "first_record")
-    return pieces.mapInArrow(decode, output)
+    spread = pieces.repartition(task_count(files.sparkSession), "file_name", "first_record")
+    return map_batches(spread, decode, output)
 
 
 def read_records(files: DataFrame, variables: StructType, strict: bool = False) -> DataFrame:

@@ -1,26 +1,32 @@
 """The steps inside a task that cut a SAS7BDAT file into pieces and decode a piece to Arrow.
 
-pandas does the parsing. This module imports nothing from the library, so that it can be sent to
-executors on which the library is not installed.
+pandas does the parsing. A file comes either as its bytes or as a path. From a path, a task reads
+only the byte ranges that it needs, so no uncompressed file is ever held whole.
 """
 
 import io
 import struct
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pandas.io.sas.sas7bdat import SAS7BDATReader
 from pandas.io.sas.sas_constants import magic
+from pyarrow.fs import FileSystem
 
-# A piece can be parsed on its own. Its records follow `skip` others, and `take` is their number, or
-# null if the piece is the whole file.
+# A piece is a file's first `head` bytes followed by those from `start` to `stop`, and can be parsed
+# on its own. `content` holds them, unless they can be read from the path. Its records follow `skip`
+# others, and `take` is their number, or null if the piece is the whole file.
 PIECES = pa.schema(
     {
         "file_name": pa.string(),
         "content": pa.binary(),
+        "head": pa.int64(),
+        "start": pa.int64(),
+        "stop": pa.int64(),
         "first_record": pa.int64(),
         "skip": pa.int64(),
         "take": pa.int64(),
@@ -28,6 +34,7 @@ PIECES = pa.schema(
 )
 
 _SMALLEST_HEADER = 288
+_BUFFER_BYTES = 1024 * 1024
 # The types of a page with only records, and of one with both metadata and records.
 _DATA_PAGE, _MIXED_PAGE = 0x100, 0x200
 # What the parser raises on bytes that are not what their header promises.
@@ -54,66 +61,90 @@ class _Layout(NamedTuple):
     def start_of(self, page: int) -> int:
         return self.header_size + page * self.page_size
 
-    def piece(self, content: bytes, first_data_page: int, run: range) -> bytes:
-        metadata = content[: self.start_of(first_data_page)]
-        return metadata + content[self.start_of(run.start) : self.start_of(run.stop)]
-
-    def kind_and_records(self, content: bytes, page: int) -> tuple[int, int]:
+    def kind_and_records(self, file: BinaryIO, page: int) -> tuple[int, int]:
         at = self.start_of(page) + self.page_header_at
-        kind, blocks, metadata_blocks = struct.unpack_from(f"{self.byte_order}3H", content, at)
+        header = struct.Struct(f"{self.byte_order}3H")
+        kind, blocks, metadata_blocks = header.unpack(_read(file, at, at + header.size))
         return kind, blocks - metadata_blocks if kind in (_DATA_PAGE, _MIXED_PAGE) else 0
 
+    def byte_ranges(self, first_data_page: int, run: range) -> dict[str, int]:
+        pages = {"head": first_data_page, "start": run.start, "stop": run.stop}
+        return {name: self.start_of(page) for name, page in pages.items()}
+
+
+def _open(name: str, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    file_system, path = FileSystem.from_uri(quote(name, "/:@").replace("s3a://", "s3://", 1))
+    return io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES)
+
+
+def _read(file: BinaryIO, start: int, stop: int) -> bytes:
+    file.seek(start)
+    return file.read(stop - start)
+
 
-def _open(content: bytes, whole: bool = True) -> SAS7BDATReader:
-    if not content.startswith(magic):
+def _bytes_of(file: BinaryIO, piece: dict) -> bytes:
+    return _read(file, 0, piece["head"]) + _read(file, piece["start"], piece["stop"])
+
+
+def _checked_layout(file: BinaryIO) -> _Layout:
+    header, size = _read(file, 0, _SMALLEST_HEADER), file.seek(0, io.SEEK_END)
+    if not header.startswith(magic):
         raise ValueError("not a SAS7BDAT file")
-    if len(content) < _SMALLEST_HEADER:
+    if size < _SMALLEST_HEADER:
         raise ValueError("cut short within its header")
-    layout = _Layout.of(content)
-    if whole and len(content) < layout.start_of(layout.pages):
-        raise ValueError(f"cut short: {len(content)} of {layout.start_of(layout.pages)} bytes")
-    return SAS7BDATReader(io.BytesIO(content), convert_dates=False, convert_text=False)
+    layout = _Layout.of(header)
+    if size < layout.start_of(layout.pages):
+        raise ValueError(f"cut short: {size} of {layout.start_of(layout.pages)} bytes")
+    return layout
+
 
+def _parser(file: BinaryIO) -> SAS7BDATReader:
+    file.seek(0)
+    return SAS7BDATReader(file, convert_dates=False, convert_text=False)
 
-def _page_runs(content: bytes, piece_bytes: int) -> list[tuple[range, int, int]]:
-    """Runs of data pages, each with its `skip` and `take`; none unless the file is sound."""
+
+def _page_runs(file: BinaryIO, piece_bytes: int) -> list[dict]:
+    """The pieces that runs of data pages make; none unless the file is sound."""
     try:
-        declared, layout = _open(content).row_count, _Layout.of(content)
-        kinds, counts = zip(*(layout.kind_and_records(content, n) for n in range(layout.pages)))
+        layout, declared = _checked_layout(file), _parser(file).row_count
+        kinds, counts = zip(*(layout.kind_and_records(file, n) for n in range(layout.pages)))
         first = kinds.index(_DATA_PAGE)
         data = range(first, first + kinds.count(_DATA_PAGE))
         in_head, fullest = sum(counts[:first]), max(data, key=counts.__getitem__)
         # Records have a fixed width, so if the fullest page decodes, all do.
-        trial = layout.piece(content, first, range(fullest, fullest + 1))
-        _open(trial, whole=False).read(in_head + counts[fullest])
+        trial = _bytes_of(file, layout.byte_ranges(first, range(fullest, fullest + 1)))
+        _parser(io.BytesIO(trial)).read(in_head + counts[fullest])
     except _DAMAGE:
         return []
     if any(kinds[page] != _DATA_PAGE for page in data) or sum(counts[: data.stop]) != declared:
         return []
-    step, runs = max(piece_bytes // layout.page_size, 1), []
+    step, pieces, first_record = max(piece_bytes // layout.page_size, 1), [], 1
     for start in range(0, len(data), step):
         run, skip = data[start : start + step], in_head if start else 0
-        runs.append((run, skip, in_head - skip + sum(counts[run.start : run.stop])))
-    return runs
-
-
-def _pieces(content: bytes, piece_bytes: int) -> Iterator[tuple]:
-    runs = _page_runs(content, piece_bytes) if len(content) > piece_bytes else []
-    if not runs:
-        yield content, 1, 0, None
-        return
-    layout, first_data_page, first_record = _Layout.of(content), runs[0][0].start, 1
-    for run, skip, take in runs:
-        yield layout.piece(content, first_data_page, run), first_record, skip, take
+        take = in_head - skip + sum(counts[run.start : run.stop])
+        records = {"first_record": first_record, "skip": skip, "take": take}
+        pieces.append(layout.byte_ranges(first, run) | records)
         first_record += take
+    return pieces
+
+
+def _pieces(name: str, content: bytes | None, piece_bytes: int) -> Iterator[dict]:
+    with _open(name, content) as file:
+        runs = _page_runs(file, piece_bytes) if file.seek(0, io.SEEK_END) > piece_bytes else []
+        if not runs:
+            yield {"file_name": name, "content": content, "first_record": 1, "skip": 0}
+        for run in runs:
+            yield {"file_name": name, "content": content and _bytes_of(file, run), **run}
 
 
 def cut_files(files: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
     """Yield `PIECES`. Small files stay whole, as do compressed and damaged ones."""
     for batch in files:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            for piece in _pieces(content.as_py(), piece_bytes):
-                yield pa.record_batch([[value] for value in (name, *piece)], schema=PIECES)
+            for piece in _pieces(name, content.as_py(), piece_bytes):
+                yield pa.RecordBatch.from_pylist([piece], PIECES)
 
 
 def _variable(values: np.ndarray, kind: pa.DataType, encoding: str) -> pa.Array:
@@ -127,22 +158,28 @@ def _variable(values: np.ndarray, kind: pa.DataType, encoding: str) -> pa.Array:
 
 
 def _chunks(piece: dict, variables: pa.Schema, encoding: str, rows: int) -> Iterator[dict]:
-    reader = _open(piece["content"], whole=piece["take"] is None)
-    names = {name.lower(): name for name in reader.column_names}
-    present = [field for field in variables if field.name.lower() in names]
-    if piece["skip"]:
-        reader.read(piece["skip"])
-    total = reader.row_count if piece["take"] is None else piece["take"]
-    for done in range(0, total, rows):
-        size = min(rows, total - done)
-        frame = reader.read(size)
-        if len(frame) != size:
-            raise ValueError(f"cut short: fewer than {total} records")
-        chunk = {"record_no": pa.array(np.arange(size) + piece["first_record"] + done)}
-        for field in present:
-            values = frame[names[field.name.lower()]].to_numpy()
-            chunk[field.name] = _variable(values, field.type, encoding)
-        yield chunk
+    with _open(piece["file_name"], piece["content"]) as file:
+        is_whole = piece["take"] is None
+        if is_whole:
+            _checked_layout(file)
+        elif piece["content"] is None:
+            file = io.BytesIO(_bytes_of(file, piece))
+        reader = _parser(file)
+        names = {name.lower(): name for name in reader.column_names}
+        present = [field for field in variables if field.name.lower() in names]
+        if piece["skip"]:
+            reader.read(piece["skip"])
+        total = reader.row_count if is_whole else piece["take"]
+        for done in range(0, total, rows):
+            size = min(rows, total - done)
+            # The records of a run of pages were counted when it was cut.
+            if (present or is_whole) and len(frame := reader.read(size)) != size:
+                raise ValueError(f"cut short: fewer than {total} records")
+            chunk = {"record_no": pa.array(np.arange(size) + piece["first_record"] + done)}
+            for field in present:
+                values = frame[names[field.name.lower()]].to_numpy()
+                chunk[field.name] = _variable(values, field.type, encoding)
+            yield chunk
 
 
 def decode_pieces(

@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 
 from landfall.operators.joins import join_lookup
 from landfall.operators.shaping import literal_frame, union_all
-from landfall.runtime.scratch import temporary_folder
-from landfall.runtime.sizes import over_all_cores
+from landfall.runtime.scratch import materialize, temporary_folder
 from landfall.schemas import FILE_LINES, TEXT, schema_of
-from landfall.sources.feeds import Delimited, JsonLines, LineFormat, read_lines
+from landfall.sources.feeds import Delimited, JsonLines, LineFormat, read_lines, read_quoted_records
 from landfall.sources.tables import Table, TableSpec
 
 FILE_FORMATS = ("csv", "json", "parquet")
@@ -37,7 +36,6 @@ def stage_lines(
     schema = table.spec.schema
     report_spec = TableSpec(f"{table.spec.name}_{BAD_LINES.name}", BAD_LINES.schema)
     report = Table(table.spark, table.root, report_spec)
-    lines = over_all_cores(lines, "file_name", "line_no")
     report.overwrite(line_format.bad_lines(lines, schema))
     refused = report.read()
     accepted = join_lookup(lines, refused.select("file_name").distinct(), "file_name", "left_anti")
@@ -52,21 +50,28 @@ def stage_files(
     pattern: str = "*",
     delimiter: str = ",",
     truncate: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load the files under `prefix` whose names match `pattern`, and return any bad lines.
 
     CSV binds by position; JSON and Parquet bind by name. Parquet has no lines to refuse, so a
-    missing column or a value that does not fit fails the load.
+    missing column or a value that does not fit fails the load. With `multi_line`, the quoted fields
+    of a CSV file may hold line breaks.
     """
     spark = table.spark
     if file_format not in FILE_FORMATS:
         raise ValueError(f"the format must be one of {', '.join(FILE_FORMATS)}, not {file_format}")
+    if multi_line and file_format != "csv":
+        raise ValueError("only the records of CSV files can span lines")
     if file_format == "parquet":
         table.load(spark.read.parquet(prefix, pathGlobFilter=pattern), truncate)
         return literal_frame(spark, [], BAD_LINES.schema)
     line_format = Delimited(delimiter) if file_format == "csv" else JsonLines()
     with temporary_folder(spark, "lines") as scratch:
-        lines = read_lines(spark, prefix, pattern, scratch)
+        if multi_line:
+            lines = materialize(read_quoted_records(spark, prefix, pattern, scratch), scratch)
+        else:
+            lines = read_lines(spark, prefix, pattern, scratch)
         return stage_lines(lines, line_format, table, truncate)
 
 

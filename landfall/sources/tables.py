@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from landfall.operators.shaping import conform, literal_frame, require_columns
 from landfall.runtime import storage
 from landfall.runtime.concurrency import run_together
-from landfall.runtime.sizes import balance
 from landfall.schemas import INT, schema_of
 
 # One value for each partition column of a table.
@@ -53,10 +52,12 @@ class TableSpec:
 def row_position() -> list[Column]:
     """Where a row of a Parquet scan is stored: `source_file` and `source_row`.
 
-    Together they tell identical rows apart, whichever task reads them.
+    Together they tell identical rows apart, whichever task reads them. A file that is written anew
+    under its old name counts as another file.
     """
+    file = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
     return [
-        F.xxhash64("_metadata.file_path").alias("source_file"),
+        F.xxhash64(*file).alias("source_file"),
         F.col("_metadata.row_index").alias("source_row"),
     ]
 
@@ -152,6 +153,30 @@ class Table:
             raise ValueError(f"{len(columns)} columns are listed for {len(rows.columns)} values")
         self.append(conform(rows.toDF(*columns), schema, lenient=True))
 
+    def adopt(self, other: "Table") -> None:
+        """Add the rows of a table of the same layout by moving its files here, one at a time.
+
+        Each row is always in exactly one of the two, so a stopped call can be repeated.
+        """
+        self.require_writable()
+        for path in other.data_files():
+            within_table = path.split("/")[-1 - len(self.spec.partition_by) :]
+            storage.move(self.spark, path, "/".join([self.path, *within_table]))
+
+    def data_files(self) -> list[str]:
+        """The paths of the committed Parquet files."""
+        levels = "".join(f"/{name}=*" for name in self.spec.partition_by)
+        return storage.matches(self.spark, f"{self.path}{levels}/[^._]*.parquet")
+
+    def files(self) -> DataFrame:
+        """The partition and the `bytes` of each data file. No file is opened."""
+        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        partition = [
+            F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).try_cast(INT).alias(name)
+            for name in self.spec.partition_by
+        ]
+        return listed.select(*partition, F.col("length").alias("bytes"))
+
     def folder(self, partition: Partition) -> str:
         """The folder of a partition, or of its leading values."""
         levels = [
@@ -160,23 +185,23 @@ class Table:
         ]
         return "/".join([self.path, *levels])
 
-    def has_partitions(self) -> bool:
-        """Whether any partition folder exists."""
-        return storage.any_match(self.spark, f"{self.path}/*=*")
-
     def is_stream_sink(self) -> bool:
         """Whether a stream writes the table. Only the files in its commit log then count."""
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
 
-    def _writer(self, rows: DataFrame, clustered: bool, depth: int = 0) -> DataFrameWriter:
+    def require_writable(self) -> None:
+        """Fail if a stream writes the table."""
         if self.is_stream_sink():
             raise ValueError(f"{self.path} is written by a stream and takes no other writes")
+
+    def _writer(self, rows: DataFrame, clustered: bool, depth: int = 0) -> DataFrameWriter:
+        self.require_writable()
         require_columns(rows, self.spec.schema.names, f"the input of {self.spec.name}")
         generated = {name: expression() for name, expression in self.spec.generated.items()}
         given, levels = self.spec.partition_by[:depth], self.spec.partition_by[depth:]
         rows = conform(rows, self.spec.schema).withColumns(generated).drop(*given)
         if levels and not clustered:
-            rows = balance(rows, *levels)
+            rows = rows.hint("rebalance", *levels)
         return rows.write.format("parquet").partitionBy(*levels)
 
     def _folders_holding(self, partitions: Collection[Partition]) -> list[str]:
