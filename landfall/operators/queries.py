@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.custom import python_function
 from landfall.operators import merging
 from landfall.operators.ranking import rank_newest_first
-from landfall.operators.sampling import stored_row_draw, stratified_sample
+from landfall.operators.sampling import stratified_sample, with_draws
 from landfall.plans.cleaning import recorded
 from landfall.runtime.scratch import new_folder, temporary_folder
 from landfall.schemas import AIRPORTS, BIGINT, DATE, INT, STATION, TEXT, schema_of
@@ -70,5 +70,5 @@ def sample_arrivals_by_port(
     """A weighted random sample of raw arrivals in which every port appears."""
     raw = Inputs(spark, data_dir).read("raw_arrivals")
     columns = ["i94port", "admnum", "i94mon", "arrdate", "i94cit", "visatype"]
-    rows = raw.select(*columns, stored_row_draw(seed, *columns).alias("draw"))
+    rows = with_draws(raw.select(*columns), seed, "draw")
     return stratified_sample(rows, ["i94port"], "draw", one_in)

@@ -2,20 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.hashes import row_hash
 from landfall.operators.joins import broadcast_if_small, join_null_safe
 from landfall.runtime.scratch import materialize
+from landfall.runtime.sizes import task_count
 
+# How many copies of one row a task numbers at a time.
+_COPIES_IN_A_RANGE = 100_000
 
-def stored_row_draw(seed: int, *columns: str) -> Column:
-    """A random long for each row of a Parquet scan, from its file, its position and `columns`.
 
-    Identical rows draw separately. Unlike `rand`, a row draws the same in whichever task it is
-    read, so retries and cluster sizes do not change a sample.
+def with_draws(rows: DataFrame, seed: int, draw: str) -> DataFrame:
+    """Give each row a random long `draw`, from its values and its number among identical rows.
+
+    Identical rows so draw separately, and the draws depend on neither the order of the rows nor
+    their files or tasks. Copies are counted, not gathered, and a hot row's are spread in ranges.
     """
-    return F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", *columns)
+    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    is_hot = F.col("_copies") > _COPIES_IN_A_RANGE
+    starts = F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_IN_A_RANGE)))
+    hot = counted.where(is_hot).withColumn("_first", starts)
+    hot = hot.repartition(task_count(rows.sparkSession), "_first", *rows.columns)
+    ranges = counted.where(~is_hot).withColumn("_first", F.lit(1)).unionByName(hot)
+    last = F.least("_copies", F.col("_first") + _COPIES_IN_A_RANGE - 1)
+    copies = ranges.withColumn("_copy", F.explode(F.sequence("_first", last)))
+    return copies.select(*rows.columns, row_hash([*rows.columns, "_copy"], seed).alias(draw))
 
 
 def stratified_sample(

@@ -11,12 +11,12 @@ from landfall.operators import joins, merging, quantiles, ranking
 from landfall.operators.graphs import connected_components, follow_pointers
 from landfall.operators.numbering import number_rows
 from landfall.operators.queries import sample_arrivals_by_port
-from landfall.operators.sampling import stratified_sample
+from landfall.operators.sampling import stratified_sample, with_draws
 from landfall.operators.spelling import nearest_spelling
 from landfall.quality.queries import suggest_city_matches
-from landfall.schemas import INT, TEXT, schema_of
+from landfall.schemas import INT, RAW_ARRIVALS, TEXT, schema_of
 from landfall.sources.tables import Table, TableSpec
-from tests.support import assert_rows, frame, plan_of, rows_of, run_sql, write_inputs
+from tests.support import assert_rows, frame, plan_of, rows_of, run_sql, write_inputs, write_rows
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
@@ -200,3 +200,19 @@ def test_identical_arrivals_are_sampled_as_separate_rows(spark, tmp_path, settin
     setting("spark.sql.shuffle.partitions", "3")
     assert rows_of(sample_arrivals_by_port(spark, folder)) == rows_of(sample)
     assert rows_of(sample_arrivals_by_port(spark, folder, seed=1)) != rows_of(sample)
+
+
+def test_renamed_reordered_and_split_files_give_the_same_sample(spark, tmp_path):
+    rows = [{"i94port": "AB"[number % 2], "admnum": number % 700} for number in range(3000)]
+    for part in range(3):
+        path = tmp_path / "split" / "raw_arrivals.parquet" / f"{part}.parquet"
+        write_rows(path, RAW_ARRIVALS, rows[::-1][part::3])
+    whole = sample_arrivals_by_port(spark, write_inputs(tmp_path / "whole", raw_arrivals=rows))
+    assert rows_of(sample_arrivals_by_port(spark, str(tmp_path / "split"))) == rows_of(whole)
+
+
+def test_the_copies_of_a_hot_row_draw_in_several_tasks(spark):
+    drawn = with_draws(spark.range(450_001).select(F.lit("same").alias("value")), 0, "draw")
+    tasks = drawn.withColumn("task", F.spark_partition_id())
+    draws, task_count = tasks.agg(F.count_distinct("draw"), F.count_distinct("task")).first()
+    assert draws == 450_001 and task_count > 1
