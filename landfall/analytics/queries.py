@@ -59,7 +59,7 @@ def weekly_port_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrivals_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry city's arrivals against its population."""
-    return ports.arrivals_per_resident(_star(spark, data_dir))
+    return ports.arrivals_per_resident(DerivedStar(Inputs(spark, data_dir), reused=True))
 
 
 def airport_type_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

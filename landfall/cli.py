@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.analytics.reports import MONTHLY_REPORTS
 from landfall.periods import Period
-from landfall.plans import build, ingestion, loading, recovery
+from landfall.plans import build, ingestion, loading, maintenance, publishing, recovery
 from landfall.plans.cleaning import NEEDED_VARIABLES
-from landfall.plans.lake import Lake
+from landfall.plans.lake import DAY_PARTITION, Lake
 from landfall.plans.model import STATIC_STAGING
 from landfall.plans.star import StoredStar
 from landfall.plans.warehouse import COUNTRY_KEYS, Warehouse, table_sizes
@@ -61,6 +61,9 @@ _ARGUMENTS = {
     "--format": {"choices": staging.FILE_FORMATS, "required": True},
     "--pattern": {"default": "*", "help": "glob that file names must match"},
     "--delimiter": {"default": ","},
+    "--multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "--small-bytes": {"type": int, "default": maintenance.SMALL_FILE_BYTES},
+    "--days": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look for files this often"},
     "--url": {"required": True, "help": "JDBC address of the database"},
@@ -73,6 +76,7 @@ _ARGUMENTS = {
     "query": {},
 }
 _INPUTS = ("--inputs", "--input")
+_FILES = ("--format", "--pattern", "--delimiter", "--multi-line")
 _LOAD = ("--lake", "--warehouse", "--country-key", "--airport-key")
 
 _COMMANDS: dict[Callable, Sequence[str]] = {}
@@ -155,12 +159,18 @@ def bootstrap(options: Options) -> None:
     options.show(table_sizes(warehouse.tables))
 
 
-@_command("dataset", "folder", "--warehouse", "--format", "--pattern", "--delimiter", "--truncate")
+@_command("dataset", "folder", "--warehouse", *_FILES, "--truncate")
 def stage(options: Options) -> None:
     """Load delivered files into a staging table, refusing each file that has a bad line."""
     table = options.open_warehouse().staging[options.dataset]
     bad_lines = staging.stage_files(
-        options.folder, options.format, table, options.pattern, options.delimiter, options.truncate
+        options.folder,
+        options.format,
+        table,
+        options.pattern,
+        options.delimiter,
+        options.truncate,
+        options.multi_line,
     )
     options.show(table_sizes([table]))
     if not bad_lines.isEmpty():
@@ -186,7 +196,7 @@ def backfill(options: Options) -> None:
 
 @_command(*_LOAD)
 def catch_up(options: Options) -> None:
-    """Load the lake days that are new, have grown, or were left unfinished."""
+    """Load the lake days that are new, have changed, or were left unfinished."""
     partitions = recovery.catch_up(options.open_lake(), options.open_warehouse())
     print(f"loaded {len(partitions)} partitions")
 
@@ -199,6 +209,29 @@ def add_late(options: Options) -> None:
     print(f"reloaded {len(days)} days")
 
 
+@_command("folder", "--year", *_LOAD)
+def add_sas(options: Options) -> None:
+    """Take a year's new SAS7BDAT files through the lake into the warehouse."""
+    files = sas.read_folder(options.spark, options.folder)
+    lake, warehouse = options.open_lake(), options.open_warehouse()
+    options.show(recovery.add_deliveries(files, options.year, lake, warehouse))
+
+
+@_command(*_LOAD)
+def refile(options: Options) -> None:
+    """Move misfiled arrivals to their own day's partition and reload those days."""
+    moves = maintenance.refile_misfiled(options.open_lake(), options.open_warehouse())
+    options.show(moves.orderBy(*DAY_PARTITION))
+
+
+@_command("--lake", "--small-bytes")
+def compact(options: Options) -> None:
+    """Merge the small files of each lake partition."""
+    lake = options.open_lake()
+    maintenance.compact(lake, options.small_bytes)
+    print(f"the lake holds {lake.arrivals.files().count()} files of arrivals")
+
+
 @_command(*_LOAD, "--checkpoint", "--every")
 def follow(options: Options) -> None:
     """Load the days for which lake files have landed since the last run."""
@@ -229,13 +262,13 @@ def sql(options: Options) -> None:
     options.show(options.open_warehouse().sql(options.query))
 
 
-@_command("--warehouse", "--url")
+@_command("--warehouse", "--country-key", "--url", "--days")
 def publish(options: Options) -> None:
-    """Replace the six model tables in a relational database with the stored ones."""
-    database = Database(options.spark, options.url)
-    for table in options.open_warehouse().model:
-        rows = database.write(table.read(), table.spec.name, truncate=True)
-        print(f"published {rows} rows of {table.spec.name}")
+    """Copy the model to a relational database: new members, and the facts of some or all days."""
+    warehouse, database = options.open_warehouse(), Database(options.spark, options.url)
+    publishing.publish(warehouse, database, Period(*options.days).days() if options.days else None)
+    for table in warehouse.model:
+        print(f"{table.spec.name} holds {database.count(table.spec.name)} rows")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -42,6 +42,16 @@ def join_lookup(
     return _join(rows, F.broadcast(lookup), keys, [same_hash, *same_key], how)
 
 
+def join_small(
+    left: DataFrame, right: DataFrame, on: str | Column, how: str = "inner"
+) -> DataFrame:
+    """Join two tables that are no longer than a code list, in one task and with no extra job.
+
+    Spark shuffles them after all if it estimates one above `spark.sql.maxSinglePartitionBytes`.
+    """
+    return left.coalesce(1).join(right.coalesce(1).hint("merge"), on, how)
+
+
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """Insert-only merges into stored tables. They can be repeated, and assume a single writer."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import is_small, join_null_safe
 from landfall.operators.numbering import number_rows
 from landfall.operators.ranking import lowest_per_key
 from landfall.operators.shaping import union_all
@@ -30,21 +31,22 @@ def absent_rows(
 
 
 def insert_if_absent(table: Table, candidates: DataFrame, keys: Sequence[str]) -> None:
-    """Add one row for each new key and never change a stored row. Null is one key."""
-    table.append(absent_rows(candidates, table.read(), keys))
+    """Add one row for each new key and never change a stored row. Null is one key.
+
+    If the delivery is small, only the stored keys that it mentions are shuffled.
+    """
+    stored, offered = table.read(), candidates.select(*keys)
+    if is_small(offered):
+        stored = join_null_safe(stored, F.broadcast(offered), keys, "left_semi")
+    table.append(absent_rows(candidates, stored, keys))
 
 
 def append_with_ids(
-    table: Table,
-    rows: DataFrame,
-    order: Sequence[str],
-    scratch: str | None = None,
-    enrich: Callable[[DataFrame], DataFrame] | None = None,
+    table: Table, rows: DataFrame, order: Sequence[str], scratch: str | None = None
 ) -> DataFrame:
-    """Append `rows` with surrogate keys that continue, by `order`, from the greatest stored one.
+    """Append any number of `rows`, with keys that continue, by `order`, from the greatest stored.
 
-    `enrich` may add columns on the way, and costs nothing if there are no rows. Returns the rows
-    with their keys, including any columns that the table does not keep.
+    Returns the rows with their keys, including any columns that the table does not keep.
     """
     key = table.spec.primary_key
     (numbered, total), (greatest,) = run_together(
@@ -53,10 +55,32 @@ def append_with_ids(
     )
     added = numbered.withColumn(key, F.col(key) + (greatest or 0))
     if total:
-        table.append(enrich(added) if enrich else added)
+        table.append(added)
     return added
 
 
+def number_absent(
+    table: Table,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    first: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
+    """The `absent_rows` for a table that a code list bounds, with their coming surrogate keys.
+
+    These continue from the greatest stored one, by `first` and then `order`. It all takes a single
+    task; a table that grows with the data needs `append_with_ids`.
+    """
+    key, marked = table.spec.primary_key, F.lit(table.spec.name).alias("_table")
+    stored = table.read().select(*keys, key, F.lit(False).alias("_is_new"), marked)
+    contenders = union_all([candidates.select("*", F.lit(True).alias("_is_new"), marked), stored])
+    whole = Window.partitionBy("_table")
+    contenders = contenders.coalesce(1).withColumn(key, F.max(key).over(whole))
+    absent = lowest_per_key(contenders, keys, ["_is_new", *first]).where("_is_new")
+    place = F.row_number().over(whole.orderBy(*map(F.asc_nulls_last, (*first, *order))))
+    return absent.withColumn(key, F.coalesce(key, F.lit(0)) + place).drop("_is_new", "_table")
+
+
 def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What an insert-only merge of `new` would do or ignore: one row for each of its keys.
 

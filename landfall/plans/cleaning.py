@@ -1,11 +1,13 @@
 """From raw inputs to the rows of the lake. These transformations serve batches and streams."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import code_text, decode_travel_mode, decode_visa
 from landfall.functions.dates import date_or_null, digits_date, sas_date, sas_day
-from landfall.functions.numbers import truncate_to_int
+from landfall.functions.numbers import INT_MAX, INT_MIN, truncate_to_int
 from landfall.operators.ranking import latest_per_key
 
 # The raw variables that cleaning reads.
@@ -52,6 +54,23 @@ def clean(raw: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
+def is_of_delivery(year: int | None, month: int | None) -> Column:
+    """Whether a raw arrival is cleaned to this year and month, in a form that a scan can use."""
+    return _truncates_to(F.col("i94yr"), year) & _truncates_to(F.col("i94mon"), month)
+
+
+def _truncates_to(number: Column, value: int | None) -> Column:
+    if value is None:
+        return number.isNull() | (number <= INT_MIN - 1) | (number >= INT_MAX + 1) | number.isNaN()
+    return (number > value - 1) & (number < value + 1) & (truncate_to_int(number) == value)
+
+
+def day_of(raw: DataFrame, day: date) -> DataFrame:
+    """The cleaned arrivals that the lake keeps in the partition of `day`."""
+    delivery = clean(raw.where(is_of_delivery(day.year, day.month)))
+    return delivery.where(F.col("arrival_day") == day.day)
+
+
 def is_loadable() -> Column:
     """Whether a cleaned arrival has a date and lies in that date's partition. Never null."""
     same_year = F.year("arrival_date") == F.col("year")

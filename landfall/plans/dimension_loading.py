@@ -5,14 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from landfall.operators.joins import join_lookup
-from landfall.operators.merging import absent_rows, append_with_ids
+from landfall.operators.joins import join_small
+from landfall.operators.merging import number_absent
+from landfall.operators.ranking import lowest_per_key
 from landfall.operators.shaping import literal_frame
 from landfall.plans import dimensions
 from landfall.plans.warehouse import Warehouse
 from landfall.runtime import storage
 from landfall.runtime.concurrency import run_together
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import materialize_counted
 from landfall.schemas import DATE, schema_of
 from landfall.sources.tables import Table, fingerprint
 
@@ -57,7 +58,7 @@ class DimensionLoader:
         members = dimensions.seen_countries(self._seen, self._staged("countries"))
         # A code that the lookup has renamed must not enter again: its facts would double.
         known = table.read().select("country_code")
-        members = join_lookup(members, known, "country_code", "left_anti")
+        members = join_small(members, known, "country_code", "left_anti")
 
         def enrich(new: DataFrame) -> DataFrame:
             latest = self._staged("country_temperatures")
@@ -90,12 +91,11 @@ class DimensionLoader:
 
     def days(self) -> DataFrame:
         """A day's key is its day number, so it needs no id."""
-        table = self.warehouse.time
-        absent = absent_rows(
-            dimensions.seen_days(self._seen), table.read(), ["sas_timestamp"], ["first_seen"]
-        )
-        added = materialize(absent, self._scratch)
-        if not added.isEmpty():
+        table, seen = self.warehouse.time, dimensions.seen_days(self._seen)
+        new = join_small(seen, table.read(), "sas_timestamp", "left_anti")
+        absent = lowest_per_key(new, ["sas_timestamp"], ["first_seen"])
+        added, count = materialize_counted(absent, self._scratch)
+        if count:
             table.append(added)
         return added
 
@@ -112,17 +112,17 @@ class DimensionLoader:
     ) -> DataFrame:
         """Match the loaded ports with a lookup, unless neither has changed since the last match.
 
-        The lookups are far larger than a day's arrivals, and on most days no port is new.
+        The lookups are far larger than a day's arrivals, and on most days no port is new. Ids
+        follow those of the ports, and so the day on which each was first seen.
         """
         spark, ports, entries = table.spark, self.warehouse.ports.read(), self._staged(lookup)
         marker = f"{table.path}/_MATCHED_{matched_on}_{fingerprint(ports, entries)}"
         if storage.exists(spark, marker):
             return literal_frame(spark, [], schema_of(table.spec.schema, first_seen=DATE))
-        first_seen = dimensions.seen_ports(self._seen, ports).select("port_id", "first_seen")
-        candidates = match(ports, entries).join(first_seen, "port_id", "left")
-        added = self._insert(table, candidates, keys, keys)
+        added = self._insert(table, match(ports, entries), keys, keys, first=())
         storage.touch(spark, marker)
-        return added
+        first_seen = dimensions.seen_ports(self._seen, ports).select("port_id", "first_seen")
+        return join_small(added, first_seen, "port_id", "left")
 
     def _insert(
         self,
@@ -131,6 +131,11 @@ class DimensionLoader:
         keys: Sequence[str],
         order: Sequence[str],
         enrich: Callable[[DataFrame], DataFrame] | None = None,
+        first: Sequence[str] = ("first_seen",),
     ) -> DataFrame:
-        absent = absent_rows(candidates, table.read(), keys, ["first_seen"])
-        return append_with_ids(table, absent, ["first_seen", *order], self._scratch, enrich)
+        """`enrich` may add columns on the way, and costs nothing if no member is new."""
+        numbered = number_absent(table, candidates, keys, first, order)
+        added, count = materialize_counted(numbered, self._scratch)
+        if count:
+            table.append(enrich(added) if enrich else added)
+        return added

@@ -7,12 +7,12 @@ hand out the same ids, as loading those days one by one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import calendar_attributes
 from landfall.functions.numbers import round_to_decimal
-from landfall.operators.joins import broadcast_if_small, join_caseless, join_lookup
+from landfall.operators.joins import broadcast_if_small, join_caseless, join_lookup, join_small
 from landfall.operators.ranking import lowest_per_key
 from landfall.plans.cleaning import is_loadable
 from landfall.plans.model import DIM_AIRPORTS, DIM_DEMOGRAPHICS
@@ -20,20 +20,25 @@ from landfall.schemas import TEMPERATURE
 from landfall.sources.tables import TableSpec
 
 
-def sightings(arrivals: DataFrame, *keys: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+def sightings(arrivals: DataFrame, *keys: Sequence[str]) -> DataFrame:
     """When loadable arrivals first mention each value of each of `keys`, found in a single pass.
 
     A row describes one value of one key, and is null in the columns of the other keys.
     """
+    loadable = arrivals.where(is_loadable())
+    return first_sightings(loadable.withColumn("first_seen", F.col("arrival_date")), *keys)
+
+
+def first_sightings(seen: DataFrame, *keys: Sequence[str]) -> DataFrame:
+    """As `sightings`, from rows that tell when they were `first_seen`."""
     columns = list(dict.fromkeys(name for key in keys for name in key))
-    loadable = arrivals.where(is_loadable()).withColumn("first_seen", F.col("arrival_date"))
-    groups = loadable.groupingSets(keys, *columns) if len(keys) > 1 else loadable.groupBy(*columns)
-    return groups.agg(F.min("first_seen").alias("first_seen"), *also)
+    groups = seen.groupingSets(keys, *columns) if len(keys) > 1 else seen.groupBy(*columns)
+    return groups.agg(F.min("first_seen").alias("first_seen"))
 
 
 def seen_countries(seen: DataFrame, countries: DataFrame) -> DataFrame:
     """The listed countries among the sightings `seen`."""
-    return join_lookup(seen.select("country_code", "first_seen"), countries, "country_code")
+    return join_small(seen.select("country_code", "first_seen"), countries, "country_code")
 
 
 def as_port_members(ports: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def as_port_members(ports: DataFrame) -> DataFrame:
 
 def seen_ports(seen: DataFrame, ports: DataFrame) -> DataFrame:
     """The rows of `ports` that are among the sightings `seen`."""
-    return join_lookup(seen.select("port_code", "first_seen"), ports, "port_code")
+    return join_small(seen.select("port_code", "first_seen"), ports, "port_code")
 
 
 def with_temperature(members: DataFrame, name: str, latest: DataFrame, place: str) -> DataFrame:
@@ -55,7 +60,8 @@ def with_temperature(members: DataFrame, name: str, latest: DataFrame, place: st
     temperatures = latest.groupBy(F.upper(place).alias("_place")).agg(
         round_to_decimal(lowest, TEMPERATURE).alias("average_temperature")
     )
-    return members.join(temperatures, F.upper(name) == F.col("_place"), "left").drop("_place")
+    same_name = F.upper(name) == F.col("_place")
+    return join_small(members, temperatures, same_name, "left").drop("_place")
 
 
 def _attributes(spec: TableSpec) -> list[str]:

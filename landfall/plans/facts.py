@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import day_number
 from landfall.operators.joins import join_lookup
+from landfall.operators.shaping import union_all
 from landfall.plans.cleaning import is_loadable
 
-# Each arrival day owns this many fact ids, so that days can be loaded in any order.
-IDS_PER_DAY = 10**12
-
 
 def to_facts(arrivals: DataFrame, countries: DataFrame, ports: DataFrame, *keep: str) -> DataFrame:
     """The loadable arrivals whose codes are in both dimensions, as facts that have no id yet."""
@@ -33,31 +31,38 @@ def to_facts(arrivals: DataFrame, countries: DataFrame, ports: DataFrame, *keep:
     )
 
 
-def id_offsets(spans: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """For each day and source file, the `id_offset` that turns a row's position into a fact id.
+def id_ranges(files: DataFrame, reserved: DataFrame, renew: bool = False) -> DataFrame:
+    """For each source file, the `id_offset` that turns a row's position into a fact id.
 
-    `spans` tells the `first_row` and `last_row` of each `arrival_date` in each `source_file`. The
-    spans of a day are laid end to end in the day's range of ids, after its `stored` facts if those
-    are given. Ids so need no sort of the arrivals, and a retry or a reload repeats them.
+    `files` tells when each `source_file` was `first_seen`, and its `last_row`. A file keeps the
+    range that is `reserved` for it, unless `renew` is set. The others get a range that `is_new`,
+    in order of date after the highest so far. Ids so need no sort of the arrivals, and a retry or
+    a reload repeats them. The running sum is over one row for each file.
     """
-    spans = spans.withColumn("arrdate", day_number(F.col("arrival_date")))
-    day_start = F.col("arrdate").cast("bigint") * IDS_PER_DAY
-    start = day_start
-    if stored is not None:
-        greatest = stored.groupBy("arrdate").agg(F.max("immigration_id").alias("greatest_id"))
-        spans = spans.join(greatest, "arrdate", "left")
-        start = F.coalesce("greatest_id", day_start)
-    length = F.col("last_row") - F.col("first_row") + 1
-    last_id = start + F.sum(length).over(Window.partitionBy("arrdate").orderBy("source_file"))
-    offset = F.when(last_id < day_start + IDS_PER_DAY, last_id - F.col("last_row")).otherwise(
-        F.raise_error("a day has run out of fact ids")
+    entries = [
+        files.select("source_file", "first_seen", (F.col("last_row") + 1).alias("size")),
+        reserved.select("source_file", F.struct("id_offset", "size").alias("held")),
+    ]
+    per_file = union_all(entries).groupBy("source_file")
+    per_file = per_file.agg(
+        F.min("first_seen").alias("day"), F.max("size").alias("size"), F.max("held").alias("held")
     )
-    return spans.select("arrdate", "source_file", offset.alias("id_offset"))
+    in_batch = F.col("size").isNotNull()
+    fits = F.coalesce(F.col("held.size") >= F.col("size"), F.lit(False))
+    per_file = per_file.coalesce(1).withColumn("is_new", in_batch & (~fits | renew))
+
+    in_turn = Window.orderBy("day", "source_file")
+    all_files = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_free = F.max(F.col("held.id_offset") + F.col("held.size")).over(all_files)
+    taken = F.sum(F.when(F.col("is_new"), F.col("size"))).over(in_turn) - F.col("size")
+    offset = F.when(F.col("is_new"), F.coalesce(first_free, F.lit(1)) + taken)
+    ranges = per_file.withColumn("id_offset", offset.otherwise(F.col("held.id_offset")))
+    return ranges.where(in_batch).select("source_file", "id_offset", "size", "is_new")
 
 
 def with_fact_ids(facts: DataFrame, offsets: DataFrame) -> DataFrame:
     """Add `immigration_id` to facts that have kept their `source_file` and `source_row`."""
-    placed = join_lookup(facts, offsets, ["arrdate", "source_file"])
+    placed = join_lookup(facts, offsets, "source_file")
     return placed.withColumn("immigration_id", F.col("id_offset") + F.col("source_row"))
 
 
@@ -80,7 +85,7 @@ def with_reason(
     """
     codes = countries.select("country_code", F.lit(loaded_countries is None).alias("_usable"))
     if loaded_countries is not None:
-        codes = codes.union(loaded_countries.select("country_code", F.lit(True)))
+        codes = codes.union(loaded_countries.select("country_code", F.lit(True))).coalesce(1)
         codes = codes.groupBy("country_code").agg(F.bool_or("_usable").alias("_usable"))
     rows = join_lookup(arrivals, codes, "country_code", "left")
     known_ports = ports.select("port_code", F.lit(True).alias("_known_port"))

@@ -1,32 +1,28 @@
 """Filling the lake from monthly deliveries, in ways that can be stopped and run again."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.numbers import INT_MAX, INT_MIN, truncate_to_int
 from landfall.operators.joins import join_lookup
-from landfall.plans.cleaning import NEEDED_VARIABLES, clean
+from landfall.plans.cleaning import NEEDED_VARIABLES, clean, is_of_delivery
 from landfall.plans.lake import DAY_PARTITION, Lake
 from landfall.runtime import storage
 from landfall.runtime.concurrency import run_together
-from landfall.schemas import BIGINT, CLEAN_ARRIVALS, INT, SAS_ARRIVALS, TEXT, schema_of
+from landfall.runtime.scratch import materialize, temporary_folder
+from landfall.schemas import BIGINT, INT, SAS_ARRIVALS, TEXT, schema_of
 from landfall.sources import sas
-from landfall.sources.tables import Partition, Table, TableSpec, is_one_of
+from landfall.sources.tables import Partition, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
 # The name of a monthly file, such as i94_aug16_sub.sas7bdat.
 MONTHLY_FILE = r"i94_(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec){year:02d}_sub\.sas7bdat"
 
-DECODED_FILES = TableSpec(
-    "decoded_files",
-    schema_of(CLEAN_ARRIVALS, file_name=TEXT, record_no=BIGINT, problem=TEXT, run=INT),
-    partition_by=("run", "year", "month"),
-)
 FILE_LEDGER = TableSpec(
     "ingested_files", schema_of(run=INT, file_name=TEXT, records=BIGINT, problem=TEXT)
 )
@@ -37,28 +33,45 @@ def monthly_files(files: DataFrame, year: int) -> DataFrame:
     return files.where(F.col("file_name").rlike(rf"(\A|/){MONTHLY_FILE.format(year=year % 100)}\z"))
 
 
-def ingest_files(files: DataFrame, year: int, lake: Lake) -> DataFrame:
-    """Bring the year's monthly SAS7BDAT files into the lake, each once; return the file ledger.
+def ingest_files(
+    files: DataFrame,
+    year: int,
+    lake: Lake,
+    announce: Callable[[list[Partition]], None] | None = None,
+) -> DataFrame:
+    """Add the year's monthly SAS7BDAT files to the lake, each once; return the file ledger.
 
     Files that the ledger lists as read are skipped, and unreadable ones are tried again. A run
-    stores what it decoded, rebuilds the lake partitions that this touches from the decoded records
-    of all runs, and only then extends the ledger. A run that stopped is thus redone without
-    doubling rows. Those partitions belong to this job: rows put there in other ways are replaced.
+    writes its records, and then their receipts, beside the lake, and moves them in in that order.
+    If it stops before the receipts exist, the next run decodes again; otherwise that one finishes
+    the move. No stored row is touched. `announce` is told beforehand which partitions will grow.
     """
+    lake.arrivals.require_writable()
+    lake.finish_rewrite()
     ledger = Table(lake.spark, lake.root, FILE_LEDGER).create_if_missing()
-    decoded = Table(lake.spark, lake.root, DECODED_FILES)
-    run = (ledger.read().agg(F.max("run")).first()[0] or 0) + 1
+    new_records, new_receipts = (
+        Table(lake.spark, f"{lake.root}/incoming", table.spec) for table in (lake.arrivals, ledger)
+    )
+
+    def move_in() -> None:
+        if new_receipts.data_files():
+            lake.arrivals.create_if_missing().adopt(new_records)
+            ledger.adopt(new_receipts)
 
+    move_in()
+    run = (ledger.read().agg(F.max("run")).first()[0] or 0) + 1
     pending = _not_yet_read(monthly_files(files, year), ledger.read())
     variables = StructType([SAS_ARRIVALS[name] for name in NEEDED_VARIABLES])
-    bookkeeping = ["file_name", "record_no", "problem", F.lit(run).alias("run")]
-    records = clean(sas.decode_files(pending, variables), *bookkeeping)
-    decoded.overwrite(records, within=(run,), clustered=True)
-
-    all_runs = decoded.read()
-    this_run = all_runs.where(F.col("run") == run)
-    _rebuild_touched_partitions(lake, this_run, all_runs)
-    ledger.append(sas.receipts(this_run).withColumn("run", F.lit(run)))
+    with temporary_folder(lake.spark, "decoded") as scratch:
+        decoded = clean(sas.decode_files(pending, variables), "file_name", "record_no", "problem")
+        decoded = materialize(decoded, scratch)
+        records = decoded.dropna(subset="record_no")
+        new_records.overwrite(records)
+        if announce:
+            announce(list(map(tuple, records.select(*DAY_PARTITION).distinct().collect())))
+        new_receipts.overwrite(sas.receipts(decoded).withColumn("run", F.lit(run)).coalesce(1))
+    move_in()
+
     unreadable = ledger.read().where((F.col("run") == run) & F.col("problem").isNotNull()).count()
     if unreadable:
         log.warning("%d files are unreadable; %s gives the reasons", unreadable, ledger.path)
@@ -73,14 +86,6 @@ def _not_yet_read(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return pending.where(F.col("file_name").between(first, last))
 
 
-def _rebuild_touched_partitions(lake: Lake, this_run: DataFrame, all_runs: DataFrame) -> None:
-    is_record = F.col("record_no").isNotNull()
-    days = this_run.where(is_record).select(*DAY_PARTITION).distinct().collect()
-    months = {day[:2] for day in days}
-    touched = is_one_of(DAY_PARTITION[:2], months) & is_one_of(DAY_PARTITION, days)
-    lake.arrivals.replace_partitions(all_runs.where(is_record & touched))
-
-
 class MonthlyIngest:
     """Writes raw arrivals to the lake delivery by delivery, remembering which are finished.
 
@@ -90,12 +95,13 @@ class MonthlyIngest:
 
     def __init__(self, raw: DataFrame, lake: Lake):
         self.lake = lake
-        self._cleaned = clean(raw, "i94yr", "i94mon")
+        self._raw = raw
 
     def run(self) -> list[Partition]:
         """Ingest the deliveries that are not finished, and return their years and months."""
+        self.lake.finish_rewrite()
         self.lake.arrivals.create_if_missing()
-        deliveries = map(tuple, self._cleaned.select("year", "month").distinct().collect())
+        deliveries = map(tuple, clean(self._raw).select("year", "month").distinct().collect())
         pending = [delivery for delivery in deliveries if not self.is_finished(delivery)]
         run_together(self.lake.spark, [partial(self.ingest, delivery) for delivery in pending])
         return pending
@@ -107,8 +113,7 @@ class MonthlyIngest:
 
     def write(self, delivery: Partition) -> None:
         """Replace the month's folder with the rows of the delivery."""
-        year, month = delivery
-        rows = self._cleaned.where(_truncates_to("i94yr", year) & _truncates_to("i94mon", month))
+        rows = clean(self._raw.where(is_of_delivery(*delivery)))
         self.lake.arrivals.overwrite(rows, within=delivery)
 
     def is_finished(self, delivery: Partition) -> bool:
@@ -117,11 +122,3 @@ class MonthlyIngest:
 
     def _marker(self, delivery: Partition) -> str:
         return f"{self.lake.arrivals.folder(delivery)}/_FINISHED"
-
-
-def _truncates_to(name: str, value: int | None) -> Column:
-    """Match the cleaned value, with plain bounds that let a scan skip other deliveries' files."""
-    number = F.col(name)
-    if value is None:
-        return number.isNull() | (number <= INT_MIN - 1) | (number >= INT_MAX + 1) | number.isNaN()
-    return (number > value - 1) & (number < value + 1) & (truncate_to_int(number) == value)

@@ -1,25 +1,28 @@
 """The lake: cleaned arrivals in one folder for each day, and two temperature snapshots."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
-from landfall.operators.shaping import union_all
+from landfall.operators.shaping import literal_frame, union_all
 from landfall.plans import cleaning
+from landfall.runtime import storage
 from landfall.runtime.concurrency import run_together
 from landfall.runtime.scratch import materialize, temporary_folder
 from landfall.schemas import INT, schema_of
 from landfall.sources.inputs import Inputs
-from landfall.sources.tables import Partition, Table, TableSpec
+from landfall.sources.tables import Partition, Table, TableSpec, row_position
 
 log = logging.getLogger(__name__)
 
 DAY_PARTITION = ("year", "month", "arrival_day")
+PARTITIONS = schema_of(**dict.fromkeys(DAY_PARTITION, INT))
 
 ARRIVALS = TableSpec("immigration_data", schemas.CLEAN_ARRIVALS, DAY_PARTITION)
 CITY_SNAPSHOT = TableSpec(
@@ -29,12 +32,31 @@ COUNTRY_SNAPSHOT = TableSpec(
     "country_temperature_data", schema_of(schemas.COUNTRY_TEMPERATURES, rank=INT)
 )
 
+# What a rewrite saves before it touches the lake, and the markers of how far it has come.
+_REWRITTEN_ROWS = TableSpec("rewrite/rows", schemas.CLEAN_ARRIVALS)
+_EMPTIED_PARTITIONS = TableSpec("rewrite/emptied", PARTITIONS)
+_SAVED, _PUBLISHED = f"{_REWRITTEN_ROWS.name}/_SAVED", f"{_EMPTIED_PARTITIONS.name}/_PUBLISHED"
+
 
 def day_partitions(days: Iterable[date]) -> list[Partition]:
     """The lake partitions of some dates."""
     return [(day.year, day.month, day.day) for day in days]
 
 
+def partition_dates(partitions: Iterable[Partition]) -> list[date]:
+    """The dates of those `partitions` that name one."""
+    dates = []
+    for partition in partitions:
+        with suppress(TypeError, ValueError):
+            dates.append(date(*partition))
+    return dates
+
+
+def partition_frame(spark: SparkSession, partitions: Iterable[Partition]) -> DataFrame:
+    """Some partitions as the rows of a frame that is written to one file."""
+    return literal_frame(spark, list(partitions), PARTITIONS).coalesce(1)
+
+
 class Lake:
     """The three lake datasets under `root`."""
 
@@ -56,20 +78,51 @@ class Lake:
         run_together(self.spark, self._snapshot_writes(inputs))
 
     def write_arrivals(self, raw: DataFrame, append: bool = False) -> int:
-        """Clean and store raw arrivals, and return how many in the lake have no date.
+        """Clean and store raw arrivals, and return how many of them have no date.
 
         The partitions that `raw` touches are replaced, so a rerun doubles nothing. That suits
         whole days or months; set `append` for rows that add to days already stored.
         """
-        if append:
-            self.arrivals.append(cleaning.clean(raw))
-        else:
-            self.arrivals.replace_partitions(cleaning.clean(raw))
-        undated = self.arrivals.read().where(F.col("arrival_day").isNull()).count()
+        self.finish_rewrite()
+        observation = Observation()
+        gathered = cleaning.clean(raw).hint("rebalance", *DAY_PARTITION)
+        rows = gathered.observe(observation, F.count_if(F.isnull("arrival_day")).alias("undated"))
+        write = self.arrivals.append if append else self.arrivals.replace_partitions
+        write(rows, clustered=True)
+        undated = observation.get["undated"]
         if undated:
-            log.warning("%d arrivals in %s have no date", undated, self.arrivals.path)
+            log.warning("%d arrivals written to %s have no date", undated, self.arrivals.path)
         return undated
 
+    def prepare_rewrite(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> None:
+        """Save `rows`, read from the lake, as the coming contents of the partitions they fall in.
+
+        Replacing a partition is not atomic, so a stop could lose rows that exist nowhere else.
+        From here on, they can be published as often as it takes, with `finish_rewrite`.
+        """
+        self.arrivals.require_writable()
+        if self._is_being_rewritten():
+            raise ValueError(f"an earlier rewrite of {self.arrivals.path} has to be finished first")
+        Table(self.spark, self.root, _REWRITTEN_ROWS).overwrite(rows)
+        emptied_rows = partition_frame(self.spark, emptied)
+        Table(self.spark, self.root, _EMPTIED_PARTITIONS).overwrite(emptied_rows)
+        storage.touch(self.spark, f"{self.root}/{_SAVED}")
+
+    def finish_rewrite(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Publish a prepared rewrite, if there is one. Every writer of the lake starts with this.
+
+        `arrange` may deal the rows, which have their `row_position`, to the writing tasks.
+        """
+        if not self._is_being_rewritten():
+            return
+        saved = Table(self.spark, self.root, _REWRITTEN_ROWS)
+        rows = arrange(saved.read(extra=row_position())) if arrange else saved.read()
+        self.arrivals.replace_partitions(rows, clustered=arrange is not None)
+        emptied = Table(self.spark, self.root, _EMPTIED_PARTITIONS).read().collect()
+        self.arrivals.truncate_partitions(emptied)
+        storage.touch(self.spark, f"{self.root}/{_PUBLISHED}")
+        saved.truncate()
+
     def write_city_temperatures(self, readings: DataFrame) -> None:
         """Replace the snapshot of each home city's newest readings."""
         self._replace(self.city_temperatures, cleaning.latest_city_readings(readings), "city")
@@ -93,6 +146,10 @@ class Lake:
             ]
         )
 
+    def _is_being_rewritten(self) -> bool:
+        marked = partial(storage.exists, self.spark)
+        return marked(f"{self.root}/{_SAVED}") and not marked(f"{self.root}/{_PUBLISHED}")
+
     def _snapshot_writes(self, inputs: Inputs) -> list[Callable[[], None]]:
         return [
             partial(self.write_city_temperatures, inputs.read_checked("city_temperatures")),

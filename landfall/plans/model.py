@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from landfall import schemas
 from landfall.functions.dates import day_number_of, sas_date, year_month
@@ -161,6 +161,29 @@ REJECTED_ARRIVALS = TableSpec(
     "rejected_arrivals", schema_of(schemas.CLEAN_ARRIVALS, reason=TEXT), lake.DAY_PARTITION
 )
 
+# The fact ids reserved for each source file: `size` of them, starting at `id_offset`.
+FACT_ID_RANGES = TableSpec(
+    "fact_id_ranges", schema_of(source_file=BIGINT, id_offset=BIGINT, size=BIGINT)
+)
+
+# The state in which each load found its lake partitions. The highest `load_no` is the current one.
+DIGEST = DecimalType(38, 0)
+LOADED_PARTITIONS = TableSpec(
+    "loaded_partitions",
+    schema_of(
+        lake.PARTITIONS,
+        load_no=BIGINT,
+        arrivals=BIGINT,
+        matched=BIGINT,
+        files=BIGINT,
+        digest=DIGEST,
+        loadable_digest=DIGEST,
+    ),
+)
+
+# The lake partitions that a job has set out to change, and has yet to load.
+ANNOUNCED_PARTITIONS = TableSpec("announced_partitions", lake.PARTITIONS)
+
 
 def fact_partitions(days: Iterable[date]) -> list[Partition]:
     """The fact table's partitions of some dates."""

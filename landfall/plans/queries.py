@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.defaults import FIRST_MONTH, REPORT_MONTH, RUN_DATE, YEAR
+from landfall.functions import dates
 from landfall.operators.joins import join_lookup
 from landfall.operators.shaping import union_all
 from landfall.periods import Period
@@ -65,6 +66,17 @@ def clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _arrivals_lake(spark, data_dir).arrivals.read()
 
 
+def sas_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw arrival's two day numbers, each with its midnight as a timestamp without zone."""
+    return Inputs(spark, data_dir).read("raw_arrivals").select(
+        "admnum",
+        "arrdate",
+        dates.sas_timestamp(F.col("arrdate")).alias("arrival_ts"),
+        "depdate",
+        dates.sas_timestamp(F.col("depdate")).alias("departure_ts"),
+    )
+
+
 def scan_day_partition(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Write the whole lake, then read one day's folder of it."""
     return _arrivals_lake(spark, data_dir).read_day(day)

@@ -8,7 +8,7 @@ from landfall.plans.cleaning import NEEDED_VARIABLES, clean
 from landfall.plans.lake import Lake
 from landfall.plans.loading import Load
 from landfall.plans.warehouse import Warehouse
-from landfall.runtime.scratch import new_folder
+from landfall.runtime.scratch import materialize, new_folder
 from landfall.sources.inputs import Inputs
 from landfall.sources.tables import row_position
 
@@ -26,6 +26,11 @@ def scratch_warehouse(inputs: Inputs, *staged: str, country_key: str = "country"
 
 
 def direct_load(inputs: Inputs, warehouse: Warehouse) -> AbstractContextManager[Load]:
-    """Open a load of all raw arrivals, which must be Parquet, without writing a lake first."""
+    """Open a load of all raw arrivals without writing a lake first.
+
+    Fact ids come from positions in Parquet files, so other formats are staged as Parquet.
+    """
     raw = inputs.read_checked("raw_arrivals", NEEDED_VARIABLES)
+    if not inputs.is_parquet("raw_arrivals"):
+        raw = materialize(raw.select(*NEEDED_VARIABLES))
     return Load.of(warehouse, clean(raw, *row_position()), clustered=False)

@@ -6,6 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.dates import day_number_of
+from landfall.operators.joins import join_lookup
 from landfall.operators.ranking import lowest_per_key
 from landfall.periods import Period
 from landfall.plans import cleaning, dimensions
@@ -52,17 +54,30 @@ class DerivedStar:
     """The model that loading all of `inputs` would give, for a report that needs no warehouse.
 
     It is made of the same transformations as a load, with codes standing in for ids. An input is
-    read only if a report uses it. A `period` limits the facts, but not the dimensions.
+    read only if a report uses it. A `period` limits the facts to its days, and the dimensions to
+    what is loaded by its end, since no later arrival can change a member that its facts refer to.
 
-    Finding the loaded countries takes a pass over the arrivals. If several actions will use the
-    star, set `reused` to store that result instead of repeating the pass.
+    Finding the loaded countries or ports takes a pass over the arrivals. Set `reused` to find and
+    store both at once, if a report needs both or several actions will use the star.
     """
 
     def __init__(self, inputs: Inputs, period: Period | None = None, reused: bool = False):
         self._inputs = inputs
         self._period = period
         self._reused = reused
-        self._arrivals = cleaning.clean(inputs.read("raw_arrivals"))
+        raw = inputs.read_checked("raw_arrivals", cleaning.NEEDED_VARIABLES)
+        if period:
+            raw = raw.where(F.col("arrdate") < day_number_of(period.last) + 1)
+        self._arrivals = cleaning.clean(raw)
+
+    @cached_property
+    def _stored_sightings(self) -> DataFrame:
+        return materialize(dimensions.sightings(self._arrivals, ["country_code"], ["port_code"]))
+
+    def _seen(self, code: str) -> DataFrame:
+        if self._reused:
+            return self._stored_sightings.select(code, "first_seen")
+        return dimensions.sightings(self._arrivals, [code])
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -73,41 +88,38 @@ class DerivedStar:
 
     @cached_property
     def countries(self) -> DataFrame:
-        listed = self._inputs.read("countries")
-        seen = dimensions.sightings(self._arrivals, ["country_code"])
-        candidates = dimensions.seen_countries(seen, listed)
+        listed = self._inputs.read_checked("countries")
+        candidates = join_lookup(self._seen("country_code"), listed, "country_code")
         winners = lowest_per_key(candidates, ["country"], ["first_seen"]).select("country_code")
         # A semi join keeps the known size of the list, so the result can still be broadcast.
         loaded = listed.join(winners, "country_code", "left_semi")
-        loaded = loaded.withColumn("country_id", F.col("country_code"))
-        return materialize(loaded) if self._reused else loaded
+        return loaded.withColumn("country_id", F.col("country_code"))
 
     @cached_property
     def country_temperatures(self) -> DataFrame:
-        latest = cleaning.latest_country_readings(self._inputs.read("country_temperatures"))
+        latest = cleaning.latest_country_readings(self._inputs.read_checked("country_temperatures"))
         members = dimensions.with_temperature(self.countries, "country", latest, "country")
         return members.select("country_id", "average_temperature")
 
     @cached_property
     def ports(self) -> DataFrame:
-        listed = dimensions.as_port_members(self._inputs.read("ports"))
+        listed = dimensions.as_port_members(self._inputs.read_checked("ports"))
         return listed.withColumn("port_id", F.col("port_code"))
 
     @cached_property
     def loaded_ports(self) -> DataFrame:
-        seen = dimensions.sightings(self._arrivals, ["port_code"])
-        return dimensions.seen_ports(seen, self.ports).select("port_id")
+        return dimensions.seen_ports(self._seen("port_code"), self.ports).select("port_id")
 
     @cached_property
     def port_temperatures(self) -> DataFrame:
-        latest = cleaning.latest_city_readings(self._inputs.read("city_temperatures"))
+        latest = cleaning.latest_city_readings(self._inputs.read_checked("city_temperatures"))
         members = dimensions.with_temperature(self.ports, "port_city", latest, "city")
         return members.select("port_id", "average_temperature")
 
     @cached_property
     def airports(self) -> DataFrame:
-        return dimensions.port_airports(self.ports, self._inputs.read("airports"))
+        return dimensions.port_airports(self.ports, self._inputs.read_checked("airports"))
 
     @cached_property
     def demographics(self) -> DataFrame:
-        return dimensions.port_demographics(self.ports, self._inputs.read("demographics"))
+        return dimensions.port_demographics(self.ports, self._inputs.read_checked("demographics"))

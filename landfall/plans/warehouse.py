@@ -1,14 +1,14 @@
 """The stored warehouse: its tables, their setup, and SQL over them."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.shaping import union_all
+from landfall.operators.shaping import literal_frame, union_all
 from landfall.plans import cleaning, model
 from landfall.plans.lake import Lake
 from landfall.runtime.concurrency import run_together
@@ -61,6 +61,9 @@ class Warehouse:
         self.staged_day = table(model.STAGING_IMMIGRATION)
         self.staging = {name: table(spec) for name, spec in model.STATIC_STAGING.items()}
         self.tables = [*self.model, self.rejects, self.staged_day, *self.staging.values()]
+        self.id_ranges = table(model.FACT_ID_RANGES)
+        self.loaded = table(model.LOADED_PARTITIONS)
+        self.announced = table(model.ANNOUNCED_PARTITIONS)
 
     def bootstrap(self, inputs: Inputs, lake: Lake) -> None:
         """Start afresh: empty every table, then stage the lookups and the lake's snapshots.
@@ -71,8 +74,9 @@ class Warehouse:
         static["city_temperatures"] = lake.city_temperatures.read()
         static["country_temperatures"] = lake.country_temperatures.read()
         stages = [partial(self.staging[name].overwrite, rows) for name, rows in static.items()]
-        resets = [table.truncate for table in (*self.model, self.rejects, self.staged_day)]
-        run_together(self.spark, stages + resets)
+        records = filter(Table.data_files, (self.id_ranges, self.loaded, self.announced))
+        emptied = (*self.model, self.rejects, self.staged_day, *records)
+        run_together(self.spark, stages + [table.truncate for table in emptied])
 
     def stage(self, inputs: Inputs, names: Iterable[str] = tuple(model.STATIC_STAGING)) -> None:
         """Replace the staged copies of some static inputs, keeping what has been loaded.
@@ -88,6 +92,15 @@ class Warehouse:
             table.create_if_missing()
         run_together(self.spark, [partial(stage_one, name) for name in names])
 
+    def record_loaded(self, partitions: Iterable[Mapping[str, object]]) -> None:
+        """Note the state of lake partitions whose facts and rejects are now stored."""
+        schema = self.loaded.spec.schema
+        # Each call adds one file, so the number of files orders the calls.
+        number = {"load_no": len(self.loaded.create_if_missing().read().inputFiles())}
+        rows = [[{**state, **number}[name] for name in schema.names] for state in partitions]
+        if rows:
+            self.loaded.append(literal_frame(self.spark, rows, schema).coalesce(1))
+
     def register_views(self, tables: Iterable[Table] | None = None) -> None:
         """Let the session's SQL name the tables, by default all. Repeat this after a load."""
         for table in self.tables if tables is None else tables:

@@ -2,16 +2,21 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.runtime.scratch import new_folder
+from landfall.schemas import TEXT
+from landfall.sources.tables import TableSpec
 
 URL_SETTING = "spark.landfall.jdbc.url"
-
-_ATTEMPTS = 3
+ATTEMPTS = 3
+# Databases do not index their unbounded text type, so a text in a key gets this one.
+KEY_TEXT = "VARCHAR(32672)"
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ class Database:
         a wrong count a truncating write starts over; an append cannot, and fails.
         """
         expected = rows.count()
-        for _ in range(_ATTEMPTS if truncate else 1):
+        for _ in range(ATTEMPTS if truncate else 1):
             self._save(rows.where(F.lit(False)), table, "overwrite" if truncate else "append")
             before = 0 if truncate else self.count(table)
             self._save(rows, table, "append")
@@ -58,20 +63,94 @@ class Database:
                 return added
         raise RuntimeError(f"{table} gained {added} rows instead of {expected}")
 
+    def create_if_missing(self, spec: TableSpec, parents: Mapping[str, TableSpec]) -> None:
+        """Create a table with the types, keys and references that `spec` declares."""
+        with closing(self._connect()) as connection:
+            if self._jdbc.JdbcUtils.tableExists(connection, self._jvm_options(spec.name)):
+                return
+        parts = []
+        for column in spec.schema:
+            kind = self.spark._jsparkSession.parseDataType(column.dataType.json())
+            kind = self._jdbc.JdbcUtils.getJdbcType(kind, self._dialect).databaseTypeDefinition()
+            kind = KEY_TEXT if column.name in _key_texts(spec) else kind
+            required = " NOT NULL" * (column.name in (spec.primary_key, *spec.required))
+            parts.append(f"{self.quoted(column.name)} {kind}{required}")
+        if spec.primary_key:
+            parts.append(f"PRIMARY KEY ({self.quoted(spec.primary_key)})")
+        for key in spec.unique:
+            parts.append(f"CONSTRAINT {_key_name(spec, key)} UNIQUE ({self.quoted(*key)})")
+        for link in spec.foreign_keys:
+            target = f"{link.parent} ({self.quoted(parents[link.parent].primary_key)})"
+            parts.append(f"FOREIGN KEY ({self.quoted(link.column)}) REFERENCES {target}")
+        self.execute(f"CREATE TABLE {spec.name} ({', '.join(parts)})")
+
+    def drop_unique_key(self, spec: TableSpec, key: tuple[str, ...]) -> None:
+        """Stop enforcing a unique key that `create_if_missing` declared, if it is still there."""
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            stored = spec.name.upper() if catalog.storesUpperCaseIdentifiers() else spec.name
+            entries, indexed = catalog.getIndexInfo(None, None, stored, False, True), set()
+            while entries.next():
+                indexed.add(entries.getString("COLUMN_NAME"))
+        if indexed >= set(key):
+            self.execute(f"ALTER TABLE {spec.name} DROP CONSTRAINT {_key_name(spec, key)}")
+
+    def insert(self, rows: DataFrame, spec: TableSpec) -> None:
+        """Append to a table from `create_if_missing`, whose key refuses a task that commits twice.
+
+        Spark would send a null `KEY_TEXT` under another type, so such rows leave that column out.
+        """
+        parts = [rows]
+        for name in _key_texts(spec) - set(spec.required):
+            without = [part.where(F.isnull(name)).drop(name) for part in parts]
+            parts = [part.dropna(subset=name) for part in parts] + without
+        for part in parts:
+            self._save(part, spec.name, "append")
+
+    def execute(self, statement: str) -> None:
+        """Run one statement that returns no rows."""
+        with closing(self._connect()) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def quoted(self, *columns: str) -> str:
+        """Column names as this database's SQL lists them."""
+        return ", ".join(map(self._dialect.quoteIdentifier, columns))
+
+    @property
+    def ignores_trailing_blanks(self) -> bool:
+        """Whether the database pads texts with blanks to compare them."""
+        return self.url.split(":")[1] in ("db2", "derby", "sqlserver")
+
     def count(self, table: str) -> int:
         """The number of stored rows, as the database counts them."""
         return int(self._ask(f"SELECT COUNT(*) AS total FROM {table}")[0])
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The stored rows. Given an integer column, each connection reads a range of it."""
-        reader = self._reader().option("dbtable", table)
-        if split_by:
-            dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-            column = dialect.quoteIdentifier(split_by)
-            low, high = self._ask(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
-            if low is not None:
-                reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-        return reader.load()
+        """The stored rows. Given an integer column, each connection reads one remainder of it.
+
+        Unlike ranges, remainders stay even whatever outliers and gaps the column has.
+        """
+        if not split_by:
+            return self._reader().option("dbtable", table).load()
+        remainder = f"COALESCE(ABS(MOD({self.quoted(split_by)}, {self.connections})), 0)"
+        shares = [f"{remainder} = {number}" for number in range(self.connections)]
+        return self._reader().jdbc(self.url, table, predicates=shares)
+
+    @property
+    def _jdbc(self):
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    @cached_property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _jvm_options(self, table: str):
+        settings = {name: str(value) for name, value in self._settings().items()}
+        as_map = self.spark._jvm.PythonUtils.toScalaMap({**settings, "dbtable": table})
+        return self._jdbc.JdbcOptionsInWrite(as_map)
+
+    def _connect(self):
+        return self._dialect.createConnectionFactory(self._jvm_options("unused")).apply(-1)
 
     def _settings(self) -> dict[str, object]:
         sizes = {"batchsize": self.batch_size, "fetchsize": self.batch_size}
@@ -86,3 +165,11 @@ class Database:
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self._settings())
         writer.save(mode=mode, dbtable=table, truncate=True)
+
+
+def _key_texts(spec: TableSpec) -> set[str]:
+    return {name for key in spec.unique for name in key if spec.schema[name].dataType == TEXT}
+
+
+def _key_name(spec: TableSpec, key: tuple[str, ...]) -> str:
+    return "_".join([spec.name, *key, "key"])

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from landfall.defaults import RUN_DATE
 from landfall.functions.dates import day_number
-from landfall.plans.cleaning import clean, partition_date
+from landfall.plans.cleaning import day_of
 from landfall.runtime.scratch import materialize, new_folder, temporary_folder
 from landfall.schemas import (
     AIRPORTS,
@@ -104,7 +104,7 @@ def write_jdbc(
 ) -> DataFrame:
     """Stage one lake day in a relational database twice, truncating, and read the table back."""
     database = Database.configured(spark, url)
-    arrivals = clean(Inputs(spark, data_dir).read("raw_arrivals")).where(partition_date() == day)
+    arrivals = day_of(Inputs(spark, data_dir).read("raw_arrivals"), day)
     whole_days = {
         "arrdate": day_number(F.col("arrival_date")),
         "depdate": day_number(F.col("departure_date")),

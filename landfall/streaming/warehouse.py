@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from landfall.plans.lake import DAY_PARTITION, Lake
+from landfall.plans.lake import PARTITIONS, Lake
 from landfall.plans.loading import load_partitions
 from landfall.plans.warehouse import Warehouse
-from landfall.schemas import INT, schema_of
 from landfall.streaming.plumbing import for_each_batch, read_landing
 
-_PARTITION_COLUMNS = schema_of(**dict.fromkeys(DAY_PARTITION, INT))
-
 
 def follow_lake(
     lake: Lake, warehouse: Warehouse, checkpoint: str, max_files: int | None = None
@@ -28,5 +25,5 @@ def follow_lake(
 
     # A file may be replaced before its batch runs; its successor then brings the same day.
     folder = lake.arrivals.create_if_missing().path
-    landed = read_landing(lake.spark, folder, _PARTITION_COLUMNS, max_files, skip_missing=True)
+    landed = read_landing(lake.spark, folder, PARTITIONS, max_files, skip_missing=True)
     return for_each_batch(landed, checkpoint, reload_days)

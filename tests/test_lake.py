@@ -67,7 +67,7 @@ def test_extraction_writes_nothing_if_an_input_lacks_a_column(inputs, lake):
 def test_appending_is_an_option_and_undated_rows_are_counted(inputs, lake):
     raw = inputs.read("raw_arrivals")
     assert lake.write_arrivals(raw) == 1
-    assert lake.write_arrivals(raw, append=True) == 2
+    assert lake.write_arrivals(raw, append=True) == 1
     assert lake.arrivals.read().count() == 2 * raw.count()
 
 

@@ -6,19 +6,25 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from landfall.functions.dates import day_number_of
+from landfall.operators import joins
 from landfall.operators.shaping import literal_frame
 from landfall.periods import Period
-from landfall.plans import loading, recovery
+from landfall.plans import loading, maintenance, publishing, recovery
+from landfall.plans.facts import id_ranges
 from landfall.plans.lake import Lake
 from landfall.plans.model import fact_partitions
 from landfall.plans.warehouse import Warehouse
 from landfall.quality.checks import CheckFailed
+from landfall.runtime import storage
 from landfall.schemas import AIRPORTS, COUNTRIES, PORTS
 from landfall.sources.inputs import Inputs
+from landfall.sources.jdbc import Database
 from landfall.sources.tables import Table, row_position
-from tests.support import arrival, assert_rows, data_files, fail_once, rows_of, write_inputs
+from tests.sas_writer import NUMBER, sas_file
+from tests.support import arrival, assert_rows, data_files, fail_once, frame, rows_of, write_inputs
 
 FIRST, SECOND, EMPTY, FOURTH = (date(2016, 5, day) for day in (1, 2, 3, 4))
 READ_ON = date(2013, 9, 1)
@@ -245,3 +251,135 @@ def test_sql_sees_the_tables_as_they_are_stored_now(ready):
     assert warehouse.sql(query, month=5).isEmpty()
     loading.load_day(lake, warehouse, FIRST)
     assert_rows(warehouse.sql(query, month=5), [("TWICE", 2)])
+
+
+def test_a_first_daily_load_takes_few_jobs(spark, ready):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "daily load")
+    loading.load_day(*ready, SECOND)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("daily load")) <= 40
+
+
+def test_fact_ids_continue_from_the_highest_range_without_a_limit(spark):
+    schema = "source_file bigint, first_seen date, last_row bigint"
+    files = [(1, SECOND, 4), (2, SECOND, 10**13 - 1), (2, FIRST, 0), (3, FIRST, 9), (4, FOURTH, 0)]
+    reserved = [(1, 1, 5), (3, 6, 2), (9, 8, 100)]
+    reserved = frame(spark, "source_file bigint, id_offset bigint, size bigint", reserved)
+    ranges = id_ranges(frame(spark, schema, files), reserved).select("source_file", "id_offset")
+    assert_rows(ranges, [(1, 1), (2, 108), (3, 108 + 10**13), (4, 118 + 10**13)])
+
+
+def test_a_day_makes_one_file_even_without_broadcasts(spark, ready, tmp_path, setting, monkeypatch):
+    lake, warehouse = ready
+    rows = [arrival(FIRST, 101, port) for port in ("AAA", "BBB", "CCC", "ZZZ")]
+    for _ in range(3):
+        lake.write_arrivals(raw_arrivals(spark, tmp_path, *rows), append=True)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    loading.load_day(lake, warehouse, FIRST)
+    assert len(data_files(warehouse.facts.path)) == 1
+
+
+def test_catching_up_finds_corrected_and_emptied_days(spark, loaded, tmp_path):
+    lake, warehouse = loaded
+    untouched = data_files(warehouse.facts.folder(*fact_partitions([SECOND])))
+    lake.write_arrivals(raw_arrivals(spark, tmp_path, *[arrival(FIRST, 102)] * 3))
+    lake.arrivals.truncate((2016, 5, 4))
+    found = sorted(entry[:2] for entry in recovery.catch_up(lake, warehouse))
+    assert found == [((2016, 5, 1), "changed"), ((2016, 5, 4), "changed")]
+    assert_rows(facts_on(warehouse, FIRST).select("country_id"), [(3,)] * 3)
+    assert facts_on(warehouse, FOURTH).isEmpty() and warehouse.rejects.read().count() == 2
+    assert untouched < data_files(warehouse.facts.path)
+    assert recovery.catch_up(lake, warehouse) == []
+
+
+def june_delivery(spark, *folders: str):
+    variables = dict.fromkeys(["i94yr", "i94mon", "arrdate", "i94cit"], NUMBER) | {"i94port": 3}
+    days = [(2016, day.month, day_number_of(day), 101, "AAA") for day in (FIRST, date(2016, 6, 1))]
+    files = [(f"{folder}/i94_jun16_sub.sas7bdat", sas_file(variables, days)) for folder in folders]
+    return frame(spark, "file_name string, content binary", files)
+
+
+def test_deliveries_and_late_rows_are_each_kept_once_across_stops(
+    spark, loaded, tmp_path, monkeypatch
+):
+    lake, warehouse = loaded
+    recovery.add_deliveries(june_delivery(spark, "a"), 2016, lake, warehouse)
+    recovery.add_late_arrivals(raw_arrivals(spark, tmp_path, arrival(FIRST)), lake, warehouse)
+    stored = data_files(lake.arrivals.path)
+    for owner, step in [(Table, "overwrite"), (storage, "move"), (recovery, "ingest_files")]:
+        fail_once(monkeypatch, owner, step, after=True)
+        with pytest.raises(InterruptedError):
+            recovery.add_deliveries(june_delivery(spark, "a", "b"), 2016, lake, warehouse)
+    ledger = recovery.add_deliveries(june_delivery(spark, "a", "b"), 2016, lake, warehouse)
+    assert_rows(ledger.select("records"), [(2,), (2,)])
+    assert stored < data_files(lake.arrivals.path) and lake.arrivals.read().count() == 8 + 2 + 1 + 2
+    assert [warehouse.facts.read().count(), warehouse.rejects.read().count()] == [9, 4]
+
+
+def test_compaction_survives_a_torn_partition_and_causes_no_reload(
+    spark, loaded, tmp_path, monkeypatch
+):
+    lake, warehouse = loaded
+    recovery.add_late_arrivals(raw_arrivals(spark, tmp_path, arrival(FIRST)), lake, warehouse)
+    rows, alone = rows_of(lake.arrivals.read()), data_files(lake.arrivals.folder((2016, 5, 2)))
+    fail_once(monkeypatch, Table, "replace_partitions")
+    with pytest.raises(InterruptedError):
+        maintenance.compact(lake)
+    # As if the stop had come between removing the old files and adding the new one.
+    lake.arrivals.truncate((2016, 5, 1))
+    maintenance.compact(Lake(spark, lake.root))
+
+    files = data_files(lake.arrivals.path)
+    assert len(files) == 3 and alone < files and rows_of(lake.arrivals.read()) == rows
+    maintenance.compact(lake)
+    assert data_files(lake.arrivals.path) == files and recovery.catch_up(lake, warehouse) == []
+
+
+def test_a_large_partition_is_compacted_into_several_files(spark, ready, tmp_path, setting):
+    lake, rows = ready[0], [arrival(FIRST, i94bir=number) for number in range(40_000)]
+    setting("spark.sql.files.maxRecordsPerFile", "1000")
+    lake.write_arrivals(raw_arrivals(spark, tmp_path, *rows))
+    setting("spark.sql.files.maxRecordsPerFile", "0")
+    maintenance.compact(lake, small_bytes=20_000)
+    sizes = [Path(file).stat().st_size for file in data_files(lake.arrivals.folder((2016, 5, 1)))]
+    assert 1 < len(sizes) < 10 and sorted(sizes)[1] >= 20_000
+    assert lake.read_day(FIRST).select("age").distinct().count() == len(rows)
+
+
+def test_refiling_reloads_only_the_days_that_gain(spark, loaded, tmp_path, monkeypatch):
+    lake, warehouse = loaded
+    stray = raw_arrivals(spark, tmp_path, arrival(FIRST, i94yr=None), arrival(FIRST, arrdate=None))
+    recovery.add_late_arrivals(stray, lake, warehouse)
+    losing = data_files(warehouse.facts.folder(*fact_partitions([FOURTH])))
+    for owner, step in [(Table, "truncate_partitions"), (recovery, "load_partitions")]:
+        fail_once(monkeypatch, owner, step)
+        with pytest.raises(InterruptedError):
+            maintenance.refile_misfiled(lake, warehouse)
+    assert maintenance.refile_misfiled(lake, warehouse).isEmpty()
+
+    days = date(2016, 4, 4), FIRST, SECOND, FOURTH
+    assert [facts_on(warehouse, day).count() for day in days] == [1, 3, 1, 1]
+    reasons = ["no_date", "unknown_port", "country_name_taken", "unknown_country"]
+    assert_rows(warehouse.rejects.read().select("reason"), [(reason,) for reason in reasons])
+    assert lake.arrivals.read().count() == 10 and losing < data_files(warehouse.facts.path)
+    assert recovery.unfinished_partitions(lake, warehouse) == []
+
+
+def test_publishing_keeps_keys_and_replaces_only_the_given_days(spark, loaded, tmp_path):
+    (lake, warehouse), database = loaded, Database.configured(spark)
+    publishing.publish(warehouse, database, [FIRST, FOURTH])
+    assert database.count("fact_immigration") == 3
+    for statement in ["DELETE FROM dim_ports", """UPDATE dim_countries SET "country" = 'SAME'"""]:
+        with pytest.raises(Py4JJavaError, match="constraint"):
+            database.execute(statement)
+
+    warehouse.staging["countries"].append(literal_frame(spark, [("103", "ALDORIA ")], COUNTRIES))
+    late = raw_arrivals(spark, tmp_path, arrival(FIRST, 103), arrival(FOURTH))
+    recovery.add_late_arrivals(late, lake, warehouse)
+    for _ in range(2):
+        publishing.publish(warehouse, database, [FIRST, SECOND])
+    compared = publishing.compare_with_published(warehouse, database).where("mismatched > 0")
+    assert_rows(compared.drop("null_values"), [("fact_immigration", 5, 1)])

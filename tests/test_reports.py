@@ -1,24 +1,28 @@
 """Reports over a stored warehouse, and the shape of the plans that matter at scale."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.analytics import export, ports, queries, reports, travellers
 from landfall.crosscheck import sql_of
 from landfall.periods import Period
 from landfall.plans.build import build
-from landfall.plans.cleaning import clean
+from landfall.plans.cleaning import clean, day_of
 from landfall.plans.lake import Lake
 from landfall.plans.loading import load_partitions
 from landfall.plans.star import StoredStar
 from landfall.plans.warehouse import Warehouse
 from landfall.quality import lookups
 from landfall.quality import queries as quality_queries
+from landfall.schemas import RAW_ARRIVALS
 from landfall.sources.inputs import Inputs
 from landfall.sources.tables import Table
-from tests.support import assert_matches_sql, plan_of
+from tests.support import arrival, assert_matches_sql, plan_of, write_inputs, write_rows
 
 JANUARY = Period.of_month(2016, 1)
 ALL_TIME_REPORTS = [
@@ -89,7 +93,41 @@ def test_cleaning_needs_no_python_no_shuffle_and_no_unused_column(spark, folders
     assert "ReadSchema: struct<i94mode:double>" in plan_of(cleaned.select(F.max("mode")))
 
 
+def raw_scans(plan: str) -> list[str]:
+    return re.findall(r"raw_arrivals\.parquet\]\n(.*)", plan)
+
+
 def test_a_monthly_report_pushes_its_dates_into_the_raw_scan(spark, folders):
     plan = plan_of(queries.top_countries(spark, folders["awkward"]))
-    assert "GreaterThanOrEqual(arrdate,20454.0), LessThan(arrdate,20485.0)" in plan
-    assert "TakeOrderedAndProject" in plan and "SortMergeJoin" not in plan
+    assert "GreaterThanOrEqual(arrdate,20454.0)" in plan and "TakeOrderedAndProject" in plan
+    assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name", reports.MONTHLY_REPORTS)
+def test_no_scan_of_a_monthly_report_reads_later_arrivals(spark, folders, setting, name):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    scans = raw_scans(plan_of(getattr(queries, name)(spark, folders["awkward"])))
+    assert scans and all("LessThan(arrdate,20485.0)" in scan for scan in scans)
+
+
+def test_one_lake_day_is_found_by_pushed_filters(spark, folders):
+    plan = plan_of(day_of(Inputs(spark, folders["awkward"]).read("raw_arrivals"), date(2016, 5, 1)))
+    assert "LessThan(i94yr,2017.0)" in plan and "GreaterThan(i94mon,4.0)" in plan
+
+
+def test_a_code_seen_before_the_month_keeps_its_name(spark, tmp_path):
+    rows = [arrival(date(2016, 1, 9), 802), *[arrival(date(2016, 2, 1), 801)] * 3]
+    rows.append(arrival(date(2016, 2, 2), 802))
+    lookups = {"countries": [("801", "TWICE"), ("802", "TWICE")], "ports": [("AAA", None, None)]}
+    folder = write_inputs(tmp_path, raw_arrivals=rows, **lookups)
+    assert queries.top_countries(spark, folder, month=2).collect() == [("TWICE", 1)]
+
+
+def test_a_missing_column_fails_the_reports_that_need_it(spark, tmp_path):
+    folder, missing = write_inputs(tmp_path), ("i94cit", "airline")
+    narrow = StructType([field for field in RAW_ARRIVALS if field.name not in missing])
+    write_rows(tmp_path / "raw_arrivals.parquet", narrow, [])
+    with pytest.raises(ValueError, match="lacks the columns: i94cit"):
+        queries.top_countries(spark, folder)
+    with pytest.raises(AnalysisException, match="airline"):
+        queries.frequent_flights(spark, folder)

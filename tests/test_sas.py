@@ -5,19 +5,21 @@ from collections import Counter
 from datetime import date
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from landfall.functions.dates import day_number_of
 from landfall.plans import ingestion
+from landfall.plans.cleaning import NEEDED_VARIABLES
 from landfall.plans.lake import Lake
-from landfall.plans.queries import ingest_sas_files
+from landfall.plans.queries import ingest_sas_files, load_fact_immigration, rejected_arrivals
 from landfall.schemas import DOUBLE, SAS_ARRIVALS, TEXT, schema_of
-from landfall.sources import sas
+from landfall.sources import sas, sas_decoding
 from landfall.sources.queries import sas_delivery_report, scan_sas7bdat
 from landfall.sources.tables import Table
 from tests.sas_writer import NUMBER, PAGE_SIZE, Machine, sas_file
-from tests.support import assert_rows, data_dir, data_files, fail_once, frame, plan_of, write_inputs
+from tests.support import assert_rows, data_dir, data_files, fail_once, frame, write_inputs
 
 VARIABLES = schema_of(age=DOUBLE, port=TEXT)
 
@@ -90,11 +92,19 @@ def test_a_damaged_file_gives_a_reason_and_no_records(spark, piece_bytes):
     assert dict(sas.unreadable_files(files).collect()) == problems
 
 
-def test_files_that_keep_all_cores_busy_are_decoded_where_they_are_read(spark, monkeypatch):
-    monkeypatch.setattr(sas, "MAX_FILE_BYTES", 0)
-    records = sas.read_records(files_of(spark, a=sas_file({"age": NUMBER}, [(3,)])), VARIABLES)
-    assert "Exchange" not in plan_of(records)
-    assert_rows(records, [("a", 1, 3.0, None)])
+def test_one_stored_file_is_read_in_byte_ranges_by_several_tasks(spark, tmp_path):
+    path, rows = tmp_path / "100% é.sas7bdat", [(float(number),) for number in range(1, 9001)]
+    with path.open("wb") as file:
+        file.write(sas_file({"age": NUMBER}, rows, early=25))
+        # A hole that takes no room makes the file longer than any value that Spark can hold.
+        file.truncate(2**31 + 1)
+    files = sas.read_folder(spark, str(tmp_path))
+    decoded = sas.decode_files(files, schema_of(age=DOUBLE), piece_bytes=2 * PAGE_SIZE)
+    records = decoded.selectExpr("record_no", "age", "spark_partition_id()").dropna()
+    numbers, ages, tasks = zip(*sorted(records.collect()))
+    assert numbers == ages == tuple(range(1, 9001)) and len(set(tasks)) > 1
+    pieces = pa.Table.from_batches(sas_decoding.cut_files(files.toArrow().to_batches(), PAGE_SIZE))
+    assert pieces["content"].null_count == len(pieces) > 1
 
 
 def test_a_folder_reads_like_a_table_of_bytes(spark, tmp_path):
@@ -156,8 +166,22 @@ def test_reruns_ingest_no_file_twice_and_retry_unreadable_ones(spark, tmp_path,
     assert data_files(lake.arrivals.path) == before
 
     delivered["b/i94_jan16_sub.sas7bdat"] = monthly(day, port="BBB")
-    fail_once(monkeypatch, Table, "append")
+    fail_once(monkeypatch, Table, "adopt", after=True)
     with pytest.raises(InterruptedError):
         ingest()
     ingest()
     assert_rows(lake.arrivals.read().select("port_code"), [("AAA",), ("BBB",)])
+
+
+@pytest.mark.parametrize(
+    ("suffix", "query"), [(".sas7bdat", load_fact_immigration), (".csv", rejected_arrivals)]
+)
+def test_arrivals_in_any_format_load_without_a_lake(spark, tmp_path, suffix, query):
+    (tmp_path / "countries.csv").write_text("code,country\n101,ALDORIA")
+    (tmp_path / "ports.csv").write_text("code,city,state\nAAA,,")
+    rows = [(2016, 6, 101, port, 20606) for port in ("AAA", "AAA", "???", "???")]
+    lines = [",".join(NEEDED_VARIABLES), *(",".join(map(str, row)) + "," * 7 for row in rows)]
+    variables = dict.fromkeys(NEEDED_VARIABLES[:5], NUMBER) | {"i94port": 3}
+    content = "\n".join(lines).encode() if suffix == ".csv" else sas_file(variables, rows)
+    (tmp_path / f"raw_arrivals{suffix}").write_bytes(content)
+    assert query(spark, str(tmp_path)).count() == 2

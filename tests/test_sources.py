@@ -111,6 +111,20 @@ def test_a_file_with_a_bad_line_is_refused_whole(pairs, delivery):
     assert_rows(pairs.read(), [("a", 1), ("a", 1), ("e", None)])
 
 
+def test_quoted_line_breaks_stay_in_their_field(pairs, delivery, setting, monkeypatch):
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    monkeypatch.setattr(feeds, "_LINES_IN_A_RUN", 7)
+    names = ["a\nb", "\r\n\r\n", 'say\n"hi"\n', "lone\rreturn", "plain", "", "x\n" * 30]
+    rows = [(name, number) for number in range(20) for name in names]
+    text = "name,n\n" + "".join('"%s",%d\r\n' % (name.replace('"', '""'), n) for name, n in rows)
+    (delivery / "good.csv").write_bytes(text.encode())
+    # This copy is deliberately corrupted for the test.
+    (delivery / "torn.csv").write_bytes(f'{text}"open,1\nmore,2\n'.encode())
+    (bad,) = stage_files(str(delivery), "csv", pairs, multi_line=True).collect()
+    assert bad[1:] == (text.count("\n") + 1, '"open,1', "wrongly quoted")
+    assert_rows(pairs.read(), rows)
+
+
 def test_parquet_is_staged_by_name_and_pattern(spark, pairs, delivery):
     pairs.append(frame(spark, "name string, n int", [("old", 0)]))
     for name in ("data.parquet", "data.parquet.bak"):
@@ -189,6 +203,21 @@ def test_inputs_may_come_as_csv(spark, tmp_path, delivery):
         inputs.read("airports")
 
 
+@pytest.mark.parametrize("line", ["2013-09-01,1", "2013-09-01,1,2,A,surplus"])
+def test_a_csv_input_with_a_torn_line_is_refused(spark, tmp_path, line):
+    header = "dt,AverageTemperature,AverageTemperatureUncertainty,Country"
+    (tmp_path / "country_temperatures.csv").write_text(f"{header}\n2013-08-01,1,2,A\n{line}\n")
+    with pytest.raises(ValueError, match=f"wrong number of fields: {line}"):
+        Inputs(spark, str(tmp_path)).read("country_temperatures")
+
+
+def test_an_outlier_leaves_the_connections_even(spark):
+    database = Database.configured(spark)
+    database.write(frame(spark, "n int", [(n,) for n in [*range(80), -2, 99999, None]]), "staged")
+    shares = database.read("staged", split_by="n").selectExpr("spark_partition_id() AS task")
+    assert {row["count"] for row in shares.groupBy("task").count().collect()} == {10, 11}
+
+
 def test_database_tables_are_appended_to_or_truncated(spark):
     database = Database.configured(spark)
     rows = [(n, text, date(2016, 5, 1)) for n, text in enumerate(["", " é ", None, "x" * 40_000])]
