@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import buffers, documents
@@ -30,6 +30,8 @@ from landfall.runtime.tasks import Batches, map_batches
 
 BUCKET_BITS = 14
 SEED = 0
+# The ids of so many target documents can be broadcast, so that finding them shuffles no text.
+MAX_EXAMPLES = 1_000_000
 # Weights are scaled to passages of this many n-grams, so that length alone wins no place.
 PASSAGE_NGRAMS = 256
 # The target model is drawn towards the raw one by this many n-grams for each bucket.
@@ -70,9 +72,8 @@ def gumbel_top_k(weighed: DataFrame, k: int, seed: int = SEED) -> DataFrame:
 
     The k-th key is found by a range sort, so `k` may be most of a corpus.
     """
-    hashed = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
-    uniform = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52
-    keyed = weighed.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
+    noise = -F.log(-F.log(_uniform(seed, "doc_id", "text_hash")))
+    keyed = weighed.withColumn("key", F.col("log_weight") + noise)
     ascending, count = number_rows(keyed.select("key").dropna(), ["key"], "place")
     kth = ascending.where(F.col("place") == max(1, count - k + 1)).agg(F.min("key")).first()[0]
     return keyed.withColumn("kept", F.coalesce(F.col("key") >= F.lit(kth), F.lit(False)))
@@ -103,16 +104,22 @@ def sample_size(weighed: DataFrame, labels: DataFrame) -> int:
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = SEED
+    docs: DataFrame,
+    labels: DataFrame,
+    k: int | None = None,
+    seed: int = SEED,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """For each row: `doc_id`, `text_hash`, `log_weight`, `key`, and whether it is `kept`.
 
-    `labels` gives some documents a `quality` of 1 or 0, and those with 1 are the target text. A
-    null label counts as none, and of several labels for one id the lowest holds. `k` documents
-    are sampled, by default the `sample_size` that the labels suggest.
+    `labels` gives some documents a `quality` of 1 or 0. A null label counts as none, and of
+    several labels for one id the lowest holds. The good documents are the target text, or a random
+    `max_examples` of them if there are more. The raw model and the weights cover all documents.
+    `k` of them are sampled, by default the `sample_size` that the labels suggest.
     """
     good = materialize(_verdicts(labels).where("good").select("doc_id"))
-    target = docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left_semi")
+    examples = materialize(good.where(_uniform(seed, "doc_id") * good.count() < max_examples))
+    target = docs.select("doc_id", "text").join(broadcast_if_small(examples), "doc_id", "left_semi")
     weighed = materialize(ImportanceModel.fit(target, docs).weigh(docs))
     return gumbel_top_k(weighed, sample_size(weighed, labels) if k is None else k, seed)
 
@@ -125,6 +132,10 @@ def drop_low_quality(
     return documents.without(docs, materialize(rejected.select("doc_id", "text_hash")))
 
 
+def _uniform(seed: int, *columns: str) -> Column:
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / 2**52
+
+
 def _verdicts(labels: DataFrame) -> DataFrame:
     return labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
 

@@ -16,7 +16,7 @@ LABELS = "doc_id bigint, quality int"
 
 def test_documents_whose_labels_are_held_out_are_judged_right(spark):
     docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
-    judged = quality.judge_quality(docs, labels.where("doc_id % 2 = 0"))
+    judged = quality.judge_quality(docs, labels.where("doc_id % 2 = 0"), max_examples=1000)
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05 and judged.count() == docs.count()
