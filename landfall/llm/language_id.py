@@ -98,7 +98,7 @@ class TextModel:
 
 
 def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
-    """For each row of `pages`, which have a `page_id`, a `url` and `html`, its most likely language.
+    """The most likely language of each row of `pages`, which has a `page_id`, `url` and `html`.
 
     The columns are `page_id`, `host`, the `declared` language, the `text_language` that the text
     alone suggests, and the fused `language` with its posterior `probability`.
@@ -121,7 +121,8 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     by_host = _smoothed(_minus(F.col("host_votes"), F.col("votes")), F.col("domain_prior"))
     declared = F.array_position(names, F.coalesce("declared", F.lit(""))).cast("int")
     by_declaration = F.array(*map(_constant, declarations))[declared]
-    joint = _times(F.col("by_text"), _times(by_declaration, F.coalesce(by_host, _constant(overall))))
+    prior = F.coalesce(by_host, _constant(overall))
+    joint = _times(F.col("by_text"), _times(by_declaration, prior))
     return scored.withColumn("joint", joint).select(
         "page_id",
         "host",
@@ -196,7 +197,8 @@ def _host_priors(tallies: DataFrame, model: TextModel, overall: np.ndarray) -> D
         if language in COUNTRY_SUFFIXES
     ]
     in_suffix, in_domain, in_host = F.col("suffix_votes"), F.col("domain_votes"), F.col("votes")
-    suffix_prior = _smoothed(_minus(in_suffix, in_domain), F.coalesce(*countries, _constant(overall)))
+    country_prior = F.coalesce(*countries, _constant(overall))
+    suffix_prior = _smoothed(_minus(in_suffix, in_domain), country_prior)
     domain_prior = _smoothed(_minus(in_domain, in_host), suffix_prior).alias("domain_prior")
     levels = hosts.join(domains, "domain").join(suffixes, "suffix")
     return materialize(levels.select("host", in_host.alias("host_votes"), domain_prior))

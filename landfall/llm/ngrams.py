@@ -57,7 +57,7 @@ def token_ngrams(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def letter_trigrams(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of a word together with its two neighbours, a blank standing for the word's edge."""
+    """Each byte of a word with its two neighbours, a blank standing for the word's edge."""
     data, offsets = buffers.flatten(texts)
     letters = np.insert(_LETTER_OF_BYTE[data], offsets, ord(" "))
     codes = letters.astype(np.uint32)

@@ -67,7 +67,7 @@ class SlotMapStore:
         return SlotMap(version, row.shards, tuple(row.key), tuple(row.shard_of_slot))
 
     def rebalance(self, slot_bytes: Sequence[int], shards: int, key: Sequence[str]) -> SlotMap:
-        """Fit the newest map to these loads, and store the outcome as a new version if it differs."""
+        """Fit the newest map to these loads, and store it as a new version if that changes it."""
         versions = self.versions()
         last = self.load(versions[-1]) if versions else None
         if last and (last.key, len(last.shard_of_slot)) != (tuple(key), len(slot_bytes)):

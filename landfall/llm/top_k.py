@@ -124,11 +124,11 @@ class _Tile:
         self.span = slice(first, first + _QUERIES_AT_ONCE)
         self.block = replace(block, ids=block.ids[self.span], vectors=block.vectors[self.span])
         self.ids = ids
-        bound = _largest(self.block.vectors) * _largest(rows) * rows.shape[1]
+        bound = _longest(self.block.vectors) * _longest(rows)
         if bound >= _LIMIT:
             raise OverflowError("the vectors are too large for 64-bit scores")
         # Doubles multiply much faster, and are exact as long as no sum passes 2**53.
-        kind = np.float64 if bound < 2**53 else np.int64
+        kind = np.float64 if bound < 2**52 else np.int64
         self.query_slices = np.array_split(self.block.vectors.astype(kind), block.slices, axis=1)
         self.row_slices = np.array_split(rows.astype(kind), block.slices, axis=1)
 
@@ -192,12 +192,12 @@ def _collect_and_resolve(
 def _scan(batches: Batches, queries: Broadcast, phase: Callable) -> Batches:
     """Apply `phase` to all tiles of a task, keeping only the best k rows of each query."""
     block = queries.value
-    firsts = range(0, len(block.ids), _QUERIES_AT_ONCE)
+    firsts, width = range(0, len(block.ids), _QUERIES_AT_ONCE), block.vectors.shape[1]
     best = {first: np.empty((3, 0), np.int64) for first in firsts}
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch.slice(start, _ROWS_AT_ONCE)
-            ids, vectors = part["vec_id"].to_numpy(), _matrix(part["vector"], block.vectors.shape[1])
+            ids, vectors = part["vec_id"].to_numpy(), _matrix(part["vector"], width)
             for first in firsts:
                 query, row, score = phase(_Tile(block, first, ids, vectors))
                 found = np.hstack([best[first], [query + first, ids[row], score]])
@@ -228,8 +228,9 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _largest(matrix: np.ndarray) -> int:
-    return max(int(matrix.max(initial=0)), -int(matrix.min(initial=0)))
+def _longest(vectors: np.ndarray) -> float:
+    """No inner product, nor any part of one, exceeds the product of its vectors' lengths."""
+    return np.linalg.norm(vectors.astype(np.float64), axis=1).max()
 
 
 def _usable(rows: DataFrame) -> DataFrame:

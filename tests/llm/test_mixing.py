@@ -17,8 +17,8 @@ def words(text: str | None) -> int:
 
 
 def plain_targets(sizes: dict) -> dict:
-    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name or "")), cycle([5, 2, 1])))
-    clamped = {}
+    in_order = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weights, clamped = dict(zip(in_order, cycle([5, 2, 1]))), {}
     while True:
         rest = Fraction(sum(sizes.values()) - sum(clamped.values()))
         free = {name: weight for name, weight in weights.items() if name not in clamped}
@@ -52,7 +52,8 @@ def test_the_delivered_sources_get_their_targets(spark):
 def test_excess_is_shared_until_no_source_is_above_its_cap(spark, share, expected):
     rows = [(0, 1, 10.0), (1, 20, 2.0), (2, 90, 1.0), (3, 0, 5.0), (4, 10, 0.0)]
     sources = frame(spark, "source int, source_size bigint, weight double", rows)
-    assert_rows(mixing.water_fill(sources, share, 3).select("source", "target"), enumerate(expected))
+    targets = mixing.water_fill(sources, share, 3)
+    assert_rows(targets.select("source", "target"), enumerate(expected))
 
 
 def test_odd_rows_are_repeated_as_decided(spark):

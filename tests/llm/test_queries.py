@@ -53,7 +53,8 @@ def test_query_matches_its_sql(spark, query):
             connection.read_parquet(f"{data_dir('sf0.01')}/{name}.parquet").to_view(name)
         expected = connection.sql(sql_of(query)).to_arrow_table()
     found = query(spark, data_dir("sf0.01")).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, rows_of(expected))
 
 
@@ -72,8 +73,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
 
     labels = dict(queries.read_table(spark, folder, "labels").select("doc_id", "quality").collect())
     kept = {row.doc_id for row in good}
-    assert set(good) < set(raw)
-    assert sum((doc_id in kept) == bool(label) for doc_id, label in labels.items()) > 0.99 * len(labels)
+    right = sum((doc_id in kept) == bool(label) for doc_id, label in labels.items())
+    assert set(good) < set(raw) and right > 0.99 * len(labels)
     assert sorted(row.text for row in distinct) == sorted({row.text for row in good})
     prints = [fingerprint(row.text.encode()) for row in distant]
     assert set(distant) < set(distinct)
@@ -85,7 +86,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
 
 def test_odd_rows_pass_through_all_stages(spark, empty_tables):
     docs = documents(spark, odd_rows())
-    *_, mixed, encoded = stage_results(spark, docs, empty_tables)
-    rows = own_columns(mixed, docs)
-    assert {row[1] for row in rows} == {row[1] for row in odd_rows() if (row[1] or "").strip()}
+    *_, distant, mixed, encoded = stage_results(spark, docs, empty_tables)
+    unique, rows = own_columns(distant, docs), own_columns(mixed, docs)
+    texts = {text for _, text, _ in odd_rows() if (text or "").strip()}
+    assert sorted(row[1] for row in unique) == sorted(texts)
+    # The very long text puts its source far above its target, and all others at their cap.
+    assert all(rows.count(row) == 3 for row in unique if row[2] != "s2")
+    assert set(rows) < set(unique)
     assert_rows(encoded.select("doc_id"), [row[:1] for row in rows])

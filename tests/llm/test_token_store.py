@@ -65,7 +65,8 @@ def test_the_layout_allows_selective_reads(spark, path, tmp_path, setting):
     assert len(files) > 1 and max(file.num_row_groups for file in files) > 1
     _, doc_id, offset, _, ids = map(files[0].row_group(0).column, range(5))
     assert "RLE_DICTIONARY" in ids.encodings and ids.has_offset_index
-    assert all("DELTA_BINARY_PACKED" in c.encodings and c.has_column_index for c in (doc_id, offset))
+    for column in (doc_id, offset):
+        assert "DELTA_BINARY_PACKED" in column.encodings and column.has_column_index
     assert "token_ids" not in plan_of(store.metadata())
     assert "EqualTo(doc_id,7)" in plan_of(store.documents().where("doc_id = 7"))
 

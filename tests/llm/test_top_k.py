@@ -37,7 +37,8 @@ def test_ties_and_a_hot_vector(spark, slices, block_bytes):
         for number in range(1200)
     ]
     queries = rows[::4] + [(-1, [0] * 7)]
-    found = top_k.search(vectors(spark, queries), vectors(spark, rows), 5, True, slices, block_bytes)
+    tables = vectors(spark, queries), vectors(spark, rows)
+    found = top_k.search(*tables, 5, slices=slices, block_bytes=block_bytes)
     assert_rows(found, brute_force(queries, rows, 5))
 
 
