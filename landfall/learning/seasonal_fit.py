@@ -87,7 +87,9 @@ def forecast_port(
     known, coming = slice(_opening_day(counts), history), slice(history, None)
     usual = _without_a_lone_spike(counts[known])
     weights, converged = _quasi_poisson_fit(design[known], usual, exposure[known])
-    fitted = exposure * np.exp(design @ weights)
+    # Waves can swing widely beyond a short history. They may double its highest level, no more.
+    levels = design @ weights
+    fitted = exposure * np.exp(np.minimum(levels, levels[known].max() + np.log(2)))
     forecast = fitted[coming] + _schedule(usual - fitted[known], horizon)
     return pa.table(
         {

@@ -14,6 +14,7 @@ from landfall.functions.dates import calendar_attributes
 from landfall.functions.numbers import round_to_decimal
 from landfall.operators.joins import broadcast_if_small, join_caseless, join_lookup, join_small
 from landfall.operators.ranking import lowest_per_key
+from landfall.operators.shaping import union_all
 from landfall.plans.cleaning import is_loadable
 from landfall.plans.model import DIM_AIRPORTS, DIM_DEMOGRAPHICS
 from landfall.schemas import TEMPERATURE
@@ -54,14 +55,17 @@ def seen_ports(seen: DataFrame, ports: DataFrame) -> DataFrame:
 def with_temperature(members: DataFrame, name: str, latest: DataFrame, place: str) -> DataFrame:
     """Add the lowest of the `latest` readings whose `place` is the member's `name` in any case.
 
-    The readings are reduced to one for each name first, so ties cannot multiply members.
+    Members and readings meet in one aggregation by name, so ties cannot multiply members.
     """
-    lowest = F.min(F.nanvl("average_temperature", F.lit(None)))
-    temperatures = latest.groupBy(F.upper(place).alias("_place")).agg(
-        round_to_decimal(lowest, TEMPERATURE).alias("average_temperature")
-    )
-    same_name = F.upper(name) == F.col("_place")
-    return join_small(members, temperatures, same_name, "left").drop("_place")
+    reading = F.nanvl("average_temperature", F.lit(None)).alias("reading")
+    entries = [
+        latest.dropna(subset=place).select(F.upper(place).alias("place"), reading),
+        members.select(F.upper(name).alias("place"), F.struct("*").alias("member")),
+    ]
+    places = union_all(entries).groupBy("place")
+    places = places.agg(F.collect_list("member").alias("members"), F.min("reading").alias("lowest"))
+    temperature = round_to_decimal(F.col("lowest"), TEMPERATURE).alias("average_temperature")
+    return places.select(F.inline("members"), temperature)
 
 
 def _attributes(spec: TableSpec) -> list[str]:

@@ -101,8 +101,7 @@ class Lake:
         From here on, they can be published as often as it takes, with `finish_rewrite`.
         """
         self.arrivals.require_writable()
-        if self._is_being_rewritten():
-            raise ValueError(f"an earlier rewrite of {self.arrivals.path} has to be finished first")
+        self.require_settled()
         Table(self.spark, self.root, _REWRITTEN_ROWS).overwrite(rows)
         emptied_rows = partition_frame(self.spark, emptied)
         Table(self.spark, self.root, _EMPTIED_PARTITIONS).overwrite(emptied_rows)
@@ -123,6 +122,11 @@ class Lake:
         storage.touch(self.spark, f"{self.root}/{_PUBLISHED}")
         saved.truncate()
 
+    def require_settled(self) -> None:
+        """Fail while a rewrite is under way or was stopped, as some partitions may be torn."""
+        if self._is_being_rewritten():
+            raise ValueError(f"compacting or refiling {self.arrivals.path} has to finish first")
+
     def write_city_temperatures(self, readings: DataFrame) -> None:
         """Replace the snapshot of each home city's newest readings."""
         self._replace(self.city_temperatures, cleaning.latest_city_readings(readings), "city")

@@ -17,9 +17,9 @@ TABLES = {
 }
 
 
-def june_file(port: str) -> bytes:
+def june_file(port: str, filed_in: int = 6) -> bytes:
     variables = dict.fromkeys(["i94yr", "i94mon", "arrdate", "i94cit"], NUMBER) | {"i94port": 3}
-    return sas_file(variables, [(2016, 6, 20606, 101, port)])
+    return sas_file(variables, [(2016, filed_in, 20606, 101, port)])
 
 
 @pytest.fixture
@@ -74,6 +74,13 @@ def test_build_then_keep_current(spark, run, tmp_path):
     run("publish WAREHOUSE --url", database.url)
     assert database.count("fact_immigration") == 6
 
+    (drop / "i94_jul16_sub.sas7bdat").write_bytes(june_file("AAA", filed_in=7))
+    assert "jul16_sub.sas7bdat|1|NULL|" in run("add-sas LAKE WAREHOUSE --year 2016", drop)
+    assert "|2016|7|1|1|0|" in run("refile LAKE WAREHOUSE")
+    assert "holds5files" in run("compact LAKE")
+    run("publish WAREHOUSE --days 2016-06-01 2016-06-30 --url", database.url)
+    assert database.count("fact_immigration") == 7
+
 
 def test_a_build_from_sas_and_csv_files_alone(run, tmp_path):
     folder = tmp_path / "as_delivered"

@@ -330,6 +330,8 @@ def test_compaction_survives_a_torn_partition_and_causes_no_reload(
         maintenance.compact(lake)
     # As if the stop had come between removing the old files and adding the new one.
     lake.arrivals.truncate((2016, 5, 1))
+    with pytest.raises(ValueError, match="has to finish first"):
+        recovery.catch_up(lake, warehouse)
     maintenance.compact(Lake(spark, lake.root))
 
     files = data_files(lake.arrivals.path)

@@ -17,17 +17,24 @@ from landfall.plans.facts import with_reason
 from landfall.plans.lake import Lake
 from landfall.plans.warehouse import Warehouse
 from landfall.quality.constraints import audit, require_sound
+from landfall.schemas import INT, schema_of
 from landfall.sources.inputs import INPUT_SCHEMAS, Inputs
 from landfall.sources.tables import Table
 from landfall.streaming import arrivals, temperatures
+from landfall.streaming import warehouse as following
 from landfall.streaming.plumbing import drain, read_landing
 from landfall.streaming.warehouse import follow_lake
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, data_files, fail_once, rows_of, write_rows
 
+MODIFIED = time.time(), datetime(2016, 6, 1).timestamp(), 0
+
 
 class Landing:
-    """A folder in which the awkward rows of one input land, shuffled, in three files."""
+    """A folder in which the awkward rows of one input land, shuffled, in three files.
+
+    The first is fresh. The others keep their timestamps of 2016 and 1970, as old copies would.
+    """
 
     def __init__(self, spark, folder: Path, name: str):
         self.spark, self.folder, self.schema = spark, folder, INPUT_SCHEMAS[name]
@@ -37,6 +44,7 @@ class Landing:
     def land(self, *parts: int) -> None:
         for part in parts:
             write_rows(self.folder / f"{part}.parquet", self.schema, self.rows[part::3])
+            os.utime(self.folder / f"{part}.parquet", (MODIFIED[part], MODIFIED[part]))
 
     def stream(self):
         return read_landing(self.spark, str(self.folder), self.schema, max_files=1)
@@ -189,13 +197,15 @@ def test_a_running_stream_picks_up_a_lake_that_starts_empty(spark, inputs, batch
     assert warehouse.facts.read().count() == batch.where("reason IS NULL").count()
 
 
-def test_files_that_land_with_old_timestamps_still_count(spark, raw, tmp_path):
-    lake, checkpoint = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "checkpoint")
-    for part, modified in enumerate([time.time(), datetime(2016, 6, 1).timestamp(), 0]):
-        raw.land(part)
-        os.utime(raw.folder / f"{part}.parquet", (modified, modified))
-        drain(arrivals.to_lake(raw.stream(), lake, checkpoint))
-    assert lake.arrivals.read().count() == len(raw.rows)
+def test_lake_files_with_old_timestamps_still_bring_their_day(spark, tmp_path, monkeypatch):
+    lake, loaded = Lake(spark, str(tmp_path / "lake")), []
+    monkeypatch.setattr(following, "load_partitions", lambda *place: loaded.extend(place[-1]))
+    for day, modified in enumerate(MODIFIED, start=1):
+        file = Path(lake.arrivals.folder((2016, 5, day))) / "copy.parquet"
+        write_rows(file, schema_of(age=INT), [(30,)])
+        os.utime(file, (modified, modified))
+        drain(follow_lake(lake, None, str(tmp_path / "checkpoint")))
+    assert loaded == [(2016, 5, 1), (2016, 5, 2), (2016, 5, 3)]
 
 
 def test_a_batch_of_several_files_gives_each_day_one(spark, raw, tmp_path):
