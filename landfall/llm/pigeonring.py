@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import buffers
+from landfall.operators.shaping import union_all
 from landfall.runtime.scratch import materialize
 from landfall.runtime.tasks import Batches, map_batches
 
@@ -50,6 +51,10 @@ class Ring:
             ring = cls(max_distance, ring.key_segments + 1)
         return ring
 
+    def finer(self) -> "Ring":
+        """A ring with more keys, each of which fixes more bits."""
+        return Ring(self.max_distance, self.key_segments + (self.key_segments + 1) // 2)
+
     @cached_property
     def segments(self) -> list[int]:
         """The bit mask of each segment."""
@@ -83,31 +88,48 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, tile_size: int = TILE_SI
 
     `fingerprints` holds each `fingerprint` once. A task joins up the close pairs that it finds
     and emits one link for each member, so a dense group never gives all its pairs.
+
+    Near copies crowd into a few buckets, whose tiles grow with the square of their size. Where
+    that would cost more than longer keys, their members start over on a finer ring. Both ends of
+    any pair that was passed over are among them, so no link is lost.
     """
-    tiles = _tiles(fingerprints, ring, tile_size)
-    return map_batches(tiles, partial(_link_tiles, ring=ring), "left long, right long")
+    links = []
+    while True:
+        entries = _bucketed(fingerprints, ring)
+        sizes = entries.groupBy("key", "value").count()
+        crowded = materialize(sizes.where(F.col("count") > tile_size))
+        entries = entries.join(crowded, ["key", "value"], "left")
+        size = F.col("count").cast("double")
+        members, tiled = crowded.agg(F.sum(size), F.sum(2 * size * size / tile_size)).first()
+        if not members or tiled <= members * len(ring.finer().keys):
+            return union_all([*links, _links(entries, ring, tile_size)])
+        links.append(_links(entries.where(F.isnull("count")), ring, tile_size))
+        fingerprints = materialize(entries.dropna(subset="count").select("fingerprint").distinct())
+        ring = ring.finer()
+
+
+def _bucketed(fingerprints: DataFrame, ring: Ring) -> DataFrame:
+    """Each fingerprint once for each `key`, with the `value` of its bits in the key's segments."""
+    masks = [sum(ring.segments[index] for index in key) for key in ring.keys]
+    keyed = F.posexplode(F.lit(np.array(masks, np.uint64).view(np.int64))).alias("key", "mask")
+    value = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value")
+    return fingerprints.select("fingerprint", keyed).select("fingerprint", "key", value)
 
 
-def _tiles(fingerprints: DataFrame, ring: Ring, tile_size: int) -> DataFrame:
-    """Lists of `members` that are equal in one `key`, so that any two such meet in some list.
+def _links(entries: DataFrame, ring: Ring, tile_size: int) -> DataFrame:
+    """Link up each bucket, in tiles such that any two of its members meet in one of them.
 
     A bucket is dealt into blocks, and each two of its blocks make a tile. An ordinary bucket has
-    two blocks and so is one tile; a crowded one has enough blocks to keep its tiles small.
+    two blocks and so is one tile; one with a `count` has enough blocks to keep its tiles small.
     """
-    masks = [sum(ring.segments[index] for index in key) for key in ring.keys]
-    signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    values = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint")) for m in signed))
-    entries = fingerprints.select("fingerprint", F.posexplode(values).alias("key", "value"))
-    crowded = entries.groupBy("key", "value").count().where(F.col("count") > tile_size)
-    entries = entries.join(materialize(crowded), ["key", "value"], "left")
-
     blocks = F.coalesce(F.ceil(2 * F.col("count") / tile_size), F.lit(2))
     entries = entries.withColumn("step", F.explode(F.sequence(F.lit(1), blocks - 1)))
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     other = (own + F.col("step")) % blocks
     tiles = entries.groupBy("key", "value", F.least(own, other), F.greatest(own, other))
     tiles = tiles.agg(F.collect_list("fingerprint").alias("members"))
-    return tiles.where(F.size("members") > 1).select("key", "members")
+    tiles = tiles.where(F.size("members") > 1).select("key", "members")
+    return map_batches(tiles, partial(_link_tiles, ring=ring), "left long, right long")
 
 
 def _link_tiles(batches: Batches, ring: Ring) -> Batches:

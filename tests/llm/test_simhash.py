@@ -65,7 +65,7 @@ def test_keys_grow_with_the_corpus():
     assert [Ring.for_size(4, 10**n).key_segments for n in (0, 5, 8, 10, 11)] == [1, 1, 2, 3, 4]
 
 
-@pytest.mark.parametrize(("key_segments", "tile_size"), [(1, 512), (1, 40), (3, 100)])
+@pytest.mark.parametrize(("key_segments", "tile_size"), [(1, 512), (1, 16), (1, 100), (3, 100)])
 def test_links_span_a_dense_group_without_listing_its_pairs(spark, key_segments, tile_size):
     rng = random.Random(2)
     dense = {-1 ^ sum(1 << bit for bit in rng.sample(range(0, 63, 3), 3)) for _ in range(900)}
@@ -82,7 +82,8 @@ def test_links_span_a_dense_group_without_listing_its_pairs(spark, key_segments,
 
 
 def test_the_delivered_documents_group_as_by_brute_force(spark):
-    prints = {doc: plain_fingerprint(text) for doc, text in delivered("documents", "doc_id", "text")}
+    texts = delivered("documents", "doc_id", "text")
+    prints = {doc: plain_fingerprint(text) for doc, text in texts}
     values, expected = set(prints.values()), []
     for group in groups_of(values, close_pairs(values)):
         docs = [doc for doc in prints if prints[doc] in group]
