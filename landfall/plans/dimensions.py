@@ -21,20 +21,22 @@ from landfall.schemas import TEMPERATURE
 from landfall.sources.tables import TableSpec
 
 
-def sightings(arrivals: DataFrame, *keys: Sequence[str]) -> DataFrame:
+def sightings(arrivals: DataFrame, *keys: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
     """When loadable arrivals first mention each value of each of `keys`, found in a single pass.
 
     A row describes one value of one key, and is null in the columns of the other keys.
     """
-    loadable = arrivals.where(is_loadable())
-    return first_sightings(loadable.withColumn("first_seen", F.col("arrival_date")), *keys)
+    loadable = arrivals.where(is_loadable()).withColumn("first_seen", F.col("arrival_date"))
+    return first_sightings(loadable, *keys, also=also)
 
 
-def first_sightings(seen: DataFrame, *keys: Sequence[str]) -> DataFrame:
+def first_sightings(
+    seen: DataFrame, *keys: Sequence[str], also: Sequence[Column] = ()
+) -> DataFrame:
     """As `sightings`, from rows that tell when they were `first_seen`."""
     columns = list(dict.fromkeys(name for key in keys for name in key))
     groups = seen.groupingSets(keys, *columns) if len(keys) > 1 else seen.groupBy(*columns)
-    return groups.agg(F.min("first_seen").alias("first_seen"))
+    return groups.agg(F.min("first_seen").alias("first_seen"), *also)
 
 
 def seen_countries(seen: DataFrame, countries: DataFrame) -> DataFrame:
