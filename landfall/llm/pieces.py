@@ -42,6 +42,18 @@ _SAFE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# Added tokens such as <|endoftext|> hold no cut, as none is made before the signs that they use.
+_UNCUT_TOKEN = re.compile(r"[A-Za-z0-9<|/_>]+")
+
+_LETTER, _SIGN, _TOKEN_SIGN, _UNKNOWN, _BLANK, _BREAK = range(6)
+_KIND_OF_BYTE = np.full(256, _UNKNOWN, np.uint8)
+_KIND_OF_BYTE[list((string.ascii_letters + string.digits).encode())] = _LETTER
+_KIND_OF_BYTE[list(string.punctuation.encode())] = _SIGN
+_KIND_OF_BYTE[list(b"<|/_>")] = _TOKEN_SIGN
+_KIND_OF_BYTE[list(b" \n")] = _BLANK, _BREAK
+# The accented letters of Latin-1 are this byte and one more.
+_LATIN_LEAD = 0xC3
+_IS_LATIN_LETTER = np.array([byte >> 6 == 2 and chr(byte + 64).isalpha() for byte in range(256)])
 
 
 def steps_of(spec: Mapping, part: str) -> list[dict]:
@@ -52,26 +64,8 @@ def steps_of(spec: Mapping, part: str) -> list[dict]:
     return [step] if step else []
 
 
-def safe_cuts(spec: Mapping) -> np.ndarray:
-    """For each two adjacent bytes, whether the tokenizer always splits between them.
-
-    It does between a letter or digit and a sign, and before white space that follows either. With
-    a tokenizer whose steps are not known to, no place is safe and each text is one piece.
-    """
-    cuts = np.zeros((256, 256), bool)
-    if not _splits_into_words(spec):
-        return cuts
-    alphanumeric = list((string.ascii_letters + string.digits).encode())
-    signs = list(string.punctuation.encode())
-    cuts[np.ix_(alphanumeric, signs)] = True
-    cuts[np.ix_(alphanumeric + signs, list(b" \n"))] = True
-    for token in spec["added_tokens"]:
-        content = list(token["content"].encode())
-        cuts[content[:-1], content[1:]] = False
-    return cuts
-
-
-def _splits_into_words(spec: Mapping) -> bool:
+def splits_into_words(spec: Mapping) -> bool:
+    """Whether the tokenizer is known to split a text at all of its `safe_cuts`."""
     *splits, last = steps_of(spec, "pre_tokenizer") or [{"type": None}]
     if last["type"] != "ByteLevel" or last["add_prefix_space"]:
         return False
@@ -79,15 +73,33 @@ def _splits_into_words(spec: Mapping) -> bool:
     return (
         splits == ([] if last.get("use_regex", True) else [_SAFE_SPLIT])
         and all(step in _SAFE_NORMALIZERS for step in steps_of(spec, "normalizer"))
+        and all(_UNCUT_TOKEN.fullmatch(token["content"]) for token in spec["added_tokens"])
         and not any(token[option] for token in spec["added_tokens"] for option in options)
     )
 
 
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each two adjacent bytes of UTF-8, whether a word is sure to end between them.
+
+    One does between a letter or digit and a sign, before a blank or line break that follows any
+    of these, and between such a line break and a letter or digit.
+    """
+    kinds = _KIND_OF_BYTE[data]
+    leads = np.flatnonzero(data[:-1] == _LATIN_LEAD)
+    leads = leads[_IS_LATIN_LETTER[data[leads + 1]]]
+    kinds[leads] = kinds[leads + 1] = _LETTER
+    before, after = kinds[:-1], kinds[1:]
+    cuts = (before == _LETTER) & (after == _SIGN) | (before <= _TOKEN_SIGN) & (after >= _BLANK)
+    cuts[1:] |= cuts[:-1] & (before[1:] == _BREAK) & (after[1:] == _LETTER)
+    return cuts
+
+
 class PieceEncoder:
     """Encodes texts for the tokenizer file `spec`, given two ways to encode a new piece.
 
     `encode_word` gets a single word, normalised and spelt in the vocabulary's letters, and
-    `encode_text` gets any other piece as it stands.
+    `encode_text` gets any other piece as it stands. Unless the tokenizer `splits_into_words`, each
+    text is one piece.
     """
 
     def __init__(
@@ -98,8 +110,7 @@ class PieceEncoder:
         cache_bytes: int = CACHE_BYTES,
     ):
         self._encode_word, self._encode_text = encode_word, encode_text
-        self._cuts = safe_cuts(spec).ravel()
-        self._knows_words = _splits_into_words(spec)
+        self._knows_words = splits_into_words(spec)
         self._lowers = {"type": "Lowercase"} in steps_of(spec, "normalizer")
         self._drops_blanks = _SAFE_SPLIT in steps_of(spec, "pre_tokenizer")
         self._known: dict[bytes, bytes] = {}
@@ -109,7 +120,8 @@ class PieceEncoder:
         """The ids of all UTF-8 `texts` end to end, and the offsets that bound each text's."""
         data, offsets = buffers.flatten(texts)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        if self._knows_words:
+            is_bound[1:-1] = safe_cuts(data)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         pieces, places = buffers.distinct(buffers.binaries(data, bounds))
@@ -119,7 +131,7 @@ class PieceEncoder:
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
         if self._used_bytes > self._cache_bytes:
-            self._forget_newer_half()
+            self._forget_newest()
         found = list(map(self._known.get, pieces))
         for place in [place for place, ids in enumerate(found) if ids is None]:
             piece = pieces[place]
@@ -135,8 +147,8 @@ class PieceEncoder:
         text = text.lstrip() if self._drops_blanks else text
         return self._encode_word(charmap_decode(text.encode(), "strict", LETTER_OF_BYTE)[0])
 
-    def _forget_newer_half(self) -> None:
+    def _forget_newest(self) -> None:
         """Frequent pieces tend to be met early, so the older entries are the ones to keep."""
-        while self._used_bytes > self._cache_bytes // 2:
+        while self._used_bytes > 0.9 * self._cache_bytes:
             piece, ids = self._known.popitem()
             self._used_bytes -= _ENTRY_BYTES + len(piece) + len(ids)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from landfall.llm import bpe, buffers, queries
 from landfall.llm.backtracking import BacktrackingEncoder
-from landfall.llm.pieces import PieceEncoder, safe_cuts
+from landfall.llm.pieces import PieceEncoder
 from landfall.llm.token_store import library_encoder
 from landfall.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpus import delivered, documents, odd_rows, prose
@@ -23,7 +23,8 @@ from tests.support import assert_rows, data_dir, frame, plan_of
 
 FRAGMENTS = [
     *" \n\t\r'.!<|>_09aBzßÉΣİ×\x00\x1c\x85\xa0\u0301\u0338\u2003\u3000한😀",
-    *["  ", "'s", "'LL", "the", " the", "<|endoftext|>", "<|startoftext|>", "</w>", "=", "ΟΔΟΣ"],
+    *["  ", "'s", "'LL", "the", " the", "<|endoftext|>", "<|startoftext|>", "</w>", "="],
+    *["ΟΔΟΣ", "é", "\n", ".\n"],
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 both_tokenizers = pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
@@ -64,7 +65,7 @@ def test_backtracking_equals_merging_by_rank(seed):
 
 
 @both_tokenizers
-@settings(database=None, deadline=None, max_examples=300)
+@settings(database=None, deadline=None, max_examples=600)
 @given(texts=st.lists(tricky_texts, min_size=1, max_size=6))
 def test_any_text_encodes_and_decodes_as_in_the_library(name, texts):
     _, codec, cached_library = loaded(name)
@@ -91,7 +92,8 @@ def test_a_full_cache_changes_no_id():
 
 def test_an_unfamiliar_tokenizer_gets_whole_texts_or_is_refused():
     spec = json.loads(loaded(queries.BYTE_TOKENIZER)[0].to_str())
-    assert safe_cuts(spec).any() and not safe_cuts(spec | {"normalizer": {"type": "Strip"}}).any()
+    stripping = PieceEncoder(spec | {"normalizer": {"type": "Strip"}}, None, lambda t: [len(t)])
+    assert stripping.encode(pa.array(["two words", "one"]))[0].tolist() == [9, 3]
     with pytest.raises(ValueError, match="dropout"):
         bpe.Codec(json.dumps(spec | {"model": spec["model"] | {"dropout": 0.1}}))
 
