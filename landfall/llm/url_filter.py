@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.documents import unused_name
 from landfall.operators.joins import broadcast_if_small
-from landfall.operators.shaping import literal_frame
+from landfall.operators.shaping import literal_frame, union_all
 from landfall.runtime.scratch import materialize
 from landfall.schemas import TEXT, schema_of
 
@@ -49,39 +49,47 @@ def rules_of(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = PREFIX_BYTES
 ) -> DataFrame:
-    """For each row of `pages`: `page_id`, `host`, `path`, the winning `rule`, and a `verdict`."""
-    url = F.col("url")
-    addresses = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    winners = _winning_rules(addresses, rules, prefix_bytes)
-    verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    judged = addresses.join(winners, ["host", "path"], "left")
-    return judged.select("page_id", "host", "path", "rule", verdict)
+    """For each row of `pages`: `page_id`, `host`, `path`, the winning `rule`, and a `verdict`.
+
+    A page meets the rules that fit it in one aggregation by its id, which no host can skew.
+    """
+    addresses = pages.select("page_id", *_address())
+    entries = [addresses.withColumn("copy", F.lit(1)), _fitting(addresses, rules, prefix_bytes)]
+    judged = union_all(entries).groupBy(*addresses.columns)
+    judged = judged.agg(F.count("copy").alias("copies"), F.max("precedence").alias("winner"))
+    judged = judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
+    return judged.select(*addresses.columns, "winner.rule", verdict)
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """The rows of `pages` whose `url` is allowed, with all their columns."""
-    parts = host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")
-    winners = _winning_rules(pages.select(*parts), rules, PREFIX_BYTES)
+    """The rows of `pages` whose `url` is allowed, with all their columns.
+
+    The addresses that depart from the `default` are stored. Spark then knows their size, and
+    either broadcasts them or splits the rows of a very frequent address in the join.
+    """
+    fits = _fitting(pages.select(*_address()), rules, PREFIX_BYTES)
+    winners = fits.groupBy("host", "path").agg(F.max("precedence").alias("winner"))
     key = unused_name(pages, "exception")
-    exceptions = winners.where(F.col("verdict") != default)
-    exceptions = exceptions.select(F.struct("host", "path").alias(key))
+    exceptions = winners.where(F.col("winner.verdict") != default)
+    exceptions = materialize(exceptions.select(F.struct("host", "path").alias(key)))
     how = "left_anti" if default == ALLOW else "left_semi"
-    return pages.join(exceptions, F.struct(*parts) == F.col(key), how)
+    return pages.join(exceptions, F.struct(*_address()) == F.col(key), how)
 
 
-def _winning_rules(addresses: DataFrame, rules: DataFrame, prefix_bytes: int) -> DataFrame:
-    """Each `host` and `path` that some rule fits, once, with the winner's `rule` and `verdict`.
+def _address() -> list[Column]:
+    return [host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")]
 
-    The result is stored, so that a join with it can split the rows of a very frequent address.
-    """
+
+def _fitting(addresses: DataFrame, rules: DataFrame, prefix_bytes: int) -> DataFrame:
+    """Each of `addresses` once for every rule that fits it, with that rule's `precedence`."""
     rules = _hashed_rules(rules)
     prefix = F.conv(F.hex(F.substring("digest", 1, prefix_bytes)), 16, 10).cast("bigint")
     prefixes = materialize(rules.select(prefix.alias("prefix")).distinct())
     expressions = _expressions(addresses, rules).withColumn("prefix", prefix)
     hits = expressions.join(broadcast_if_small(prefixes), "prefix", "left_semi")
     confirmed = hits.join(broadcast_if_small(rules.select("digest", "precedence")), "digest")
-    winners = confirmed.groupBy("host", "path").agg(F.max("precedence").alias("winner"))
-    return materialize(winners.select("host", "path", "winner.rule", "winner.verdict"))
+    return confirmed.select(*addresses.columns, "precedence")
 
 
 def _hashed_rules(rules: DataFrame) -> DataFrame:
@@ -121,11 +129,10 @@ def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     suffixes = [F.when(_labels(host) >= n, F.substring_index(host, ".", -n)) for n in labels]
     folder_ends = F.filter(_integers(folder_lengths), lambda n: path.substr(n, F.lit(1)) == "/")
     other_ends = F.filter(_integers(other_lengths), lambda n: n <= F.length(path))
-    expanded = addresses.select("host", "path")
-    expanded = expanded.withColumn("end", F.explode(F.array_union(folder_ends, other_ends)))
+    expanded = addresses.withColumn("end", F.explode(F.array_union(folder_ends, other_ends)))
     expanded = expanded.withColumn("suffix", F.explode(F.array(*suffixes).cast("array<string>")))
     digest = _digest(F.col("suffix"), F.left(path, "end")).alias("digest")
-    return expanded.where(F.col("suffix") != "").select("host", "path", digest)
+    return expanded.where(F.col("suffix") != "").select(*addresses.columns, digest)
 
 
 def _digest(host: Column, path: Column) -> Column:
