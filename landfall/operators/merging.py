@@ -14,12 +14,16 @@ from landfall.sources.tables import Table
 
 
 def absent_rows(
-    candidates: DataFrame, stored: DataFrame, keys: Sequence[str], first: Sequence[str] = ()
+    candidates: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    first: Sequence[str] = (),
+    in_one_task: bool = False,
 ) -> DataFrame:
     """The winning candidate, as `lowest_per_key` picks it, of each key that `stored` lacks.
 
     Stored keys enter the same aggregation and beat every candidate, so one shuffle both picks
-    the winners and excludes the known keys.
+    the winners and excludes the known keys. Tables as short as a code list can do without it.
     """
     contenders = union_all(
         [
@@ -27,6 +31,8 @@ def absent_rows(
             stored.select(*keys, F.lit(False).alias("_is_new")),
         ]
     )
+    if in_one_task:
+        contenders = contenders.coalesce(1)
     return lowest_per_key(contenders, keys, ["_is_new", *first]).where("_is_new").drop("_is_new")
 
 

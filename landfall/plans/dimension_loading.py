@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from landfall.operators.joins import join_small
-from landfall.operators.merging import number_absent
-from landfall.operators.ranking import lowest_per_key
+from landfall.operators.merging import absent_rows, number_absent
 from landfall.operators.shaping import literal_frame
 from landfall.plans import dimensions
 from landfall.plans.warehouse import Warehouse
@@ -55,10 +54,9 @@ class DimensionLoader:
     def countries(self) -> DataFrame:
         """Of new codes that share a key, the first seen is loaded, then the lowest as text."""
         table = self.warehouse.countries
-        members = dimensions.seen_countries(self._seen, self._staged("countries"))
         # A code that the lookup has renamed must not enter again: its facts would double.
-        known = table.read().select("country_code")
-        members = join_small(members, known, "country_code", "left_anti")
+        unknown = absent_rows(self._seen, table.read(), ["country_code"], in_one_task=True)
+        members = dimensions.seen_countries(unknown, self._staged("countries"))
 
         def enrich(new: DataFrame) -> DataFrame:
             latest = self._staged("country_temperatures")
@@ -92,8 +90,8 @@ class DimensionLoader:
     def days(self) -> DataFrame:
         """A day's key is its day number, so it needs no id."""
         table, seen = self.warehouse.time, dimensions.seen_days(self._seen)
-        new = join_small(seen, table.read(), "sas_timestamp", "left_anti")
-        absent = lowest_per_key(new, ["sas_timestamp"], ["first_seen"])
+        key = [table.spec.primary_key]
+        absent = absent_rows(seen, table.read(), key, ["first_seen"], in_one_task=True)
         added, count = materialize_counted(absent, self._scratch)
         if count:
             table.append(added)

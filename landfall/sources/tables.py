@@ -53,9 +53,12 @@ def row_position() -> list[Column]:
     """Where a row of a Parquet scan is stored: `source_file` and `source_row`.
 
     Together they tell identical rows apart, whichever task reads them. A file that is written anew
-    under its old name counts as another file.
+    under its old name counts as another file. A partitioned table that is moved keeps its files,
+    as their paths count only from the first partition folder on.
     """
-    file = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+    path = F.col("_metadata.file_path")
+    within_table = F.substr(path, F.instr(path, "=") + 1)
+    file = within_table, "_metadata.file_size", "_metadata.file_modification_time"
     return [
         F.xxhash64(*file).alias("source_file"),
         F.col("_metadata.row_index").alias("source_row"),
