@@ -8,6 +8,9 @@ or lack one, are still told apart.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import broadcast_if_small
+from landfall.runtime.scratch import materialize
+
 
 def text() -> Column:
     """The document's text, with null as the empty text."""
@@ -40,8 +43,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `identity` is not among the `dropped`.
 
-    Spark broadcasts `dropped` if its measured size allows it, and otherwise shuffles both sides.
+    These are stored, and broadcast if their size allows it. Otherwise both sides are shuffled.
     """
     key = unused_name(docs, "dropped")
-    keys = dropped.select(F.struct("doc_id", "text_hash").alias(key))
-    return docs.join(keys, F.struct(*identity()) == F.col(key), "left_anti")
+    keys = materialize(dropped.select(F.struct("doc_id", "text_hash").alias(key)))
+    return docs.join(broadcast_if_small(keys), F.struct(*identity()) == F.col(key), "left_anti")

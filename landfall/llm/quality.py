@@ -129,7 +129,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, with all their columns."""
     rejected = judge_quality(docs, labels, k, seed).where(~F.col("kept"))
-    return documents.without(docs, materialize(rejected.select("doc_id", "text_hash")))
+    return documents.without(docs, rejected)
 
 
 def _uniform(seed: int, *columns: str) -> Column:
