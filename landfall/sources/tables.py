@@ -138,8 +138,13 @@ class Table:
 
     def truncate_partitions(self, partitions: Collection[Partition]) -> None:
         """Empty those of `partitions` that are stored."""
-        stored = [key for key in partitions if storage.exists(self.spark, self.folder(key))]
-        run_together(self.spark, [partial(self.truncate, key) for key in stored])
+        folders = list(filter(partial(storage.exists, self.spark), map(self.folder, partitions)))
+        if not folders:
+            return
+        self.require_writable()
+        nothing = literal_frame(self.spark, [], self.spec.schema).drop(*self.spec.partition_by)
+        writes = [partial(nothing.write.parquet, path, "overwrite") for path in folders]
+        run_together(self.spark, writes)
 
     def insert(self, rows: DataFrame, columns: Sequence[str]) -> None:
         """Append `rows` by position to `columns`, as `INSERT INTO t (columns) SELECT` does.
