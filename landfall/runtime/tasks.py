@@ -15,6 +15,11 @@ from landfall.runtime.scratch import new_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# A task holds a batch several times over, outside the JVM's heap. With Spark's own 64 MB, long
+# texts cost each core some hundred MB.
+BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parents[1]
 _served_applications: set[str] = set()
 _serving = threading.Lock()
@@ -41,6 +46,12 @@ def map_batches(
     function: Callable[[Batches], Iterable[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """`mapInArrow` for a function of this package."""
-    ship_package(rows.sparkSession)
+    """`mapInArrow` for a function of this package.
+
+    A session that has not chosen a size for its Arrow batches gets `BATCH_BYTES`.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    ship_package(spark)
     return rows.mapInArrow(function, schema)

@@ -1,12 +1,13 @@
-"""Scratch space and concurrent actions."""
+"""Scratch space, concurrent actions and Python tasks."""
 
 import time
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from landfall.runtime import scratch
+from landfall.runtime import scratch, tasks
 from landfall.runtime.concurrency import run_together
 
 
@@ -39,3 +40,12 @@ def test_actions_inherit_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")
     assert run_together(spark, [lambda: context.getLocalProperty("owner"), int]) == ["nightly", 0]
+
+
+def test_long_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 2000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    found = [row.size for row in tasks.map_batches(texts, sizes, "size long").collect()]
+    assert len(found) > 1 and max(found) < 1.1 * tasks.BATCH_BYTES
