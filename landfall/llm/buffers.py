@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from landfall.runtime.tasks import Batches
 
-SLICE_LENGTH = 2 * 1024 * 1024
+SLICE_LENGTH = 1024 * 1024
 
 
 def flatten(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 
 from landfall.llm import buffers
+from landfall.llm.flat_cache import FlatCache
 
 # Token ids are handled as little-endian 32-bit integers.
 ID_TYPE = np.dtype("<i4")
-CACHE_BYTES = 96 * 1024 * 1024
+CACHE_BYTES = 48 * 1024 * 1024
 
 # Byte-level vocabularies spell a printable byte as itself, and the others as U+0100 and onwards.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
@@ -28,8 +29,6 @@ LETTER_OF_BYTE = "".join(
 
 # A piece that is sure to be one word, whatever version of Unicode a tokenizer was built with.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-# What Python spends on a cache entry, besides the bytes of its piece and its ids.
-_ENTRY_BYTES = 130
 # The steps of a tokenizer file that are known to respect the cuts made here.
 _SAFE_NORMALIZERS = [
     {"type": "NFC"},
@@ -113,8 +112,7 @@ class PieceEncoder:
         self._knows_words = splits_into_words(spec)
         self._lowers = {"type": "Lowercase"} in steps_of(spec, "normalizer")
         self._drops_blanks = _SAFE_SPLIT in steps_of(spec, "pre_tokenizer")
-        self._known: dict[bytes, bytes] = {}
-        self._used_bytes, self._cache_bytes = 0, cache_bytes
+        self._known = FlatCache(self._packed_ids, cache_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 `texts` end to end, and the offsets that bound each text's."""
@@ -124,20 +122,11 @@ class PieceEncoder:
             is_bound[1:-1] = safe_cuts(data)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-        pieces, places = buffers.distinct(buffers.binaries(data, bounds))
-        ids_of_piece = pa.array(self._ids_of(pieces), pa.large_binary())
-        packed, ends = buffers.flatten(ids_of_piece.take(places))
+        packed, ends = buffers.flatten(self._known.look_up(buffers.binaries(data, bounds)))
         return packed.view(ID_TYPE), ends[np.searchsorted(bounds, offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if self._used_bytes > self._cache_bytes:
-            self._forget_newest()
-        found = list(map(self._known.get, pieces))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            piece = pieces[place]
-            found[place] = self._known[piece] = ids = array("i", self._encode(piece)).tobytes()
-            self._used_bytes += _ENTRY_BYTES + len(piece) + len(ids)
-        return found
+    def _packed_ids(self, piece: bytes) -> bytes:
+        return array("i", self._encode(piece)).tobytes()
 
     def _encode(self, piece: bytes) -> list[int]:
         text = piece.decode(errors="replace")
@@ -146,9 +135,3 @@ class PieceEncoder:
         text = text.lower() if self._lowers else text
         text = text.lstrip() if self._drops_blanks else text
         return self._encode_word(charmap_decode(text.encode(), "strict", LETTER_OF_BYTE)[0])
-
-    def _forget_newest(self) -> None:
-        """Frequent pieces tend to be met early, so the older entries are the ones to keep."""
-        while self._used_bytes > 0.9 * self._cache_bytes:
-            piece, ids = self._known.popitem()
-            self._used_bytes -= _ENTRY_BYTES + len(piece) + len(ids)

@@ -30,6 +30,8 @@ from landfall.runtime.tasks import Batches, map_batches
 
 _TOKENS = "part int, doc_id long, offset long, n_tokens long, token_ids array<int>"
 _PARTS = "part int, first_token long, tokens long"
+# A piece is looked up once for each slice, and with nothing to decode there is room for long ones.
+_SLICE_BYTES = 2 * buffers.SLICE_LENGTH
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,7 @@ def library_encoder(content: str) -> PieceEncoder:
 
 def _encode_part(batches: Batches, file: TokenizerFile, end_id: int) -> Batches:
     part, written = TaskContext.get().partitionId(), 0
-    for batch in buffers.slices(batches, "text"):
+    for batch in buffers.slices(batches, "text", _SLICE_BYTES):
         ids, offsets = file.build(library_encoder).encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(
