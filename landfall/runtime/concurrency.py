@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,10 @@ MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run all `actions` and return their results in order.
 
-    They inherit the caller's job group and tags. If one fails, its error is raised only after
-    the others have ended, so that no write is still under way when the caller sees it.
+    They inherit the caller's job group, tags and context variables. If one fails, its error is
+    raised only after the others have ended, so that no write is under way when the caller sees it.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

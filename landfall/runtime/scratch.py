@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from landfall.runtime import storage
 from landfall.runtime.concurrency import run_together
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -49,6 +52,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[None]:
+    """Let the tables that `materialize` makes without a folder end with the `with` block."""
+    with temporary_folder(spark, label) as folder:
+        outer = _working_folder.set(folder)
+        try:
+            yield
+        finally:
+            _working_folder.reset(outer)
+
+
 def materialize(
     rows: DataFrame, folder: str | None = None, spark: SparkSession | None = None
 ) -> DataFrame:
@@ -58,7 +72,7 @@ def materialize(
     can decide whether to broadcast it. It belongs to `spark`, by default the session of `rows`.
     """
     spark = spark or rows.sparkSession
-    path = f"{folder or new_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    path = f"{folder or _working_folder.get() or new_folder(spark, 'table')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

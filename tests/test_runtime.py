@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from landfall.runtime import scratch, tasks
+from landfall.runtime import scratch, storage, tasks
 from landfall.runtime.concurrency import run_together
 
 
@@ -19,6 +19,14 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark):
     assert lasting.exists() and not Path(folder.removeprefix("file:")).exists()
 
 
+def test_working_tables_end_with_their_block_in_any_thread(spark):
+    with scratch.working_tables(spark, "step"):
+        inside = [scratch.materialize(spark.range(1)), *scratch.materialize_all(spark.range(1))]
+    tables = [*inside, scratch.materialize(spark.range(1))]
+    stored = [storage.exists(spark, table.inputFiles()[0]) for table in tables]
+    assert stored == [False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
