@@ -1,17 +1,27 @@
 """From raw documents to a deduplicated, mixed and tokenized training corpus.
 
-Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
-shared scratch folder and read again, so a lost executor never costs more than part of one stage.
+Each stage takes the documents that the one before it kept. Its result is written as Parquet to a
+shared folder and read again, so a lost executor never costs more than part of one stage, and a
+stopped run can be resumed. A stage's working tables are removed as soon as its result is stored.
 All stages but the last return the columns they were given, whatever those are called, and an empty
 table gives an empty result.
 """
 
+import argparse
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.llm import bpe, exact_dedup, mixing, quality, simhash
 from landfall.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER, read_table
 from landfall.llm.tokenizer_files import tokenizer_path
-from landfall.runtime.scratch import materialize
+from landfall.runtime import storage
+from landfall.runtime.scratch import new_folder, working_tables
+from landfall.runtime.session import build_session
+
+log = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +70,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` in the folder `sf_dir`."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` in the folder `sf_dir`.
+
+    Each result goes to a new folder under `<out>/<stage>`, by default in scratch space. A run that
+    is given the `out` of a stopped one skips the stages that are finished, unless the files of the
+    documents or labels have changed. Take another `out` after changing a stage or the tokenizer.
+    """
+    out = (out or new_folder(spark, "corpus")).rstrip("/")
+    docs, origin = read_table(spark, sf_dir, "documents"), _input_version(spark, sf_dir)
+    for name, stage in STAGES:
+        marker = f"_MADE_FROM_{origin}"
+        finished = storage.matches(spark, f"{out}/{name}/*/{marker}")
+        origin = finished[0].split("/")[-2] if finished else uuid.uuid4().hex
+        folder = f"{out}/{name}/{origin}"
+        if not finished:
+            with working_tables(spark, name):
+                stage(spark, docs, sf_dir).write.parquet(folder)
+            storage.touch(spark, f"{folder}/{marker}")
+        log.info("%s: %s %s", name, "found" if finished else "wrote", folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A text that changes with any file of the documents or labels. No file is opened."""
+    paths = [f"{sf_dir.rstrip('/')}/{name}.parquet" for name in ("documents", "labels")]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    version = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(version)).first()[0]
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("inputs", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("out", help="the folder for the results; name it again to resume")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session(), arguments.inputs, arguments.out)
+
+
+if __name__ == "__main__":
+    main()
