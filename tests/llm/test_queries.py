@@ -1,5 +1,6 @@
 """The ready-made queries against their SQL, and the pipeline from end to end."""
 
+import shutil
 from collections import Counter
 
 import duckdb
@@ -84,6 +85,31 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert all(row.n_tokens == len(row.token_ids) == len(row.decoded.split(" ")) for row in encoded)
 
 
+def test_a_stopped_pipeline_resumes_until_its_inputs_change(spark, tmp_path, monkeypatch):
+    for name in ("documents", "labels"):
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
+    ids = pq.read_table(tmp_path / "documents.parquet")["doc_id"].to_pylist()
+    calls, conditions = [], {"even": "doc_id % 2 = 0", "late": "raise_error('stopped') IS NULL"}
+
+    def stage(name):
+        return name, lambda _, docs, __: calls.append(name) or docs.where(conditions[name])
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, conditions)))
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    conditions["late"] = "doc_id > 50"
+    for _ in range(2):
+        assert_rows(run(), [(number,) for number in ids if number % 2 == 0 and number > 50])
+    assert calls == ["even", "late", "late"]
+
+    pq.write_table(pq.read_table(tmp_path / "labels.parquet")[:1], tmp_path / "labels.parquet")
+    run()
+    assert calls[3:] == ["even", "late"]
+
+
 def test_odd_rows_pass_through_all_stages(spark, empty_tables):
     docs = documents(spark, odd_rows())
     *_, distant, mixed, encoded = stage_results(spark, docs, empty_tables)
