@@ -12,7 +12,7 @@ from landfall.functions.dates import day_number_of
 from landfall.operators import joins
 from landfall.operators.shaping import literal_frame
 from landfall.periods import Period
-from landfall.plans import loading, maintenance, publishing, recovery
+from landfall.plans import loading, maintenance, publishing, recovery, summary
 from landfall.plans.facts import id_ranges
 from landfall.plans.lake import Lake
 from landfall.plans.model import fact_partitions
@@ -216,6 +216,31 @@ def test_late_arrivals_reload_only_their_own_days(spark, loaded, tmp_path):
     assert recovery.unfinished_partitions(lake, warehouse) == []
 
 
+def test_days_that_gain_late_facts_are_not_compared_first(spark, loaded, tmp_path, monkeypatch):
+    lake, warehouse = loaded
+    compare, compared = recovery._compare, []
+
+    def noting_compare(lake, warehouse, among):
+        compared.append(among)
+        return compare(lake, warehouse, among)
+
+    monkeypatch.setattr(recovery, "_compare", noting_compare)
+    late = raw_arrivals(spark, tmp_path, arrival(SECOND), arrival(date(2016, 4, 1), i94mon=5))
+    recovery.add_late_arrivals(late, lake, warehouse)
+    assert compared == [{(2016, 5, 1)}]
+    assert [facts_on(warehouse, SECOND).count(), warehouse.rejects.read().count()] == [2, 5]
+    assert recovery.unfinished_partitions(lake, warehouse) == []
+
+
+def test_a_summary_grows_with_the_codes_and_not_with_their_pairs(spark, ready, tmp_path):
+    lake = ready[0]
+    rows = [arrival(FIRST, country, f"P{port}") for country in range(30) for port in range(20)]
+    lake.write_arrivals(raw_arrivals(spark, tmp_path, *rows))
+    entries = summary.summarize(lake.arrivals.read([(2016, 5, 1)], row_position()))
+    assert entries.count() == 30 + 20 + 1 + 1
+    assert_rows(summary.files(entries).select("arrivals", "last_row"), [(600, 599)])
+
+
 def test_fact_ids_depend_on_neither_the_tasks_nor_the_kind_of_load(spark, ready, tmp_path, setting):
     lake, warehouse = ready
     setting("spark.sql.files.maxRecordsPerFile", "700")

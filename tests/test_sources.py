@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.schemas import DATE, DOUBLE, FIGURE, INT, TEXT, schema_of
@@ -12,7 +13,7 @@ from landfall.sources.feeds import Delimited, JsonLines
 from landfall.sources.inputs import Inputs
 from landfall.sources.jdbc import Database
 from landfall.sources.staging import stage_files
-from landfall.sources.tables import Table, TableSpec
+from landfall.sources.tables import Table, TableSpec, row_position
 from tests.support import NAN, assert_rows, data_files, frame, write_rows
 
 PAIR = schema_of(name=TEXT, n=INT)
@@ -251,3 +252,13 @@ def test_a_truncating_write_recovers_from_a_repeated_commit(spark, monkeypatch):
     database = Database.configured(spark)
     database.write(frame(spark, "n int", [(1,)]), "staged", truncate=True)
     assert_rows(database.read("staged"), [(1,)])
+
+
+@pytest.mark.parametrize("folder", ["plain", "year=2016/month=5", "a b/=/day=1"])
+def test_a_file_is_known_by_its_path_from_the_first_partition_value_on(spark, tmp_path, folder):
+    write_rows(tmp_path / folder / "rows.parquet", PAIR, [("a", 1)])
+    file = "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    rows = spark.read.parquet(str(tmp_path / folder)).select(*file, *row_position())
+    within_table = F.lit(rows.first().file_path.split("=", 1)[-1])
+    expected = F.xxhash64(within_table, "file_size", "file_modification_time")
+    assert_rows(rows.select(F.col("source_file") == expected), [(True,)])
